@@ -16,8 +16,8 @@ def dedup_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Dat
     shared by a large part of the rows never reaches one task whole.
     """
     rest = [c for c in df.columns if c not in keys and c not in order]
-    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest]).alias("_first")
-    firsts = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(row))
+    row = F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])
+    firsts = df.groupBy(*[F.col(k) for k in keys]).agg(F.min(row).alias("_first"))
     return firsts.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in [*order, *rest]]).select(
         *df.columns
     )
