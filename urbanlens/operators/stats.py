@@ -4,12 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.operators.ordered import exact_quantiles
 
 
+def one_row(*frames: DataFrame) -> DataFrame:
+    """Merge one-row aggregates with distinct columns into a single row, in one job.
+
+    A frame with no row contributes nulls. Each frame is an aggregate, so the
+    union holds one row per frame.
+    """
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f, allowMissingColumns=True)
+    cols = [c for f in frames for c in f.columns]
+    return union.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
+
+
+def attach_scalars(rows: DataFrame, scalars: DataFrame) -> DataFrame:
+    """Add the columns of a one-row aggregate to every row of a small result.
+
+    Only for results bounded by a parameter (bins, bands, top-k): the rows and
+    the scalar row meet in one unpartitioned window.
+    """
+    marked = rows.withColumn("_row", F.lit(True)).unionByName(
+        scalars.withColumn("_row", F.lit(False)), allowMissingColumns=True
+    )
+    everything = Window.partitionBy()
+    spread = [F.first(c, ignorenulls=True).over(everything).alias(c) for c in scalars.columns]
+    return marked.select(*rows.columns, *spread, "_row").where("_row").drop("_row")
+
+
 def describe(df: DataFrame, value: str) -> DataFrame:
     """One row: count, mean, median, sample deviation, min, max, q1 and q3 of ``value``.
 
@@ -22,17 +49,16 @@ def describe(df: DataFrame, value: str) -> DataFrame:
         F.min(value).alias("min"),
         F.max(value).alias("max"),
     )
-    q = exact_quantiles(df, [], value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).first()
-    q = q.asDict() if q is not None else {"q1": None, "median": None, "q3": None}
-    return moments.select(
+    q = exact_quantiles(df, [], value, {"q1": 0.25, "median": 0.5, "q3": 0.75}).drop("n")
+    return one_row(moments, q).select(
         "count",
         "mean",
-        F.lit(q["median"]).cast("double").alias("median"),
+        "median",
         F.when(F.col("count") > 1, F.col("std")).alias("std"),
         "min",
         "max",
-        F.lit(q["q1"]).cast("double").alias("q1"),
-        F.lit(q["q3"]).cast("double").alias("q3"),
+        "q1",
+        "q3",
     )
 
 
@@ -118,23 +144,23 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
 
 
-def group_extremes(means: DataFrame, key: str, metric: str) -> dict:
-    """Keys and values of the lowest and highest non-null ``metric`` (smallest key on a tie).
+def group_extremes(
+    means: DataFrame, key: str, metric: str, names: tuple[str, str, str, str]
+) -> DataFrame:
+    """One row: key and value of the lowest and of the highest non-null ``metric``.
 
-    One partially aggregated pass over the per-group table; returns a dict.
+    Ties go to the smallest key. ``names`` gives the four output columns (low
+    key, low value, high key, high value). One partially aggregated pass over
+    the per-group table.
     """
-    row = (
-        means.where(F.col(metric).isNotNull() & F.col(key).isNotNull())
-        .agg(
-            F.min(F.struct(F.col(metric).alias("m"), F.col(key).alias("k"))).alias("low"),
-            F.min(F.struct((-F.col(metric)).alias("m"), F.col(key).alias("k"))).alias("high"),
-        )
-        .first()
+    low_key, low, high_key, high = names
+    agg = means.where(F.col(metric).isNotNull() & F.col(key).isNotNull()).agg(
+        F.min(F.struct(F.col(metric).alias("m"), F.col(key).alias("k"))).alias("_low"),
+        F.min(F.struct((-F.col(metric)).alias("m"), F.col(key).alias("k"))).alias("_high"),
+    )
+    return agg.select(
+        F.col("_low.k").alias(low_key),
+        F.col("_low.m").alias(low),
+        F.col("_high.k").alias(high_key),
+        (-F.col("_high.m")).alias(high),
     )
-    low, high = row["low"], row["high"]
-    return {
-        "low_key": low["k"] if low else None,
-        "low": low["m"] if low else None,
-        "high_key": high["k"] if high else None,
-        "high": -high["m"] if high else None,
-    }

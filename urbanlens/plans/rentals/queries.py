@@ -31,10 +31,12 @@ from urbanlens.operators.ordered import (
 )
 from urbanlens.operators.ranking import first_keys, keep_groups, rank_by, top_groups
 from urbanlens.operators.stats import (
+    attach_scalars,
     correlation_matrix,
     describe,
     group_extremes,
     most_common,
+    one_row,
 )
 from urbanlens.plans.rentals.cleaning import clean_listings, ue_rows, uea_rows
 
@@ -65,24 +67,23 @@ def _with_district(df: DataFrame) -> DataFrame:
     return df.where(F.col("district").isNotNull())
 
 
-def _scalar_median(df: DataFrame, value: str) -> float | None:
-    row = exact_quantiles(df, [], value, {"median": 0.5}).first()
-    return row["median"] if row is not None else None
+def _median(df: DataFrame, value: str, name: str = "median") -> DataFrame:
+    """One-row frame with the exact median of ``value`` (no row when there is none)."""
+    return exact_quantiles(df, [], value, {name: 0.5}).select(name)
 
 
 def _histogram_panel(df: DataFrame, value: str, bins: int, with_median: bool) -> DataFrame:
     stats = value_range(df, value)
-    hist = histogram(df, value, bins, stats)
-    cols = [
+    hist = histogram(df, value, bins, stats).select(
         F.col("bin").cast("int").alias("bin"),
         "lo",
         "hi",
         "count",
         F.lit(stats["mean"]).cast("double").alias("mean"),
-    ]
-    if with_median:
-        cols.append(F.lit(_scalar_median(df, value)).cast("double").alias("median"))
-    return hist.select(*cols)
+    )
+    if not with_median:
+        return hist
+    return attach_scalars(hist, _median(df, value)).orderBy("bin")
 
 
 # ---------------------------------------------------------------- price overview
@@ -190,17 +191,29 @@ def rent_district_volatility(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def rent_district_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` busiest districts and an ``Others`` row, as shares of UE rows with a district."""
-    with_d = _with_district(_ue(spark, data_dir))
-    counts = with_d.groupBy("district").agg(F.count(F.lit(1)).alias("count"))
-    top = rank_by(counts, "count", "district", k=k)
-    total = with_d.count()
-    shown = top.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("s")).first()["s"]
-    others = top.sparkSession.createDataFrame(
-        [(k + 1, "Others", int(total - shown))], "rank int, district string, count bigint"
+    counts = (
+        _with_district(_ue(spark, data_dir))
+        .groupBy("district")
+        .agg(F.count(F.lit(1)).alias("count"))
     )
-    both = top.select(F.col("rank").cast("int"), "district", "count").unionByName(others)
-    pct = F.lit(100.0) * F.col("count") / F.lit(float(total)) if total else F.lit(None)
-    return both.select("rank", "district", "count", pct.cast("double").alias("pct"))
+    top = rank_by(counts, "count", "district", k=k).select(
+        F.col("rank").cast("int"), "district", "count"
+    )
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("_total"))
+    with_total = attach_scalars(top, total)
+    shown = top.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("_shown"))
+    others = one_row(total, shown).select(
+        F.lit(k + 1).cast("int").alias("rank"),
+        F.lit("Others").alias("district"),
+        (F.col("_total") - F.col("_shown")).cast("bigint").alias("count"),
+        "_total",
+    )
+    return with_total.unionByName(others).select(
+        "rank",
+        "district",
+        "count",
+        (F.lit(100.0) * F.col("count") / F.col("_total")).alias("pct"),
+    ).orderBy("rank")
 
 
 def rent_leading_district_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
@@ -237,20 +250,17 @@ def rent_cheap_vs_expensive(spark: SparkSession, data_dir: str, k: int = 5) -> D
     """The ``k`` cheapest and ``k`` dearest districts by mean UE price, with the overall mean."""
     ue = _ue(spark, data_dir)
     means = _with_district(ue).groupBy("district").agg(F.avg("price").alias("mean_price"))
-    overall = ue.agg(F.avg("price")).first()[0]
+    overall = ue.agg(F.avg("price").alias("overall_mean"))
     cheap = rank_by(means, "mean_price", "district", descending=False, k=k).withColumn(
         "side", F.lit("cheap")
     )
     dear = rank_by(means, "mean_price", "district", descending=True, k=k).withColumn(
         "side", F.lit("expensive")
     )
-    return cheap.unionByName(dear).select(
-        "side",
-        F.col("rank").cast("int"),
-        "district",
-        "mean_price",
-        F.lit(overall).cast("double").alias("overall_mean"),
+    ends = cheap.unionByName(dear).select(
+        "side", F.col("rank").cast("int"), "district", "mean_price"
     )
+    return attach_scalars(ends, overall)
 
 
 def rent_district_price_mix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -471,29 +481,24 @@ def rent_unit_price_histogram(spark: SparkSession, data_dir: str, bins: int = 30
 
 def rent_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows with rooms and with area, modal rooms, and area and price-per-m² centres."""
-    ue = _ue(spark, data_dir)
-    uea = uea_rows(clean_listings(spark, data_dir))
+    clean = clean_listings(spark, data_dir)
+    ue, uea = ue_rows(clean), uea_rows(clean)
     counts = ue.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("rooms").alias("with_rooms"),
         F.count("area_m2").alias("with_area"),
-    ).first()
-    mode = most_common(ue, "rooms").first()
-    means = uea.agg(F.avg("area_m2").alias("a"), F.avg("price_per_m2").alias("p")).first()
-    row = (
-        counts["rows"],
-        counts["with_rooms"],
-        counts["with_area"],
-        mode["mode"] if mode is not None else None,
-        means["a"],
-        _scalar_median(uea, "area_m2"),
-        means["p"],
-        _scalar_median(uea, "price_per_m2"),
-    )
-    return spark.createDataFrame(
-        [row],
-        "rows bigint, with_rooms bigint, with_area bigint, modal_rooms double, mean_area double, "
-        "median_area double, mean_price_per_m2 double, median_price_per_m2 double",
+        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("area_m2"))).alias("mean_area"),
+        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("price_per_m2"))).alias(
+            "mean_price_per_m2"
+        ),
+    )
+    mode = most_common(ue, "rooms").select(F.col("mode").alias("modal_rooms"))
+    return one_row(
+        counts, mode, _median(uea, "area_m2", "median_area"),
+        _median(uea, "price_per_m2", "median_price_per_m2"),
+    ).select(
+        "rows", "with_rooms", "with_area", F.col("modal_rooms").cast("double"), "mean_area",
+        "median_area", "mean_price_per_m2", "median_price_per_m2",
     )
 
 
@@ -615,36 +620,38 @@ def rent_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the UE market in one row."""
+    """Headline figures of the UE market in one row (one job)."""
     clean = clean_listings(spark, data_dir)
     ue, uea = ue_rows(clean), uea_rows(clean)
-    overall = ue.agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean")).first()
-    by_price = _with_district(ue).groupBy("district").agg(F.avg("price").alias("m"))
-    by_ppm2 = _with_district(uea).groupBy("district").agg(F.avg("price_per_m2").alias("m"))
-    price_ends = group_extremes(by_price, "district", "m")
-    value_ends = group_extremes(by_ppm2, "district", "m")
-    mode = most_common(ue, "rooms").first()
-    mean_area = uea.agg(F.avg("area_m2")).first()[0]
-
-    def trunc(v):
-        return int(v) if v is not None else None
-
-    row = (
-        overall["n"],
-        overall["mean"],
-        _scalar_median(ue, "price"),
-        value_ends["low_key"],
-        value_ends["low"],
-        price_ends["high_key"],
-        trunc(price_ends["high"]),
-        price_ends["low_key"],
-        trunc(price_ends["low"]),
-        mode["mode"] if mode is not None else None,
-        mean_area,
-    )
-    return spark.createDataFrame(
-        [row],
-        "n bigint, mean_price double, median_price double, best_value_district string, "
-        "best_value_ppm2 double, dearest_district string, dearest_mean bigint, "
-        "cheapest_district string, cheapest_mean bigint, modal_rooms double, mean_area double",
+    overall = ue.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("price").alias("mean_price"),
+        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("area_m2"))).alias("mean_area"),
+    )
+    per_district = _with_district(ue).groupBy("district").agg(
+        F.avg("price").alias("m_price"),
+        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("price_per_m2"))).alias("m_ppm2"),
+    )
+    price_ends = group_extremes(
+        per_district, "district", "m_price",
+        ("cheapest_district", "_cheap", "dearest_district", "_dear"),
+    )
+    value_ends = group_extremes(
+        per_district, "district", "m_ppm2",
+        ("best_value_district", "best_value_ppm2", "_worst", "_worst_v"),
+    )
+    mode = most_common(ue, "rooms").select(F.col("mode").alias("modal_rooms"))
+    row = one_row(overall, _median(ue, "price", "median_price"), price_ends, value_ends, mode)
+    return row.select(
+        F.col("n").cast("bigint"),
+        "mean_price",
+        "median_price",
+        "best_value_district",
+        "best_value_ppm2",
+        "dearest_district",
+        F.col("_dear").cast("bigint").alias("dearest_mean"),
+        "cheapest_district",
+        F.col("_cheap").cast("bigint").alias("cheapest_mean"),
+        F.col("modal_rooms").cast("double"),
+        "mean_area",
     )

@@ -9,7 +9,7 @@ from urbanlens.functions.text import clock_hours, plain_decimal, round_half_even
 from urbanlens.operators.distributions import histogram_with_curve
 from urbanlens.operators.ordered import box_stats
 from urbanlens.operators.ranking import rank_by
-from urbanlens.operators.stats import most_common
+from urbanlens.operators.stats import most_common, one_row
 from urbanlens.sources.delimited import scan_delimited_lines
 from urbanlens.sources.files import write_csv
 from urbanlens.sources.tables import BUS_ROUTES, ROUTE_LINES, read_table
@@ -74,12 +74,7 @@ def bus_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     routes = _routes(spark, data_dir)
     means = routes.agg(F.avg("distance").alias("d"), F.avg("headway").alias("h"))
     mode = most_common(routes, "bus_model").select(F.col("mode").alias("modal_bus_model"))
-    row_means = means.first()
-    row_mode = mode.first()
-    return spark.createDataFrame(
-        [(row_means["d"], row_means["h"], row_mode["modal_bus_model"] if row_mode else None)],
-        "d double, h double, modal_bus_model string",
-    ).select(
+    return one_row(means, mode).select(
         round_half_even(F.col("d")).alias("mean_distance_km"),
         round_half_even(F.col("h")).alias("mean_headway_min"),
         "modal_bus_model",
