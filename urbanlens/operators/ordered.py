@@ -151,19 +151,26 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = q.select(
         *keys,
+        "n",
         "q1",
+        "median",
         "q3",
         (F.col("q1") - 1.5 * iqr).alias("_lo_fence"),
         (F.col("q3") + 1.5 * iqr).alias("_hi_fence"),
     )
     # A value below the lower whisker is below the lower fence, and likewise
-    # above, so one pass over the fenced values gives whiskers and outliers.
+    # above, so one pass over the fenced values gives whiskers and outliers;
+    # the quartiles ride along so the quantile plan is evaluated once.
     v = F.col(value)
     lo_fence, hi_fence = F.col("_lo_fence"), F.col("_hi_fence")
     spread = (
         weighted.join(fences, list(keys))
         .groupBy(*keys)
         .agg(
+            F.first("n").alias("n"),
+            F.first("q1").alias("q1"),
+            F.first("median").alias("median"),
+            F.first("q3").alias("q3"),
             F.min(F.when(v >= lo_fence, v)).alias("_wlo"),
             F.max(F.when(v <= hi_fence, v)).alias("_whi"),
             F.sum(F.when((v < lo_fence) | (v > hi_fence), F.col(W)).otherwise(0)).alias(
@@ -171,7 +178,7 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
             ),
         )
     )
-    return q.join(spread, list(keys)).select(
+    return spread.select(
         *keys,
         "n",
         "q1",
