@@ -64,3 +64,68 @@ def replace_values(c: Column, mapping: Mapping[str, str]) -> Column:
 def range_midpoint(lo: Column, hi: Column) -> Column:
     """Mean of the present bounds: one bound gives itself, none gives null."""
     return F.coalesce((lo + hi) / 2.0, lo, hi)
+
+
+def conform_columns(
+    df: DataFrame,
+    order: Sequence[str] | None = None,
+    rename: Mapping[str, str] | None = None,
+    lower: bool = False,
+) -> DataFrame:
+    """Lower-case and rename column names, then keep ``order`` (absent names skipped)."""
+    out = df
+    if lower:
+        out = out.toDF(*[c.lower() for c in out.columns])
+    for old, new in (rename or {}).items():
+        out = out.withColumnRenamed(old, new)
+    if order is not None:
+        out = out.select(*[c for c in order if c in out.columns])
+    return out
+
+
+def coerce_numeric(df: DataFrame, columns: Sequence[str], signed: bool = True) -> DataFrame:
+    """Text columns to doubles: plain decimals (after stripping) keep their value, others null."""
+    from urbanlens.functions.text import plain_decimal
+
+    return df.select(
+        *[plain_decimal(F.col(c), signed).alias(c) if c in columns else F.col(c) for c in df.columns]
+    )
+
+
+def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
+    """Replace nulls of the named columns with their defaults."""
+    return df.select(
+        *[
+            F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) if c in defaults else F.col(c)
+            for c in df.columns
+        ]
+    )
+
+
+def drop_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows where every named column is present."""
+    return df.dropna(subset=list(columns))
+
+
+def filter_range(df: DataFrame, col: str, lo=None, hi=None, closed: str = "neither") -> DataFrame:
+    """Rows with ``col`` inside the range; ``closed`` is neither, left, right or both.
+
+    A missing bound leaves that side open.
+    """
+    c = F.col(col)
+    cond = c.isNotNull()
+    if lo is not None:
+        cond = cond & ((c >= lo) if closed in ("left", "both") else (c > lo))
+    if hi is not None:
+        cond = cond & ((c <= hi) if closed in ("right", "both") else (c < hi))
+    return df.where(cond)
+
+
+def segment(df: DataFrame, col: str, values: Sequence) -> DataFrame:
+    """Rows whose ``col`` equals one of ``values``."""
+    return df.where(F.col(col).isin(*values))
+
+
+def unit_price(price: Column, size: Column) -> Column:
+    """``price / size`` where size is present and not 0, else null."""
+    return F.when(size.isNotNull() & (size != 0), price / size)

@@ -105,6 +105,103 @@ def band_label(x: Column, edges: Sequence[float], labels: Sequence[str]) -> Colu
     return expr
 
 
+def band_stats(
+    df: DataFrame, col: str, edges: Sequence[float], labels: Sequence[str], value: str
+) -> DataFrame:
+    """Mean, exact median and row count of ``value`` per right-closed band of ``col``.
+
+    Every band is present, in order; an empty band has count 0 and null
+    statistics. Rows outside all bands are dropped.
+    """
+    from urbanlens.operators.ordered import exact_quantiles
+
+    banded = df.select(band_label(F.col(col), edges, labels).alias("band"), value).where(
+        F.col("band").isNotNull()
+    )
+    means = banded.groupBy("band").agg(
+        F.avg(value).alias(f"mean_{value}"), F.count(F.lit(1)).alias("count")
+    )
+    medians = exact_quantiles(banded, ["band"], value, {f"median_{value}": 0.5}).drop("n")
+    # Both sides hold at most one row per band.
+    return (
+        band_table(df, labels)
+        .join(F.broadcast(means), "band", "left")
+        .join(F.broadcast(medians), "band", "left")
+        .select(
+            "ord", "band", f"mean_{value}", f"median_{value}",
+            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        )
+        .orderBy("ord")
+    )
+
+
+def violin_stats(df: DataFrame, key: str, value: str, keys: DataFrame, points: int = 100) -> DataFrame:
+    """Per selected group: a density curve over the group's min..max, with mean, median, min, max.
+
+    ``keys`` holds the chosen groups (a bounded selection, broadcast). Density
+    is a Gaussian kernel with Scott bandwidth h = s * n^(-1/5) at ``points``
+    points; a group without spread gives one row with null point, x and
+    density. Values are pre-aggregated per (group, value) before the grid.
+    """
+    from urbanlens.operators.ordered import exact_quantiles
+
+    rows = df.join(F.broadcast(keys.select(key)), key, "left_semi")
+    moments = rows.groupBy(key).agg(
+        F.count(value).alias("n"),
+        F.avg(value).alias("mean"),
+        F.stddev_samp(value).alias("std"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+    )
+    medians = exact_quantiles(rows, [key], value, {"median": 0.5}).select(key, "median")
+    bw = F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
+    stats = moments.join(medians, key).withColumn(
+        "_h", F.when((F.col("n") > 1) & (F.col("std") > 0), bw)
+    )
+    # ``stats`` has one row per selected group, bounded by the selection.
+    weighted = weighted_values(rows, [key], value).join(
+        F.broadcast(stats.where(F.col("_h").isNotNull())), key
+    )
+    i = F.col("point")
+    x = grid_x(i, F.col("min"), F.col("max"), points)
+    z = (x - F.col(value)) / F.col("_h")
+    curves = (
+        weighted.select(
+            key, value, W, "_h", "n", "min", "max",
+            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
+        )
+        .groupBy(key, "point")
+        .agg(
+            F.sum(F.col(W) * F.exp(-(z * z) / 2.0)).alias("_k"),
+            F.first("_h").alias("_h"),
+            F.first("n").alias("n"),
+            F.first("min").alias("min"),
+            F.first("max").alias("max"),
+        )
+        .select(
+            key,
+            F.col("point").cast("int").alias("point"),
+            x.alias("x"),
+            (F.col("_k") / (F.col("n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))).alias(
+                "density"
+            ),
+        )
+    )
+    flat = stats.where(F.col("_h").isNull()).select(
+        key,
+        F.lit(None).cast("int").alias("point"),
+        F.lit(None).cast("double").alias("x"),
+        F.lit(None).cast("double").alias("density"),
+    )
+    summary = stats.select(key, "mean", "median", "min", "max")
+    return (
+        curves.unionByName(flat)
+        .join(F.broadcast(summary), key)
+        .select(key, "point", "x", "density", "mean", "median", "min", "max")
+        .orderBy(key, "point")
+    )
+
+
 def band_table(df: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The bands in order: ``ord`` (1-based) and ``band``."""
     spark = df.sparkSession

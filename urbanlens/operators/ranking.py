@@ -63,3 +63,29 @@ def both_ends(
     bottom = rank_by(df, metric, key, descending=False, k=k).withColumn("side", F.lit(low))
     top = rank_by(df, metric, key, descending=True, k=k).withColumn("side", F.lit(high))
     return bottom.unionByName(top)
+
+
+def top_k_with_others(counts: DataFrame, key: str, k: int, others: str = "Others") -> DataFrame:
+    """The ``k`` largest counts (ties by key) ranked 1..k, then an ``others`` row.
+
+    The ``others`` row (rank k + 1) holds the sum of all remaining counts and is
+    present even when 0. ``counts`` has one row per key and a ``count``.
+    """
+    top = rank_by(counts, "count", key, k=k).select(F.col("rank").cast("int"), key, "count")
+    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("_all"))
+    shown = top.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("_shown"))
+    rest = total.unionByName(shown, allowMissingColumns=True).agg(
+        (F.coalesce(F.first("_all", ignorenulls=True), F.lit(0))
+         - F.coalesce(F.first("_shown", ignorenulls=True), F.lit(0))).cast("bigint").alias("count")
+    )
+    return top.unionByName(
+        rest.select(F.lit(k + 1).alias("rank"), F.lit(others).alias(key), "count")
+    )
+
+
+def append_batches(*frames: DataFrame) -> DataFrame:
+    """Union of record batches by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

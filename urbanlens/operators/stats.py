@@ -62,6 +62,76 @@ def describe(df: DataFrame, value: str) -> DataFrame:
     )
 
 
+def value_counts(df: DataFrame, col: str, name: str = "count") -> DataFrame:
+    """Rows per non-null value of ``col`` (partially aggregated)."""
+    return df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(name))
+
+
+# Named per-group statistics for :func:`group_stats`.
+GROUP_STATS = {
+    "mean": F.avg,
+    "min": F.min,
+    "max": F.max,
+    "sum": F.sum,
+    "std": F.stddev_samp,
+    "count": F.count,
+    "distinct": F.count_distinct,
+}
+
+
+def group_stats(df: DataFrame, key: str, spec: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """Per non-null key, the statistics in ``spec`` as (output, stat name, column).
+
+    Stat names are those of ``GROUP_STATS``; a sample deviation over one row is
+    null. Medians and other quantiles come from the exact quantile operator.
+    """
+    aggs = [GROUP_STATS[stat](F.col(c)).alias(out) for out, stat, c in spec]
+    aggs.append(F.count(F.lit(1)).alias("_rows"))
+    grouped = df.where(F.col(key).isNotNull()).groupBy(key).agg(*aggs)
+    outs = []
+    for out, stat, c in spec:
+        col = F.col(out)
+        if stat == "std":
+            col = F.when(F.col("_rows") > 1, col)
+        outs.append(col.alias(out))
+    return grouped.select(key, *outs)
+
+
+def disclosure_rate(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Per non-null key: rows, rows where ``col`` is present and their share."""
+    return (
+        df.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("ads"), F.count(col).alias("with_salary"))
+        .withColumn("rate", F.col("with_salary") / F.col("ads"))
+    )
+
+
+def conditional_stats(df: DataFrame, value: str, conditions: Sequence[tuple[str, Column]],
+                      name: str = "segment") -> DataFrame:
+    """Mean of ``value`` and row count under each named condition, in one pass.
+
+    Conditions may overlap or leave gaps; an empty segment has a null mean.
+    Returns one row per condition, in the given order.
+    """
+    aggs = []
+    for i, (_, cond) in enumerate(conditions):
+        aggs.append(F.avg(F.when(cond, F.col(value))).alias(f"_m{i}"))
+        aggs.append(F.count_if(cond).alias(f"_c{i}"))
+    wide = df.agg(*aggs)
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(label).alias(name),
+                F.col(f"_m{i}").alias("mean"),
+                F.col(f"_c{i}").cast("bigint").alias("count"),
+            )
+            for i, (label, _) in enumerate(conditions)
+        ]
+    )
+    return wide.select(F.explode(cells).alias("_s")).select("_s.*")
+
+
 def most_common(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
     """The most frequent non-null ``value`` per group (smallest value on a tie).
 

@@ -8,35 +8,43 @@ null key; districts are compared as exact text. Ranked results carry a 1-based
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.operators.distributions import (
     band_counts,
-    band_label,
-    band_table,
-    grid_x,
+    band_stats,
     histogram,
-    kde_bandwidth,
     value_range,
+    violin_stats,
+)
+from urbanlens.operators.ordered import box_stats, cumulative_percent, exact_quantiles
+from urbanlens.operators.ranking import (
+    both_ends,
+    first_keys,
+    keep_groups,
+    rank_by,
+    top_groups,
+    top_k_with_others,
 )
-from urbanlens.operators.ordered import (
-    W,
-    box_stats,
-    cumulative_percent,
-    exact_quantiles,
-    weighted_values,
+from urbanlens.operators.reshape import (
+    conditional_columns,
+    crosstab,
+    melt,
+    pivot_mean,
+    share_of_total,
+    stack_offsets,
 )
-from urbanlens.operators.ranking import first_keys, keep_groups, rank_by, top_groups
 from urbanlens.operators.stats import (
     attach_scalars,
+    conditional_stats,
     correlation_matrix,
     describe,
     group_extremes,
+    group_stats,
     most_common,
     one_row,
+    value_counts,
 )
 from urbanlens.plans.rentals.cleaning import clean_listings, ue_rows, uea_rows
 
@@ -102,18 +110,9 @@ def rent_price_box_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rent_currency_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of cleaned listings per currency, largest first."""
-    counts = (
-        clean_listings(spark, data_dir)
-        .groupBy("currency")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    ranked = rank_by(counts, "count", "currency")
-    return ranked.select(
-        "currency",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.sum("count").over(Window.partitionBy())).alias("pct"),
-        F.col("rank").cast("int").alias("rank"),
-    )
+    counts = value_counts(clean_listings(spark, data_dir), "currency")
+    ranked = share_of_total(rank_by(counts, "count", "currency"))
+    return ranked.select("currency", "count", "pct", F.col("rank").cast("int").alias("rank"))
 
 
 def rent_price_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,41 +190,16 @@ def rent_district_volatility(spark: SparkSession, data_dir: str, k: int = 10) ->
 
 def rent_district_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` busiest districts and an ``Others`` row, as shares of UE rows with a district."""
-    counts = (
-        _with_district(_ue(spark, data_dir))
-        .groupBy("district")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    top = rank_by(counts, "count", "district", k=k).select(
-        F.col("rank").cast("int"), "district", "count"
-    )
-    total = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint").alias("_total"))
-    with_total = attach_scalars(top, total)
-    shown = top.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("_shown"))
-    others = one_row(total, shown).select(
-        F.lit(k + 1).cast("int").alias("rank"),
-        F.lit("Others").alias("district"),
-        (F.col("_total") - F.col("_shown")).cast("bigint").alias("count"),
-        "_total",
-    )
-    return with_total.unionByName(others).select(
-        "rank",
-        "district",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.col("_total")).alias("pct"),
+    counts = value_counts(_ue(spark, data_dir), "district")
+    return share_of_total(top_k_with_others(counts, "district", k)).select(
+        "rank", "district", "count", "pct"
     ).orderBy("rank")
 
 
 def rent_leading_district_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Shares of UE rows among the ``k`` busiest districts only."""
-    top = top_groups(_ue(spark, data_dir), "district", k)
-    ranked = rank_by(top, "count", "district")
-    return ranked.select(
-        F.col("rank").cast("int"),
-        "district",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.sum("count").over(Window.partitionBy())).alias("pct"),
-    )
+    top = rank_by(top_groups(_ue(spark, data_dir), "district", k), "count", "district")
+    return share_of_total(top).select(F.col("rank").cast("int"), "district", "count", "pct")
 
 
 def rent_mean_vs_median(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
@@ -249,18 +223,11 @@ def rent_mean_vs_median(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
 def rent_cheap_vs_expensive(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` cheapest and ``k`` dearest districts by mean UE price, with the overall mean."""
     ue = _ue(spark, data_dir)
-    means = _with_district(ue).groupBy("district").agg(F.avg("price").alias("mean_price"))
-    overall = ue.agg(F.avg("price").alias("overall_mean"))
-    cheap = rank_by(means, "mean_price", "district", descending=False, k=k).withColumn(
-        "side", F.lit("cheap")
-    )
-    dear = rank_by(means, "mean_price", "district", descending=True, k=k).withColumn(
-        "side", F.lit("expensive")
-    )
-    ends = cheap.unionByName(dear).select(
+    means = group_stats(ue, "district", [("mean_price", "mean", "price")])
+    ends = both_ends(means, "mean_price", "district", k).select(
         "side", F.col("rank").cast("int"), "district", "mean_price"
     )
-    return attach_scalars(ends, overall)
+    return attach_scalars(ends, ue.agg(F.avg("price").alias("overall_mean")))
 
 
 def rent_district_price_mix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -268,26 +235,14 @@ def rent_district_price_mix(spark: SparkSession, data_dir: str, k: int = 5) -> D
     ue = _ue(spark, data_dir)
     rows = keep_groups(ue, top_groups(ue, "district", k), "district")
     p = F.col("price")
-    counts = rows.groupBy("district").agg(
-        F.count_if(p < 500).alias("low"),
-        F.count_if((p >= 500) & (p < 1000)).alias("mid"),
-        F.count_if(p >= 1000).alias("high"),
-    )
-    stacked = F.array(
-        F.struct(F.lit(1).alias("o"), F.lit("low").alias("band"), F.col("low").alias("count"),
-                 F.lit(0).cast("bigint").alias("offset")),
-        F.struct(F.lit(2).alias("o"), F.lit("mid").alias("band"), F.col("mid").alias("count"),
-                 F.col("low").alias("offset")),
-        F.struct(F.lit(3).alias("o"), F.lit("high").alias("band"), F.col("high").alias("count"),
-                 (F.col("low") + F.col("mid")).alias("offset")),
-    )
-    return (
-        counts.select("district", F.explode(stacked).alias("b"))
-        .select("district", "b.band", F.col("b.count").cast("bigint").alias("count"),
-                F.col("b.offset").cast("bigint").alias("offset"), F.col("b.o").alias("_o"))
-        .orderBy("district", "_o")
-        .drop("_o")
-    )
+    bands = [("low", p < 500), ("mid", (p >= 500) & (p < 1000)), ("high", p >= 1000)]
+    counts = rows.groupBy("district").agg(*conditional_columns(bands))
+    long = melt(counts, ["district"], [(name, name) for name, _ in bands], "band", "count")
+    order = F.create_map(*[x for i, (name, _) in enumerate(bands) for x in (F.lit(name), F.lit(i))])
+    stacked = stack_offsets(long.withColumn("_o", order[F.col("band")]), "district", "_o")
+    return stacked.select(
+        "district", "band", F.col("count").cast("bigint"), "offset", "_o"
+    ).orderBy("district", "_o").drop("_o")
 
 
 def rent_district_room_mix(
@@ -296,18 +251,10 @@ def rent_district_room_mix(
     """Counts of 1- to 4-room UE listings in each of the ``k`` busiest districts (0 when none)."""
     ue = _ue(spark, data_dir)
     rows = keep_groups(ue, top_groups(ue, "district", k), "district")
-    counts = rows.groupBy("district").agg(
-        *[F.count_if(F.col("rooms") == float(r)).alias(f"r{r}") for r in rooms]
-    )
-    cells = F.array(
-        *[F.struct(F.lit(r).alias("rooms"), F.col(f"r{r}").alias("count")) for r in rooms]
-    )
-    return (
-        counts.select("district", F.explode(cells).alias("c"))
-        .select("district", F.col("c.rooms").cast("int").alias("rooms"),
-                F.col("c.count").cast("bigint").alias("count"))
-        .orderBy("district", "rooms")
-    )
+    table = crosstab(rows, "district", "rooms", [float(r) for r in rooms])
+    return table.select(
+        "district", F.col("rooms").cast("int").alias("rooms"), "count"
+    ).orderBy("district", "rooms")
 
 
 def rent_best_value_districts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -372,11 +319,7 @@ def rent_room_supply(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def rent_room_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Shares among the ``k`` smallest room counts of the cleaned listings."""
     shown = _first_room_counts(clean_listings(spark, data_dir), k)
-    return shown.select(
-        "rooms",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.sum("count").over(Window.partitionBy())).alias("pct"),
-    ).orderBy("rooms")
+    return share_of_total(shown).select("rooms", "count", "pct").orderBy("rooms")
 
 
 def rent_price_by_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
@@ -411,62 +354,7 @@ def rent_price_violin(
     with null point, x and density.
     """
     ue = _ue(spark, data_dir)
-    groups = first_keys(ue, "rooms", k)
-    rows = keep_groups(ue, groups, "rooms")
-    moments = rows.groupBy("rooms").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("price").alias("mean"),
-        F.stddev_samp("price").alias("std"),
-        F.min("price").alias("min"),
-        F.max("price").alias("max"),
-    )
-    medians = exact_quantiles(rows, ["rooms"], "price", {"median": 0.5}).select("rooms", "median")
-    bw = F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
-    stats = moments.join(medians, "rooms").withColumn(
-        "_h", F.when((F.col("n") > 1) & (F.col("std") > 0), bw)
-    )
-    # ``stats`` has one row per selected room count (at most k rows).
-    weighted = weighted_values(rows, ["rooms"], "price").join(
-        F.broadcast(stats.where(F.col("_h").isNotNull())), "rooms"
-    )
-    i = F.col("point")
-    x = grid_x(i, F.col("min"), F.col("max"), points)
-    z = (x - F.col("price")) / F.col("_h")
-    curves = (
-        weighted.select(
-            "rooms", "price", W, "_h", "n", "min", "max",
-            F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
-        )
-        .groupBy("rooms", "point")
-        .agg(
-            F.sum(F.col(W) * F.exp(-(z * z) / 2.0)).alias("_k"),
-            F.first("_h").alias("_h"),
-            F.first("n").alias("n"),
-            F.first("min").alias("min"),
-            F.first("max").alias("max"),
-        )
-        .select(
-            "rooms",
-            F.col("point").cast("int").alias("point"),
-            x.alias("x"),
-            (F.col("_k") / (F.col("n") * F.col("_h") * F.lit(math.sqrt(2.0 * math.pi)))).alias(
-                "density"
-            ),
-        )
-    )
-    flat = stats.where(F.col("_h").isNull()).select(
-        "rooms",
-        F.lit(None).cast("int").alias("point"),
-        F.lit(None).cast("double").alias("x"),
-        F.lit(None).cast("double").alias("density"),
-    )
-    summary = stats.select("rooms", "mean", "median", "min", "max")
-    return (
-        curves.unionByName(flat)
-        .join(F.broadcast(summary), "rooms")
-        .select("rooms", "point", "x", "density", "mean", "median", "min", "max")
-        .orderBy("rooms", "point")
-    )
+    return violin_stats(ue, "rooms", "price", first_keys(ue, "rooms", k), points)
 
 
 def rent_area_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -537,50 +425,22 @@ def rent_price_heatmap(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     """Mean UE price for the first ``k`` room values against the first ``k`` districts.
 
     Both axes are taken in sort order (districts by code point), not by
-    frequency, from rows with both present. Empty cells have a null mean.
+    frequency, from rows with both present. Empty cells have a null mean. The
+    axes are bounded by ``k`` and collected to pass to the pivot.
     """
     both = _ue(spark, data_dir).where(F.col("rooms").isNotNull() & F.col("district").isNotNull())
     districts = [r["district"] for r in first_keys(both, "district", k).collect()]
+    rooms = [r["rooms"] for r in first_keys(both, "rooms", k).collect()]
     if not districts:
         return spark.createDataFrame([], "rooms double, district string, mean_price double")
-    rows = keep_groups(both, first_keys(both, "rooms", k), "rooms").where(
-        F.col("district").isin(*districts)
-    )
-    wide = rows.groupBy("rooms").pivot("district", districts).agg(F.avg("price"))
-    cells = F.array(
-        *[
-            F.struct(F.lit(d).alias("district"), F.col(f"`{d}`").alias("mean_price"))
-            for d in districts
-        ]
-    )
-    return (
-        wide.select("rooms", F.explode(cells).alias("c"))
-        .select("rooms", "c.district", F.col("c.mean_price").cast("double").alias("mean_price"))
-        .orderBy("rooms", "district")
+    return pivot_mean(both, "rooms", "district", "price", rooms, districts).orderBy(
+        "rooms", "district"
     )
 
 
 def rent_price_by_area_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median and count of UEA price in labelled right-closed area bands."""
-    banded = _uea(spark, data_dir).select(
-        band_label(F.col("area_m2"), AREA_BAND_EDGES, AREA_BAND_LABELS).alias("band"), "price"
-    ).where(F.col("band").isNotNull())
-    means = banded.groupBy("band").agg(F.avg("price").alias("mean_price"),
-                                       F.count(F.lit(1)).alias("count"))
-    medians = exact_quantiles(banded, ["band"], "price", {"median_price": 0.5}).select(
-        "band", "median_price"
-    )
-    # Both sides hold at most one row per band.
-    return (
-        band_table(banded, AREA_BAND_LABELS)
-        .join(F.broadcast(means), "band", "left")
-        .join(F.broadcast(medians), "band", "left")
-        .select(
-            "ord", "band", "mean_price", "median_price",
-            F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        )
-        .orderBy("ord")
-    )
+    return band_stats(_uea(spark, data_dir), "area_m2", AREA_BAND_EDGES, AREA_BAND_LABELS, "price")
 
 
 def rent_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,23 +460,8 @@ def rent_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         ("area_gt_80", area > 80),
         *[(d, district == F.lit(d)) for d in SEGMENT_DISTRICTS],
     ]
-    aggs = []
-    for i, (_, cond) in enumerate(segments):
-        aggs.append(F.avg(F.when(cond, F.col("price"))).alias(f"m{i}"))
-        aggs.append(F.count_if(cond).alias(f"c{i}"))
-    wide = _ue(spark, data_dir).agg(*aggs)
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(i).alias("o"),
-                F.lit(name).alias("segment"),
-                F.col(f"m{i}").cast("bigint").alias("mean_price"),
-                F.col(f"c{i}").cast("bigint").alias("count"),
-            )
-            for i, (name, _) in enumerate(segments)
-        ]
-    )
-    return wide.select(F.explode(cells).alias("s")).select("s.segment", "s.mean_price", "s.count")
+    stats = conditional_stats(_ue(spark, data_dir), "price", segments)
+    return stats.select("segment", F.col("mean").cast("bigint").alias("mean_price"), "count")
 
 
 def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
