@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanlens.functions.text import plain_decimal
+from urbanlens.operators.cleaning import coerce_numeric, fill_defaults, filter_range, unit_price
 from urbanlens.sources.files import write_csv
 from urbanlens.sources.tables import LISTING_ROWS, read_table
 
@@ -40,20 +40,13 @@ def clean_listings_frame(
     ``default_currency``; only rows with 0 < price < ``price_cap`` stay, in any
     currency. Repeated rows are kept. A single narrow stage: no shuffle.
     """
-    typed = raw.select(
-        "row_id",
-        "title",
-        *[plain_decimal(F.col(c)).alias(c) for c in NUMERIC_COLUMNS],
-        F.coalesce(F.col("currency"), F.lit(default_currency)).alias("currency"),
-        "district", "subdistrict", "furnished", "property_type", "posted_date", "url",
-    )
-    kept = typed.where((F.col("price") > 0) & (F.col("price") < price_cap))
-    area = F.col("area_m2")
+    typed = fill_defaults(coerce_numeric(raw, NUMERIC_COLUMNS), {"currency": default_currency})
+    kept = filter_range(typed, "price", 0, price_cap, closed="neither")
     return kept.select(
         *[c for c in CLEAN_COLUMNS if c not in ("is_ue", "price_per_m2")],
         (F.col("currency") == F.lit(CONVENTIONAL_UNITS)).alias("is_ue"),
-        F.when(area.isNotNull() & (area != 0), F.col("price") / area).alias("price_per_m2"),
-    ).select(*CLEAN_COLUMNS)
+        unit_price(F.col("price"), F.col("area_m2")).alias("price_per_m2"),
+    )
 
 
 def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:

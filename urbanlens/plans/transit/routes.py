@@ -9,7 +9,8 @@ from urbanlens.functions.text import clock_hours, plain_decimal, round_half_even
 from urbanlens.operators.distributions import histogram_with_curve
 from urbanlens.operators.ordered import box_stats
 from urbanlens.operators.ranking import rank_by
-from urbanlens.operators.stats import most_common, one_row
+from urbanlens.operators.reshape import melt
+from urbanlens.operators.stats import group_stats, most_common, one_row, value_counts
 from urbanlens.sources.delimited import scan_delimited_lines
 from urbanlens.sources.files import write_csv
 from urbanlens.sources.tables import BUS_ROUTES, ROUTE_LINES, read_table
@@ -108,7 +109,7 @@ def bus_weekday_hours_by_depot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bus_model_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route rows (not distinct routes) per bus model."""
-    counts = _routes(spark, data_dir).groupBy("bus_model").agg(F.count(F.lit(1)).alias("count"))
+    counts = value_counts(_routes(spark, data_dir), "bus_model")
     return rank_by(counts, "count", "bus_model").select("rank", "bus_model", "count")
 
 
@@ -119,14 +120,7 @@ def bus_headway_box(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_hours_long(routes: DataFrame) -> DataFrame:
     """The three hours columns stacked into (day_type, hours), null hours dropped."""
-    cells = F.array(
-        *[F.struct(F.lit(d).alias("day_type"), F.col(c).alias("hours")) for d, c in DAY_TYPES]
-    )
-    return (
-        routes.select(F.explode(cells).alias("c"))
-        .select("c.day_type", "c.hours")
-        .where(F.col("hours").isNotNull())
-    )
+    return melt(routes, [], DAY_TYPES, "day_type", "hours", drop_nulls=True)
 
 
 def bus_hours_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,20 +132,24 @@ def _r2(c: str) -> Column:
     return round_half_even(F.col(c))
 
 
+# Columns of the depot summary: (output, statistic, input column).
+SUMMARY_SPEC = [
+    ("routes", "distinct", "route_number"),
+    ("distance_mean", "mean", "distance"),
+    ("distance_min", "min", "distance"),
+    ("distance_max", "max", "distance"),
+    ("interval_mean", "mean", "headway"),
+    ("interval_min", "min", "headway"),
+    ("interval_max", "max", "headway"),
+    ("workday_hours_avg", "mean", "hours_weekday"),
+    ("saturday_hours_avg", "mean", "hours_saturday"),
+    ("sunday_hours_avg", "mean", "hours_sunday"),
+]
+
+
 def depot_summary(routes: DataFrame) -> DataFrame:
     """Per depot: distinct routes, distance and headway mean/min/max, mean hours per day type."""
-    agg = routes.groupBy("filial").agg(
-        F.count_distinct("route_number").alias("routes"),
-        F.avg("distance").alias("distance_mean"),
-        F.min("distance").alias("distance_min"),
-        F.max("distance").alias("distance_max"),
-        F.avg("headway").alias("interval_mean"),
-        F.min("headway").alias("interval_min"),
-        F.max("headway").alias("interval_max"),
-        F.avg("hours_weekday").alias("workday_hours_avg"),
-        F.avg("hours_saturday").alias("saturday_hours_avg"),
-        F.avg("hours_sunday").alias("sunday_hours_avg"),
-    )
+    agg = group_stats(routes, "filial", SUMMARY_SPEC)
     doubles = [
         "distance_mean", "distance_min", "distance_max", "interval_mean", "interval_min",
         "interval_max", "workday_hours_avg", "saturday_hours_avg", "sunday_hours_avg",

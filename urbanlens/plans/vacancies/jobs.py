@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from urbanlens.operators.cleaning import (
 )
 from urbanlens.operators.distributions import histogram_with_curve
 from urbanlens.operators.ranking import rank_by
+from urbanlens.operators.reshape import share_of_total
+from urbanlens.operators.stats import disclosure_rate, value_counts
 from urbanlens.sources.files import write_csv, write_json
 from urbanlens.sources.tables import API_PAGES, VACANCY_ROWS, read_table
 
@@ -213,12 +215,7 @@ def write_clean_vacancies(clean: DataFrame, path: str) -> None:
 
 def jobs_by_city(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` locations with the most vacancies."""
-    counts = (
-        clean_vacancies(spark, data_dir)
-        .where(F.col("location").isNotNull())
-        .groupBy("location")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    counts = value_counts(clean_vacancies(spark, data_dir), "location")
     return rank_by(counts, "count", "location", k=k).select("rank", "location", "count")
 
 
@@ -244,29 +241,15 @@ def jobs_salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def jobs_role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of vacancies per role type."""
-    counts = clean_vacancies(spark, data_dir).groupBy("role_type").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return rank_by(counts, "count", "role_type").select(
-        "rank",
-        "role_type",
-        "count",
-        (F.lit(100.0) * F.col("count") / F.sum("count").over(Window.partitionBy())).alias("pct"),
+    counts = value_counts(clean_vacancies(spark, data_dir), "role_type")
+    return share_of_total(rank_by(counts, "count", "role_type")).select(
+        "rank", "role_type", "count", "pct"
     )
 
 
 def jobs_salary_transparency(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` companies that most often state a salary (share of their ads)."""
-    rates = (
-        clean_vacancies(spark, data_dir)
-        .where(F.col("company").isNotNull())
-        .groupBy("company")
-        .agg(
-            F.count(F.lit(1)).alias("ads"),
-            F.count("salary_avg").alias("with_salary"),
-        )
-        .withColumn("rate", F.col("with_salary") / F.col("ads"))
-    )
+    rates = disclosure_rate(clean_vacancies(spark, data_dir), "company", "salary_avg")
     return rank_by(rates, "rate", "company", k=k).select(
         "rank", "company", "ads", "with_salary", "rate"
     )
