@@ -55,3 +55,14 @@ def test_jobs_write_outputs(spark, sf001, tmp_path, job):
     jobs.JOBS[job](spark, sf001, str(tmp_path))
     written = [p for p in tmp_path.rglob("part-*") if p.stat().st_size > 0]
     assert written
+
+
+def test_api_page_manifest(spark):
+    from urbanlens.plans.vacancies import jobs as vacancy_jobs
+
+    rows = vacancy_jobs.api_page_manifest(spark, "https://api.jobs.example/vacancies", ["1"], ["10", "11"], 2)
+    urls = sorted(r["request_url"] for r in rows.collect())
+    assert urls == [
+        f"https://api.jobs.example/vacancies?area=1&professional_role={role}&per_page=100&page={p}"
+        for role in ("10", "11") for p in (0, 1)
+    ]
