@@ -77,3 +77,37 @@ def listings_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFram
         .orderBy("row_id")
         .limit(n)
     )
+
+
+# Fields that make two listing rows the same ad card (every field but row_id).
+LISTING_FIELDS = [
+    "title", "price", "currency", "rooms", "area_m2", "district", "subdistrict", "floor",
+    "total_floors", "furnished", "property_type", "posted_date", "url",
+]
+
+
+def listings_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per district, stored listing rows that repeat another row in every field but row_id.
+
+    The same card seen on two index pages is stored twice and counted twice by
+    the dashboards; this sizes that double counting. ``rows`` counts all rows of
+    the district, ``repeated_rows`` the copies beyond the first of each group of
+    equal rows, ``groups`` the groups with copies. Null fields compare equal;
+    a null district is its own row. Equal rows are combined map-side.
+    """
+    rows = read_table(spark, data_dir, LISTING_ROWS)
+    copies = rows.groupBy(*LISTING_FIELDS).agg(F.count(F.lit(1)).alias("_n"))
+    return (
+        copies.groupBy("district")
+        .agg(
+            F.sum("_n").alias("rows"),
+            F.sum(F.col("_n") - 1).alias("repeated_rows"),
+            F.count_if(F.col("_n") > 1).alias("groups"),
+        )
+        .select(
+            "district",
+            F.col("rows").cast("bigint"),
+            F.col("repeated_rows").cast("bigint"),
+            F.col("groups").cast("bigint"),
+        )
+    )

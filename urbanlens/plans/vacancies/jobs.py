@@ -253,3 +253,25 @@ def jobs_salary_transparency(spark: SparkSession, data_dir: str, k: int = 10) ->
     return rank_by(rates, "rate", "company", k=k).select(
         "rank", "company", "ads", "with_salary", "rate"
     )
+
+
+# Fields that identify the same vacancy posted again under a new link.
+REPOST_FIELDS = ["title", "company", "location", "salary_from", "salary_to", "currency"]
+
+
+def vacancy_reposts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per company, vacancies posted again under a different link with the same content.
+
+    A repost group is a set of stored records equal in title, company,
+    location, salary bounds and currency (nulls equal) with more than one
+    distinct link. ``groups`` counts such groups, ``extra_links`` the links
+    beyond the first in each. Null companies form their own row. Records are
+    combined per (content, link) map-side before the shuffle.
+    """
+    rows = read_table(spark, data_dir, VACANCY_ROWS)
+    links = rows.groupBy(*REPOST_FIELDS).agg(F.count_distinct("link").alias("_links"))
+    reposted = links.where(F.col("_links") > 1)
+    return reposted.groupBy("company").agg(
+        F.count(F.lit(1)).cast("bigint").alias("groups"),
+        F.sum(F.col("_links") - 1).cast("bigint").alias("extra_links"),
+    )
