@@ -144,3 +144,15 @@ def test_dedup_first_keeps_lowest_order_with_null_keys_equal(spark):
     df = spark.createDataFrame(rows, "id long, k1 string, k2 string, payload string")
     got = sorted(tuple(r) for r in dedup_first(df, ["k1", "k2"], ["id"]).collect())
     assert got == [(2, "a", None, "y"), (3, "b", "k", "z")]
+
+
+def test_exact_quantiles_without_exchange_reuse(spark):
+    pairs = _skewed(6)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = {r["g"]: r["m"] for r in ordered.exact_quantiles(
+            _frame(spark, pairs).repartition(3), ["g"], "v", {"m": 0.5}).collect()}
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    for g, vals in _groups(pairs).items():
+        assert got[g] == pytest.approx(np.percentile(vals, 50))

@@ -14,8 +14,10 @@ with a distributed prefix sum instead:
 4. add each row's running count inside its range partition to its offset.
 
 Steps 3 and 4 read the same range exchange, which Spark plans once and reuses
-(exchange reuse is on by default); the partition count is given explicitly so
-adaptive execution does not coalesce the range partitions.
+(exchange reuse is on by default; when it is switched off the numbered table is
+checkpointed to the cluster's checkpoint folder instead). The partition count
+is given explicitly so adaptive execution does not coalesce the range
+partitions.
 """
 
 from __future__ import annotations
@@ -30,6 +32,10 @@ BEFORE = "_before"  # rows of the same group that sort before this value
 N = "_n"  # rows of the group
 
 
+def _exchange_reuse(df: DataFrame) -> bool:
+    return df.sparkSession.conf.get("spark.sql.exchange.reuse", "true").lower() == "true"
+
+
 def _range_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -60,6 +66,10 @@ def with_positions(
     ranged = weighted.repartitionByRange(n_parts, *keys, value).withColumn(
         "_part", F.spark_partition_id()
     )
+    if not _exchange_reuse(weighted):
+        # Both reads below must see one numbering of the range partitions.
+        # Without exchange reuse, materialise it once in the checkpoint folder.
+        ranged = ranged.checkpoint()
     per_part = ranged.groupBy("_part", *keys).agg(F.sum(W).alias("_part_w"))
     by_key = Window.partitionBy(*keys)
     offsets = per_part.select(
