@@ -156,3 +156,20 @@ def test_exact_quantiles_without_exchange_reuse(spark):
         spark.conf.set("spark.sql.exchange.reuse", "true")
     for g, vals in _groups(pairs).items():
         assert got[g] == pytest.approx(np.percentile(vals, 50))
+
+
+def test_operators_on_empty_input(spark):
+    empty = _frame(spark, [], "g string, v double")
+    hist = distributions.histogram(empty, "v", 4).collect()
+    assert [r["count"] for r in hist] == [0, 0, 0, 0]
+    assert (hist[0]["lo"], hist[-1]["hi"]) == (0.0, 1.0)
+    summary = stats.describe(empty, "v").collect()
+    assert len(summary) == 1 and summary[0]["count"] == 0 and summary[0]["median"] is None
+    assert ordered.exact_quantiles(empty, ["g"], "v", {"m": 0.5}).count() == 0
+    assert ordered.box_stats(empty, ["g"], "v").count() == 0
+    assert ordered.cumulative_percent(empty, "v").count() == 0
+    assert distributions.density_curve(empty, "v", 10).count() == 0
+    keys = spark.createDataFrame([], "g string")
+    assert distributions.violin_stats(empty, "g", "v", keys, 10).count() == 0
+    assert [tuple(r) for r in stats.most_common(empty, "v").collect()] == [(None, None)]
+    assert stats.most_common(empty, "v", ["g"]).count() == 0
