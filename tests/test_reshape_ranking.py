@@ -24,6 +24,14 @@ def test_pivot_mean_fills_the_grid(spark):
     assert got == {(1.0, "x"): 15.0, (1.0, "y"): None, (2.0, "x"): None, (2.0, "y"): 7.0}
 
 
+def test_pivot_and_crosstab_keep_every_axis_value(spark):
+    df = spark.createDataFrame([(1.0, "x", 10.0), (2.0, "z", 3.0)], "r double, c string, v double")
+    got = sorted(map(tuple, reshape.pivot_mean(df, "r", "c", "v", [1.0, 2.0], ["x", "y"]).collect()))
+    assert got == [(1.0, "x", 10.0), (1.0, "y", None), (2.0, "x", None), (2.0, "y", None)]
+    counts = sorted(map(tuple, reshape.crosstab(df, "r", "c", ["x"], row_values=[1.0, 2.0, 3.0]).collect()))
+    assert counts == [(1.0, "x", 1), (2.0, "x", 0), (3.0, "x", 0)]
+
+
 def test_crosstab_counts_zero_cells(spark):
     df = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("b", None)], "k string, v int")
     got = sorted(map(tuple, reshape.crosstab(df, "k", "v", [1, 2, 3]).collect()))

@@ -500,3 +500,37 @@ def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("modal_rooms").cast("double"),
         "mean_area",
     )
+
+
+def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Mean and exact median price per m² for the first ``k`` districts by ``k`` smallest rooms.
+
+    Over UEA rows with a district and rooms; both axes in sort order. Every
+    (rooms, district) pair of the axes is present, with null statistics and
+    count 0 where no listing falls in it.
+    """
+    rows = _uea(spark, data_dir).where(
+        F.col("rooms").isNotNull() & F.col("district").isNotNull()
+    )
+    districts = [r["district"] for r in first_keys(rows, "district", k).collect()]
+    rooms = [r["rooms"] for r in first_keys(rows, "rooms", k).collect()]
+    if not districts:
+        return spark.createDataFrame(
+            [],
+            "rooms double, district string, mean_price_per_m2 double, "
+            "median_price_per_m2 double, count bigint",
+        )
+    cells = rows.where(F.col("rooms").isin(*rooms) & F.col("district").isin(*districts))
+    means = pivot_mean(cells, "rooms", "district", "price_per_m2", rooms, districts)
+    counts = crosstab(cells, "rooms", "district", districts, row_values=rooms)
+    medians = exact_quantiles(
+        cells.where(F.col("price_per_m2").isNotNull()), ["rooms", "district"], "price_per_m2",
+        {"median_price_per_m2": 0.5},
+    ).drop("n")
+    # All three sides hold at most k * k rows.
+    return (
+        means.join(counts, ["rooms", "district"])
+        .join(F.broadcast(medians), ["rooms", "district"], "left")
+        .select("rooms", "district", "mean_price_per_m2", "median_price_per_m2", "count")
+        .orderBy("rooms", "district")
+    )
