@@ -198,7 +198,8 @@ def bus_route_depot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route numbers that the register assigns to more than one depot.
 
     One row per such route number with the number of depots, the depots
-    (sorted) and the register rows. Rows are combined per (route, depot)
+    (sorted, comma-separated; at most the number of depots, so the list per route
+    is bounded) and the register rows. Rows are combined per (route, depot)
     before the shuffle by route.
     """
     per_depot = read_table(spark, data_dir, BUS_ROUTES).groupBy("route_number", "filial").agg(
@@ -208,7 +209,7 @@ def bus_route_depot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
         per_depot.groupBy("route_number")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("depots"),
-            F.array_sort(F.collect_list("filial")).alias("filials"),
+            F.concat_ws(", ", F.array_sort(F.collect_list("filial"))).alias("filials"),
             F.sum("_rows").cast("bigint").alias("rows"),
         )
         .where(F.col("depots") > 1)
