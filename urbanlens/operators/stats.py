@@ -97,6 +97,26 @@ def group_stats(df: DataFrame, key: str, spec: Sequence[tuple[str, str, str]]) -
     return grouped.select(key, *outs)
 
 
+def summary_table(
+    df: DataFrame, key: str, spec: Sequence[tuple[str, str, str]], digits: int | None = 2
+) -> DataFrame:
+    """:func:`group_stats` with doubles rounded (halves to even) and rows ordered by key."""
+    from pyspark.sql import types as T
+
+    from urbanlens.functions.text import round_half_even
+
+    table = group_stats(df, key, spec)
+    cols = []
+    for field in table.schema.fields:
+        c = F.col(field.name)
+        if digits is not None and isinstance(field.dataType, T.DoubleType):
+            c = round_half_even(c, digits)
+        elif isinstance(field.dataType, T.IntegerType | T.LongType):
+            c = c.cast("bigint")
+        cols.append(c.alias(field.name))
+    return table.select(*cols).orderBy(key)
+
+
 def disclosure_rate(df: DataFrame, key: str, col: str) -> DataFrame:
     """Per non-null key: rows, rows where ``col`` is present and their share."""
     return (

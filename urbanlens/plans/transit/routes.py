@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.functions.text import clock_hours, plain_decimal, round_half_even
@@ -10,7 +10,7 @@ from urbanlens.operators.distributions import histogram_with_curve
 from urbanlens.operators.ordered import box_stats
 from urbanlens.operators.ranking import rank_by
 from urbanlens.operators.reshape import melt
-from urbanlens.operators.stats import group_stats, most_common, one_row, value_counts
+from urbanlens.operators.stats import most_common, one_row, summary_table, value_counts
 from urbanlens.sources.delimited import scan_delimited_lines
 from urbanlens.sources.files import write_csv
 from urbanlens.sources.tables import BUS_ROUTES, ROUTE_LINES, read_table
@@ -128,10 +128,6 @@ def bus_hours_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_stats(service_hours_long(_routes(spark, data_dir)), ["day_type"], "hours")
 
 
-def _r2(c: str) -> Column:
-    return round_half_even(F.col(c))
-
-
 # Columns of the depot summary: (output, statistic, input column).
 SUMMARY_SPEC = [
     ("routes", "distinct", "route_number"),
@@ -148,15 +144,11 @@ SUMMARY_SPEC = [
 
 
 def depot_summary(routes: DataFrame) -> DataFrame:
-    """Per depot: distinct routes, distance and headway mean/min/max, mean hours per day type."""
-    agg = group_stats(routes, "filial", SUMMARY_SPEC)
-    doubles = [
-        "distance_mean", "distance_min", "distance_max", "interval_mean", "interval_min",
-        "interval_max", "workday_hours_avg", "saturday_hours_avg", "sunday_hours_avg",
-    ]
-    return agg.select(
-        "filial", F.col("routes").cast("bigint"), *[_r2(c).alias(c) for c in doubles]
-    ).orderBy("filial")
+    """Per depot: distinct routes, distance and headway mean/min/max, mean hours per day type.
+
+    Doubles rounded to 2 places with halves to even; rows ordered by depot.
+    """
+    return summary_table(routes, "filial", SUMMARY_SPEC, digits=2)
 
 
 def bus_depot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
