@@ -98,3 +98,13 @@ def test_approx_quartiles_within_rank_error(spark, sf001):
             hi = np.searchsorted(prices, value, side="right")
             target = p * n
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+def test_summary_table_rounds_half_even_and_orders(spark):
+    df = spark.createDataFrame(
+        [("b", "r1", 0.125), ("b", "r2", 0.125), ("a", "r1", 1.015), ("a", "r1", None)],
+        "k string, r string, v double",
+    )
+    got = [tuple(r) for r in stats.summary_table(
+        df, "k", [("routes", "distinct", "r"), ("mean", "mean", "v"), ("top", "max", "v")]).collect()]
+    assert got == [("a", 1, 1.01, 1.01), ("b", 2, 0.12, 0.12)]
