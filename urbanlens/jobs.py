@@ -2,7 +2,8 @@
 
 Each job reads the stored tables under ``data_dir`` and writes under ``out_dir``:
 
-    clean-listings    cleaned listings as headed UTF-8 CSV with a byte-order mark
+    clean-listings    cleaned listings as headed UTF-8 CSV with a byte-order mark, and as Parquet
+    clean-vacancies   cleaned vacancies from the stored vacancies file as headed CSV, and as Parquet
     build-listings    listings built from stored pages (CSV with BOM) and their completeness report
     vacancies         flattened API records as JSON Lines, cleaned vacancies as CSV
     bus-routes        the per-depot summary as CSV
@@ -26,8 +27,21 @@ from urbanlens.sources.files import write_csv
 
 
 def clean_listings_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    clean = cleaning.clean_listings(spark, data_dir)
+    # The typed table first; the CSV is written from it, so cleaning runs once.
+    table = os.path.join(out_dir, "listings_clean.parquet")
+    clean.write.mode("overwrite").parquet(table)
     cleaning.write_clean_listings(
-        cleaning.clean_listings(spark, data_dir), os.path.join(out_dir, "listings_clean")
+        spark.read.parquet(table).select(*clean.columns), os.path.join(out_dir, "listings_clean")
+    )
+
+
+def clean_vacancies_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    clean = vacancy_jobs.clean_vacancies(spark, data_dir)
+    table = os.path.join(out_dir, "vacancies_clean.parquet")
+    clean.write.mode("overwrite").parquet(table)
+    vacancy_jobs.write_clean_vacancies(
+        spark.read.parquet(table).select(*clean.columns), os.path.join(out_dir, "vacancies_clean_csv")
     )
 
 
@@ -58,6 +72,7 @@ def bus_routes_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
 
 JOBS = {
     "clean-listings": clean_listings_job,
+    "clean-vacancies": clean_vacancies_job,
     "build-listings": build_listings_job,
     "vacancies": vacancies_job,
     "bus-routes": bus_routes_job,
