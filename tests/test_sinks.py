@@ -66,3 +66,10 @@ def test_api_page_manifest(spark):
         f"https://api.jobs.example/vacancies?area=1&professional_role={role}&per_page=100&page={p}"
         for role in ("10", "11") for p in (0, 1)
     ]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    jobs.main(["bus-routes", sf001, str(tmp_path)])
+    summary = spark.read.option("header", "true").csv(str(tmp_path / "bus_network_summary"))
+    assert summary.columns[0] == "filial"
+    assert summary.count() > 0
