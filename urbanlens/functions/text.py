@@ -57,10 +57,14 @@ def strip_ws(c: Column) -> Column:
 
 
 def plain_decimal(c: Column, signed: bool = True) -> Column:
-    """Text that, stripped, is a plain decimal becomes a double; anything else null."""
-    s = strip_ws(c)
-    pattern = SIGNED_DECIMAL if signed else UNSIGNED_DECIMAL
-    return F.when(s.rlike(pattern), s.try_cast("double"))
+    """Text that, stripped, is a plain decimal becomes a double; anything else null.
+
+    One anchored match extracts the number between optional white space.
+    """
+    number = SIGNED_DECIMAL if signed else UNSIGNED_DECIMAL
+    pattern = f"^[{WHITESPACE_CLASS}]*({number[1:-1]})[{WHITESPACE_CLASS}]*$"
+    digits = F.regexp_extract(c, pattern, 1)
+    return F.when(digits != F.lit(""), digits.try_cast("double"))
 
 
 def first_match(c: Column, pattern: str, group: int = 1) -> Column:
