@@ -108,3 +108,25 @@ def test_summary_table_rounds_half_even_and_orders(spark):
     got = [tuple(r) for r in stats.summary_table(
         df, "k", [("routes", "distinct", "r"), ("mean", "mean", "v"), ("top", "max", "v")]).collect()]
     assert got == [("a", 1, 1.01, 1.01), ("b", 2, 0.12, 0.12)]
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_full_ranking_is_numbered_across_range_partitions(spark, reuse):
+    rng = np.random.default_rng(7)
+    counts = rng.integers(0, 50, size=500).tolist()
+    rows = [(f"k{i:03d}", int(c)) for i, c in enumerate(counts)]
+    # Many equal counts, so the key must break ties across partition boundaries.
+    df = spark.createDataFrame(rows, "key string, count bigint").repartition(5)
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = [(r["rank"], r["key"], r["count"]) for r in
+               ranking.rank_by(df, "count", "key").collect()]
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", "true")
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert got == [(i + 1, k, c) for i, (k, c) in enumerate(expected)]
+
+
+def test_full_ranking_of_empty_input(spark):
+    df = spark.createDataFrame([], "key string, count bigint")
+    assert ranking.rank_by(df, "count", "key").collect() == []

@@ -94,6 +94,40 @@ def with_positions(
     )
 
 
+def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "rank",
+                partitions: int | None = None) -> DataFrame:
+    """Add a 1-based ``name``: each row's position in the total order ``order``.
+
+    ``order`` must order the rows totally (end it with a unique key). The rows
+    are range-partitioned by ``order``, numbered inside each range partition and
+    shifted by the row count of the earlier partitions. The offsets table has
+    one row per range partition, so its size is bounded by the partition count
+    whatever the input size, and no task sees more than its own range.
+    """
+    n_parts = partitions or _range_partitions(df)
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    if not _exchange_reuse(df):
+        # Both reads below must see one numbering of the range partitions.
+        ranged = ranged.checkpoint()
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(
+            F.sum("_size").over(
+                Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_offset"),
+    )
+    inside = Window.partitionBy("_part").orderBy(*order)
+    return (
+        ranged.withColumn("_local", F.row_number().over(inside))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_local") + F.col("_offset")).cast("int"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
 def lerp(a: Column, b: Column, t: Column) -> Column:
     """Linear interpolation between ``a`` and ``b`` as NumPy computes it."""
     return F.when(t >= 0.5, b - (b - a) * (1 - t)).otherwise(a + (b - a) * t)

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanlens.operators.ordered import row_numbers
+
 
 def order_columns(metric: str, key: str | Sequence[str], descending: bool) -> list[Column]:
     """Sort by ``metric`` (nulls last in both directions), ties by key ascending."""
@@ -26,10 +28,14 @@ def rank_by(
     """Rows ordered by ``metric`` with a 1-based ``rank``; only the first ``k`` if given.
 
     With ``k`` the selection is a distributed top-k (each task keeps its best k
-    rows). ``df`` is expected to be aggregated already, one row per key.
+    rows) and the k rows are numbered together. Without ``k`` every row is
+    numbered by a distributed range numbering, so no task holds all the keys.
+    ``df`` is expected to be aggregated already, one row per key.
     """
     order = order_columns(metric, key, descending)
-    picked = df.orderBy(*order).limit(k) if k is not None else df
+    if k is None:
+        return row_numbers(df, order, rank_col).orderBy(rank_col)
+    picked = df.orderBy(*order).limit(k)
     return picked.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 

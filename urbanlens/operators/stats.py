@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanlens.operators.ordered import exact_quantiles
@@ -24,17 +24,13 @@ def one_row(*frames: DataFrame) -> DataFrame:
 
 
 def attach_scalars(rows: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Add the columns of a one-row aggregate to every row of a small result.
+    """Add the columns of a one-row aggregate to every row of ``rows``.
 
-    Only for results bounded by a parameter (bins, bands, top-k): the rows and
-    the scalar row meet in one unpartitioned window.
+    Each column is a scalar subquery over ``scalars`` (Spark merges subqueries
+    over the same plan into one), so ``rows`` keeps its partitioning and no
+    task has to see all of them. An empty ``scalars`` gives nulls.
     """
-    marked = rows.withColumn("_row", F.lit(True)).unionByName(
-        scalars.withColumn("_row", F.lit(False)), allowMissingColumns=True
-    )
-    everything = Window.partitionBy()
-    spread = [F.first(c, ignorenulls=True).over(everything).alias(c) for c in scalars.columns]
-    return marked.select(*rows.columns, *spread, "_row").where("_row").drop("_row")
+    return rows.select(*rows.columns, *[scalars.select(c).scalar().alias(c) for c in scalars.columns])
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:
