@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 from hypothesis import given, settings
+from pyspark.sql import functions as F
 from hypothesis import strategies as st
 
 from urbanlens.operators import distributions, ordered, stats
@@ -173,3 +174,22 @@ def test_operators_on_empty_input(spark):
     assert distributions.violin_stats(empty, "g", "v", keys, 10).count() == 0
     assert [tuple(r) for r in stats.most_common(empty, "v").collect()] == [(None, None)]
     assert stats.most_common(empty, "v", ["g"]).count() == 0
+
+
+def test_band_counts_and_labels_at_edges_nulls_and_nan(spark):
+    edges, labels = [0.0, 10.0, 20.0], ["low", "high"]
+    values = [None, float("nan"), -1.0, 0.0, 0.5, 10.0, 10.5, 20.0, 20.5, 15.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [tuple(r) for r in distributions.band_counts(df, "x", edges, labels).collect()]
+    # Right-closed bands: (0, 10] holds 0.5 and 10; (10, 20] holds 10.5, 15 and 20.
+    assert got == [(1, "low", 2), (2, "high", 3)]
+    labelled = df.select(distributions.band_label(F.col("x"), edges, labels).alias("b"))
+    assert sorted((r["b"] or "-") for r in labelled.collect()) == sorted(
+        ["-", "-", "-", "-", "low", "low", "high", "high", "-", "high"]
+    )
+
+
+def test_band_counts_of_empty_input(spark):
+    df = spark.createDataFrame([], "x double")
+    got = [tuple(r) for r in distributions.band_counts(df, "x", [0.0, 1.0], ["a"]).collect()]
+    assert got == [(1, "a", 0)]

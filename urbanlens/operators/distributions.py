@@ -96,13 +96,24 @@ def histogram(df: DataFrame, value: str, bins: int, stats: dict | None = None) -
     )
 
 
+def band_index(x: Column, edges: Sequence[float]) -> Column:
+    """1-based index of the right-closed band (a, b] holding ``x``.
+
+    The index is the number of edges below ``x``: 0 below the first edge (or
+    for null), ``len(edges)`` above the last. Every comparison is evaluated
+    unconditionally, so generated code computes ``x`` once and shares it.
+    """
+    above = [(x > F.lit(float(e))).cast("int") for e in edges]
+    total = above[0]
+    for a in above[1:]:
+        total = total + a
+    return F.coalesce(total, F.lit(0))
+
+
 def band_label(x: Column, edges: Sequence[float], labels: Sequence[str]) -> Column:
     """Label of the right-closed band (a, b] holding ``x``; null outside all bands."""
-    expr = None
-    for a, b, label in zip(edges[:-1], edges[1:], labels):
-        cond = (x > F.lit(float(a))) & (x <= F.lit(float(b)))
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr
+    names = F.array(F.lit(None).cast("string"), *[F.lit(label) for label in labels])
+    return F.try_element_at(names, band_index(x, edges) + 1)
 
 
 def band_stats(
@@ -203,30 +214,34 @@ def violin_stats(df: DataFrame, key: str, value: str, keys: DataFrame, points: i
 
 
 def band_table(df: DataFrame, labels: Sequence[str]) -> DataFrame:
-    """The bands in order: ``ord`` (1-based) and ``band``."""
-    spark = df.sparkSession
-    return spark.createDataFrame(
-        [(i + 1, label) for i, label in enumerate(labels)], "ord int, band string"
+    """The bands in order: ``ord`` (1-based) and ``band``, built inside the JVM."""
+    i = F.col("id").cast("int") + 1
+    names = F.array(*[F.lit(label) for label in labels])
+    return df.sparkSession.range(len(labels)).select(
+        i.alias("ord"), F.element_at(names, i).alias("band")
     )
 
 
 def band_counts(
     df: DataFrame, value: str, edges: Sequence[float], labels: Sequence[str]
 ) -> DataFrame:
-    """Row counts in labelled right-closed bands, every band present (0 if empty)."""
-    counts = (
-        df.select(band_label(F.col(value), edges, labels).alias("band"))
-        .where(F.col("band").isNotNull())
-        .groupBy("band")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    # Both sides are bounded by the number of bands.
-    return (
-        band_table(df, labels)
-        .join(F.broadcast(counts), "band", "left")
-        .select("ord", "band", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"))
-        .orderBy("ord")
-    )
+    """Row counts in labelled right-closed bands, every band present (0 if empty).
+
+    One global aggregate with a conditional count per band: each task sends a
+    single partial row, so nothing is shuffled by key, and a hot band costs no
+    more than any other. The one-row result is expanded to one row per band.
+    """
+    i = F.col("_i")
+    cells = F.array(*[
+        F.struct(
+            F.lit(n + 1).alias("ord"),
+            F.lit(label).alias("band"),
+            F.count_if(i == n + 1).cast("bigint").alias("count"),
+        )
+        for n, label in enumerate(labels)
+    ])
+    banded = df.select(band_index(F.col(value), edges).alias("_i"))
+    return banded.agg(cells.alias("_bands")).select(F.inline("_bands"))
 
 
 def grid_x(i: Column, lo: float | Column, hi: float | Column, points: int) -> Column:
