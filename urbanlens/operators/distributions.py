@@ -81,7 +81,8 @@ def histogram(df: DataFrame, value: str, bins: int, stats: dict | None = None) -
         .agg(F.count(F.lit(1)).alias("count"))
     )
     spark = df.sparkSession
-    grid = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # One partition: the joined grid is then already in one ordered partition.
+    grid = spark.range(0, bins, 1, 1).select(F.col("id").cast("int").alias("bin"))
     b = F.col("bin")
     # ``counts`` has at most ``bins`` rows.
     return (
@@ -217,7 +218,7 @@ def band_table(df: DataFrame, labels: Sequence[str]) -> DataFrame:
     """The bands in order: ``ord`` (1-based) and ``band``, built inside the JVM."""
     i = F.col("id").cast("int") + 1
     names = F.array(*[F.lit(label) for label in labels])
-    return df.sparkSession.range(len(labels)).select(
+    return df.sparkSession.range(0, len(labels), 1, 1).select(
         i.alias("ord"), F.element_at(names, i).alias("band")
     )
 
