@@ -111,3 +111,33 @@ def test_clean_vacancies_rules(spark, tmp_path):
     # Records differing only by a trailing space in the location are both kept.
     assert 6 in got and 7 in got
     assert got[8]["role_type"] == "Other" and got[8]["salary_uzs"] == 15.0
+
+
+def test_posting_dates(spark):
+    values = ["5 мая 2024", " 31 декабря 2023\n", "31 февраля 2024", "5 Мая 2024", "5 mai 2024",
+              "Сегодня", "вчера ", "12 июня", "2024-05-05", "", None]
+    dates = _one(spark, values, text.posting_date)
+    assert [d.isoformat() if d else None for d in dates] == [
+        "2024-05-05", "2023-12-31", None, "2024-05-05", None, None, None, None, None, None, None,
+    ]
+    periods = _one(spark, values, lambda c: text.posting_period(c, F.trunc(text.posting_date(c), "month")))
+    assert periods == ["2024-05", "2023-12", "unknown", "2024-05", "unknown", "today", "yesterday",
+                       "no year", "unknown", "unknown", "unknown"]
+
+
+def test_listings_by_posting_month(spark, tmp_path):
+    # Listing rows made up for the test: two in May, one unpriced, one in dollars, relative dates.
+    posted = ["5 мая 2024", "20 мая 2024", "1 мая 2024", "3 мая 2024", "Сегодня", "Сегодня", None]
+    prices = ["100", "300", None, "900", "200", "400", "50"]
+    currencies = [None, "у.е.", None, "$", None, None, None]
+    n = len(posted)
+    rows = pd.DataFrame({
+        "row_id": range(n), "title": ["t"] * n, "price": prices, "currency": currencies,
+        **{c: [None] * n for c in ["rooms", "area_m2", "district", "subdistrict", "floor",
+                                   "total_floors", "furnished", "property_type", "url"]},
+        "posted_date": posted,
+    })
+    d = _table(tmp_path, "listing_rows", rows)
+    got = [(r["period"], r["listings"], r["mean_price"], r["median_price"])
+           for r in queries.rent_listings_by_posting_month(spark, d).collect()]
+    assert got == [("2024-05", 2, 200.0, 200.0), ("today", 2, 300.0, 300.0), ("unknown", 1, 50.0, 50.0)]

@@ -127,3 +127,55 @@ def round_half_even(c: Column, digits: int = 2) -> Column:
 def nonempty(c: Column) -> Column:
     """Null for empty text, the value otherwise."""
     return F.nullif(c, F.lit(""))
+
+
+# Month names as posting dates write them (Russian genitive), January to December.
+MONTH_NAMES = [
+    "января", "февраля", "марта", "апреля", "мая", "июня",
+    "июля", "августа", "сентября", "октября", "ноября", "декабря",
+]
+# Posting dates after stripping: day, month name and year; or day and month name only.
+FULL_POSTING_DATE = "^([0-9]{1,2}) +([^ ]+) +([0-9]{4})$"
+YEARLESS_POSTING_DATE = "^[0-9]{1,2} +[^ ]+$"
+# Relative posting dates and the labels of the periods that are not a month.
+TODAY, YESTERDAY = "сегодня", "вчера"
+PERIOD_TODAY, PERIOD_YESTERDAY, PERIOD_NO_YEAR, PERIOD_UNKNOWN = (
+    "today", "yesterday", "no year", "unknown",
+)
+
+
+def posting_date(text: Column) -> Column:
+    """The date of a posting date written as day, month name and year (``5 мая 2024``).
+
+    Null for every other form, for an unknown month name and for a day the
+    month does not have.
+    """
+    s = strip_ws(text)
+    month = F.array_position(
+        F.array(*[F.lit(m) for m in MONTH_NAMES]),
+        F.lower(F.regexp_extract(s, FULL_POSTING_DATE, 2)),
+    )
+    iso = F.format_string(
+        "%s-%02d-%02d",
+        F.regexp_extract(s, FULL_POSTING_DATE, 3),
+        month.cast("int"),
+        F.regexp_extract(s, FULL_POSTING_DATE, 1).cast("int"),
+    )
+    return F.when(s.rlike(FULL_POSTING_DATE) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
+
+
+def posting_period(text: Column, first_day: Column) -> Column:
+    """``yyyy-MM`` of a dated posting, else the label of its kind of date.
+
+    ``first_day`` is the first day of the posting's month (null when it has
+    none). Relative dates are ``today`` and ``yesterday``; a day and month
+    without a year is ``no year``; anything else, missing included, ``unknown``.
+    """
+    s = F.lower(strip_ws(text))
+    return (
+        F.when(first_day.isNotNull(), F.date_format(first_day, "yyyy-MM"))
+        .when(s == F.lit(TODAY), F.lit(PERIOD_TODAY))
+        .when(s == F.lit(YESTERDAY), F.lit(PERIOD_YESTERDAY))
+        .when(s.rlike(YEARLESS_POSTING_DATE), F.lit(PERIOD_NO_YEAR))
+        .otherwise(F.lit(PERIOD_UNKNOWN))
+    )

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanlens.functions.text import posting_date, posting_period
 from urbanlens.operators.distributions import (
     band_counts,
     band_stats,
@@ -534,3 +535,40 @@ def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int
         .select("rooms", "district", "mean_price_per_m2", "median_price_per_m2", "count")
         .orderBy("rooms", "district")
     )
+
+
+# ---------------------------------------------------------------- posting dates
+
+
+def rent_listings_by_posting_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UE listings per posting month, with the mean and exact median price.
+
+    Postings dated with day, month name and year fall in their calendar month
+    (``period`` ``yyyy-MM``, ``first_day`` its first day). Relative dates
+    (``today``, ``yesterday``), dates without a year (``no year``) and missing
+    or unreadable dates (``unknown``) cannot be placed in a month without the
+    fetch date, so each kind is one row with a null ``first_day``. Months come
+    first in date order, then the labelled rows by name. The group count is
+    small, every aggregate is combined map-side, and the median uses the
+    distributed exact quantile, so a period holding most rows spreads over tasks.
+    """
+    ue = _ue(spark, data_dir)
+    first_day = F.trunc(posting_date(F.col("posted_date")), "month")
+    dated = ue.select("price", "posted_date", first_day.alias("first_day")).select(
+        posting_period(F.col("posted_date"), F.col("first_day")).alias("period"),
+        "first_day",
+        "price",
+    )
+    stats = dated.groupBy("period").agg(
+        F.max("first_day").alias("first_day"),
+        F.count(F.lit(1)).alias("listings"),
+        F.avg("price").alias("mean_price"),
+    )
+    medians = exact_quantiles(dated, ["period"], "price", {"median_price": 0.5}).select(
+        "period", "median_price"
+    )
+    return (
+        stats.join(medians, "period", "left")
+        .select("period", "first_day", "listings", "mean_price", "median_price")
+        .orderBy(F.col("first_day").asc_nulls_last(), "period")
+    )
