@@ -395,12 +395,16 @@ def rent_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_price_vs_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """UEA points (area, price, rooms) with the Pearson correlation of area and price."""
+    """UEA points (area, price, rooms) with the Pearson correlation of area and price.
+
+    The correlation is a scalar subquery: computed once, then attached to every
+    point in the same plan, so the points keep their partitioning.
+    """
     uea = _uea(spark, data_dir)
     r = correlation_matrix(uea, ["area_m2", "price"]).where(
         (F.col("var_x") == "area_m2") & (F.col("var_y") == "price")
-    ).first()["r"]
-    return uea.select("row_id", "area_m2", "price", "rooms", F.lit(r).cast("double").alias("r"))
+    ).select("r").scalar()
+    return uea.select("row_id", "area_m2", "price", "rooms", r.cast("double").alias("r"))
 
 
 def rent_price_vs_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
