@@ -526,17 +526,27 @@ def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int
             "median_price_per_m2 double, count bigint",
         )
     cells = rows.where(F.col("rooms").isin(*rooms) & F.col("district").isin(*districts))
-    means = pivot_mean(cells, "rooms", "district", "price_per_m2", rooms, districts)
-    counts = crosstab(cells, "rooms", "district", districts, row_values=rooms)
+    stats = cells.groupBy("rooms", "district").agg(
+        F.avg("price_per_m2").alias("mean_price_per_m2"), F.count(F.lit(1)).alias("count")
+    )
     medians = exact_quantiles(
         cells.where(F.col("price_per_m2").isNotNull()), ["rooms", "district"], "price_per_m2",
         {"median_price_per_m2": 0.5},
     ).drop("n")
-    # All three sides hold at most k * k rows.
+    # Every (rooms, district) pair of the axes, built in one partition; the
+    # statistics hold at most k * k rows each.
+    pairs = F.array(*[
+        F.struct(F.lit(r).cast("double").alias("rooms"), F.lit(d).alias("district"))
+        for r in rooms for d in districts
+    ])
+    grid = spark.range(0, 1, 1, 1).select(F.inline(pairs))
     return (
-        means.join(counts, ["rooms", "district"])
+        grid.join(F.broadcast(stats), ["rooms", "district"], "left")
         .join(F.broadcast(medians), ["rooms", "district"], "left")
-        .select("rooms", "district", "mean_price_per_m2", "median_price_per_m2", "count")
+        .select(
+            "rooms", "district", "mean_price_per_m2", "median_price_per_m2",
+            F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        )
         .orderBy("rooms", "district")
     )
 
