@@ -199,7 +199,7 @@ def rent_district_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 def rent_leading_district_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
     """Shares of UE rows among the ``k`` busiest districts only."""
-    top = rank_by(top_groups(_ue(spark, data_dir), "district", k), "count", "district")
+    top = rank_by(top_groups(_ue(spark, data_dir), "district", k), "count", "district", k=k)
     return share_of_total(top).select(F.col("rank").cast("int"), "district", "count", "pct")
 
 
@@ -212,7 +212,7 @@ def rent_mean_vs_median(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
     medians = exact_quantiles(rows, ["district"], "price", {"median_price": 0.5}).select(
         "district", "median_price"
     )
-    ranked = rank_by(top, "count", "district")
+    ranked = rank_by(top, "count", "district", k=k)
     return (
         ranked.join(means, "district")
         .join(medians, "district")
