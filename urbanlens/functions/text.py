@@ -18,10 +18,6 @@ WHITESPACE_CLASS = (
     "\\u2028\\u2029\\u202F\\u205F\\u3000"
 )
 
-# The same white space as a string of characters, for trimming without a regex:
-# every code point up to U+3000 for which str.isspace() holds.
-WHITESPACE_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
-
 # A plain decimal: optional minus, digits, optional point and digits.
 SIGNED_DECIMAL = "^-?[0-9]+(\\.[0-9]+)?$"
 UNSIGNED_DECIMAL = "^[0-9]+(\\.[0-9]+)?$"
@@ -57,19 +53,20 @@ AMOUNT_DIGITS = "\\p{Nd}\\u00B9\\u00B2\\u00B3"
 
 def strip_ws(c: Column) -> Column:
     """Remove white space at both ends, as Python's ``str.strip()`` does."""
-    return F.btrim(c, F.lit(WHITESPACE_CHARS))
+    return F.regexp_replace(c, f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
 
 
 def plain_decimal(c: Column, signed: bool = True) -> Column:
     """Text that, stripped, is a plain decimal becomes a double; anything else null.
 
-    The ends are trimmed without a regex and the short remainder is checked by
-    one small anchored pattern. The optimizer may copy this expression into
-    several filter conditions, so it is kept cheap.
+    One anchored match extracts the number between optional white space (one
+    regex evaluation; stripping first and then testing the remainder costs
+    more).
     """
     number = SIGNED_DECIMAL if signed else UNSIGNED_DECIMAL
-    stripped = strip_ws(c)
-    return F.when(stripped.rlike(number), stripped.try_cast("double"))
+    pattern = f"^[{WHITESPACE_CLASS}]*({number[1:-1]})[{WHITESPACE_CLASS}]*$"
+    digits = F.regexp_extract(c, pattern, 1)
+    return F.when(digits != F.lit(""), digits.try_cast("double"))
 
 
 def first_match(c: Column, pattern: str, group: int = 1) -> Column:
