@@ -130,3 +130,18 @@ def test_full_ranking_is_numbered_across_range_partitions(spark, reuse):
 def test_full_ranking_of_empty_input(spark):
     df = spark.createDataFrame([], "key string, count bigint")
     assert ranking.rank_by(df, "count", "key").collect() == []
+
+
+def test_attached_scalars_are_null_without_a_scalar_row(spark):
+    rows = spark.createDataFrame([(1,), (2,)], "bin int")
+    none = spark.createDataFrame([], "median double, mean double")
+    got = [tuple(r) for r in stats.attach_scalars(rows, none).orderBy("bin").collect()]
+    assert got == [(1, None, None), (2, None, None)]
+    one = spark.createDataFrame([(3.5, 2.0)], "median double, mean double")
+    got = [tuple(r) for r in stats.attach_scalars(rows, one).orderBy("bin").collect()]
+    assert got == [(1, 3.5, 2.0), (2, 3.5, 2.0)]
+
+
+def test_share_of_total_over_no_rows(spark):
+    empty = spark.createDataFrame([], "key string, count bigint")
+    assert reshape.share_of_total(empty).collect() == []
