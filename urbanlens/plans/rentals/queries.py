@@ -112,7 +112,8 @@ def rent_price_box_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
 def rent_currency_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of cleaned listings per currency, largest first."""
     counts = value_counts(clean_listings(spark, data_dir), "currency")
-    ranked = share_of_total(rank_by(counts, "count", "currency"))
+    # Shares from the plain counts, so the total does not re-run the ranking.
+    ranked = rank_by(share_of_total(counts), "count", "currency")
     return ranked.select("currency", "count", "pct", F.col("rank").cast("int").alias("rank"))
 
 

@@ -242,7 +242,8 @@ def jobs_salary_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def jobs_role_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percentage of vacancies per role type."""
     counts = value_counts(clean_vacancies(spark, data_dir), "role_type")
-    return share_of_total(rank_by(counts, "count", "role_type")).select(
+    # Shares from the plain counts, so the total does not re-run the ranking.
+    return rank_by(share_of_total(counts), "count", "role_type").select(
         "rank", "role_type", "count", "pct"
     )
 
