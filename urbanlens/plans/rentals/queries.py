@@ -193,7 +193,8 @@ def rent_district_volatility(spark: SparkSession, data_dir: str, k: int = 10) ->
 def rent_district_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` busiest districts and an ``Others`` row, as shares of UE rows with a district."""
     counts = value_counts(_ue(spark, data_dir), "district")
-    return share_of_total(top_k_with_others(counts, "district", k)).select(
+    # The top k and Others add up to all counts, so the total comes from the counts.
+    return share_of_total(top_k_with_others(counts, "district", k), whole=counts).select(
         "rank", "district", "count", "pct"
     ).orderBy("rank")
 
