@@ -145,3 +145,10 @@ def test_attached_scalars_are_null_without_a_scalar_row(spark):
 def test_share_of_total_over_no_rows(spark):
     empty = spark.createDataFrame([], "key string, count bigint")
     assert reshape.share_of_total(empty).collect() == []
+
+
+def test_share_of_total_from_a_given_whole(spark):
+    counts = spark.createDataFrame([("a", 6), ("b", 3), ("c", 1)], "key string, count bigint")
+    top = ranking.top_k_with_others(counts, "key", 1)
+    got = {r["key"]: r["pct"] for r in reshape.share_of_total(top, whole=counts).collect()}
+    assert got == {"a": pytest.approx(60.0), "Others": pytest.approx(40.0)}
