@@ -32,6 +32,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from urbanlens.llm.common import slices, text_key
 
@@ -291,7 +292,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return joined.select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _whole_characters(data: pd.Series) -> pd.Series:
     return data.map(lambda x: bytes(x).decode("utf-8", "ignore"))
 
