@@ -6,7 +6,6 @@ import tempfile
 from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,26 +14,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of ``df`` with a checkpoint in the shared folder of the cluster.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that driver and executors share: ``spark.checkpoint.dir``.
 
-    The folder is the session's ``spark.checkpoint.dir``. A session without one (a
-    single machine) gets a temporary folder.
+    A session without that setting (a single machine) gets a temporary folder.
     """
-    spark = df.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="urbanlens-"))
-    return df.checkpoint()
-
+    return spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
 
-def as_texts(column: pa.Array) -> list[str]:
-    """The texts of an Arrow column, null as empty."""
-    return [x or "" for x in column.to_pylist()]
 
-
-def table_rows(schema: pa.Schema, columns: dict[str, object]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(columns[f.name], f.type) for f in schema], schema=schema)
+def materialize(df: DataFrame) -> DataFrame:
+    """Cut the lineage of ``df`` with a checkpoint in the shared folder."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
 
 
 def slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
