@@ -51,7 +51,10 @@ class _Codes(dict):
     """From a token to its template code with flags; 0 for tokens without a word."""
 
     def __missing__(self, token: str) -> int:
-        word = _EDGE.sub("", _JUNK.sub("", token))
+        # Most tokens are plain words, at most with a mark behind.
+        word = token.rstrip(".,;:!?")
+        if not word.isalpha():
+            word = _EDGE.sub("", _JUNK.sub("", token))
         if not word:
             code = 0
         elif _NUMBER.fullmatch(word):
@@ -62,7 +65,7 @@ class _Codes(dict):
             code = _code(word.lower()) | (_CAPITAL if word[0].isupper() else 0)
         if code and token.rstrip("\"')]}»”*#&$%")[-1:] in (".", "!", "?", ":", "…"):
             code |= _END
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[token] = code
         return code

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from urbanlens.llm.common import materialize
 
 SEQUENCE_TOKENS = 2048
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 END_ID = 1

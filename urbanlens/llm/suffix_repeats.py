@@ -39,7 +39,7 @@ from urbanlens.llm.common import slices, text_key
 LENGTH = 200
 #: Key bytes of each pass but the last; the last pass compares whole windows.
 DEPTHS = (100, 185)
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 _POSITION = np.uint64((1 << 26) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -72,7 +72,7 @@ class _Hashes:
     """Hashes of any substrings of a buffer, from one table of prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(22, int(len(data)).bit_length())
+        size = 1 << max(21, int(len(data)).bit_length())
         self.up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * self.up[: len(data)], out=self.sums[1:])

@@ -44,12 +44,12 @@ class _Terms(dict):
 
     def __missing__(self, token: str):
         terms = set()
-        for word in _WORD.findall(token):
+        for word in (token,) if token.isalpha() else _WORD.findall(token):
             terms.add(word)
             terms.update(word[:n] + "*" for n in BEGINNINGS if len(word) > n)
         if self.known is not None:
             terms = [self.known[t] for t in terms if t in self.known]
-        if len(self) > 500_000:
+        if len(self) > 100_000:
             self.clear()
         self[token] = terms
         return terms
