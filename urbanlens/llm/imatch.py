@@ -25,27 +25,36 @@ LEVELS = 10
 #: Each part of a level has the terms whose hash has even parity under its mask.
 MASKS = tuple((0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 63)) & ~0xFFFF for i in range(16))
 DIGITS = 3
+WHOLE = -1
 PARTS = LEVELS * len(MASKS)
 
 
 def _terms(text: str) -> F.Column:
+    """Hashes of the distinct words."""
     words = F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\s\p{Punct}]+")
-    return F.explode(F.transform(F.array_distinct(words), lambda w: F.xxhash64(w)))
+    return F.transform(F.array_distinct(words), lambda w: F.xxhash64(w))
 
 
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
     """(term): hashes of the terms inside the band, counted over all documents."""
     total = docs.count()
-    counts = docs.select(_terms(text).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    counts = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
     return materialize(counts.where((F.col("n") * RARE >= total) & (F.col("n") * COMMON <= total)).select("term"))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], terms: DataFrame, text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint`` of each text; ``keys`` tell the rows apart."""
-    band = F.broadcast(terms.withColumnRenamed("term", "known"))
+    # Every text also has the mark WHOLE, which carries the hash of all its terms, so none is lost in the join.
+    marked = F.broadcast(terms.union(terms.sparkSession.range(1).select(F.lit(WHOLE))))
+    own = F.transform(F.col("terms"), lambda t: F.struct(t.alias("term"), t.alias("value")))
+    whole = F.struct(F.lit(WHOLE).alias("term"), F.xxhash64(F.sort_array("terms")).alias("value"))
     found = (
-        texts.select(*keys, _terms(text).alias("term")).join(band, F.col("term") == F.col("known"), "left")
-        .groupBy(*keys).agg(F.sort_array(F.collect_list("known")).alias("inside"), F.bit_xor("term").alias("all"))
+        texts.select(*keys, _terms(text).alias("terms"))
+        .select(*keys, F.inline(F.concat(own, F.array(whole))))
+        .join(marked, "term")
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.when(F.col("term") != WHOLE, F.col("value")))).alias("inside"),
+             F.max(F.when(F.col("term") == WHOLE, F.col("value"))).alias("all"))
         .withColumn("inside", F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.array("all")))
     )
     levels = F.transform(F.array(*(F.lit((1 << i) - 1) for i in range(LEVELS))),
