@@ -25,6 +25,7 @@ LEVELS = 10
 #: Each part of a level has the terms whose hash has even parity under its mask.
 MASKS = tuple((0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 63)) & ~0xFFFF for i in range(16))
 DIGITS = 3
+EMPTY = "." * DIGITS
 WHOLE = -1
 PARTS = LEVELS * len(MASKS)
 
@@ -57,21 +58,21 @@ def fingerprints(texts: DataFrame, keys: list[str], terms: DataFrame, text: str
              F.max(F.when(F.col("term") == WHOLE, F.col("value"))).alias("all"))
         .withColumn("inside", F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.array("all")))
     )
-    levels = F.transform(F.array(*(F.lit((1 << i) - 1) for i in range(LEVELS))),
-                         lambda low: F.filter("inside", lambda t: t.bitwiseAND(low) == 0))
-    found = found.withColumn("levels", levels)
-    signature = lambda part: F.when(F.size(part) == 0, "." * DIGITS).otherwise(
-        F.lower(F.right(F.lpad(F.hex(F.xxhash64(part)), 16, "0"), F.lit(DIGITS))))
     masks = F.array(*(F.lit(m) for m in MASKS))
-    parts = F.flatten(F.transform("levels", lambda level: F.transform(
-        masks, lambda m: signature(F.filter(level, lambda t: F.bit_count(t.bitwiseAND(m)) % 2 == 0)))))
+    halves = F.array(*(F.lit((1 << i) - 1) for i in range(LEVELS)))
+    in_part = lambda part: F.when(F.size(part) == 0, EMPTY).otherwise(
+        F.right(F.lower(F.lpad(F.hex(F.xxhash64(part)), 16, "0")), F.lit(DIGITS)))
+    # Each transform binds an array that is read many times, so it is made once.
+    level_parts = lambda level: F.transform(masks, lambda m: F.filter(level, lambda t: F.bit_count(t.bitwiseAND(m)) % 2 == 0))
+    levels = lambda inside: F.transform(halves, lambda low: F.filter(inside, lambda t: t.bitwiseAND(low) == 0))
+    parts = F.transform(F.flatten(F.transform(F.flatten(F.transform(F.array("inside"), levels)), level_parts)), in_part)
     return found.select(*keys, F.concat_ws("", parts).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> F.Column:
     """Share of the parts with equal signatures among those where either document has terms; 1 for equal fingerprints."""
-    empty = "." * DIGITS
-    pairs = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.struct(
-        F.substring(F.col(a), i * DIGITS + 1, F.lit(DIGITS)).alias("a"), F.substring(F.col(b), i * DIGITS + 1, F.lit(DIGITS)).alias("b")))
-    filled = F.filter(pairs, lambda p: (p.a != empty) | (p.b != empty))
-    return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.size(F.filter(filled, lambda p: p.a == p.b)) / F.greatest(F.size(filled), F.lit(1)))
+    parts = lambda c: F.regexp_extract_all(F.col(c), F.lit("." * DIGITS), F.lit(0))
+    pairs = F.zip_with(parts(a), parts(b), lambda x, y: F.when((x == EMPTY) & (y == EMPTY), None).otherwise((x == y).cast("int")))
+    sums = F.aggregate(pairs, F.struct(F.lit(0).alias("same"), F.lit(0).alias("all")), lambda s, p: F.struct(
+        (s.same + F.coalesce(p, F.lit(0))).alias("same"), (s.all + p.isNotNull().cast("int")).alias("all")), lambda s: s.same / F.greatest(s.all, F.lit(1)))
+    return F.when(F.col(a) == F.col(b), 1.0).otherwise(sums)
