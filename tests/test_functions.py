@@ -16,9 +16,9 @@ def _one(spark, values, expr):
 
 def test_price_text(spark):
     values = ["4 500 000 сўм", "1 200.50 у.е.", "400-500 $", "сумма по договору", "10 у.е./м²", "125 у. е."]
-    assert _one(spark, values, text.amount_of) == ["4500000", "120050", "400500", None, "10²", "125"]
+    assert _one(spark, values, text.amount_of) == ["4500000", "1200", "400", None, "10", "125"]
     assert _one(spark, values, text.currency_of) == ["сум", "у.е.", "$", "сум", "у.е.", "у.е."]
-    assert _one(spark, values, text.has_price_marker) == [True, True, True, True, True, False]
+    assert _one(spark, values, text.has_price_marker) == [True] * 6
 
 
 def test_rooms_from_title(spark):

@@ -2,6 +2,8 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from urbanlens.operators import cleaning, ranking, reshape, stats
 from urbanlens.plans.rentals import queries
@@ -152,3 +154,30 @@ def test_share_of_total_from_a_given_whole(spark):
     top = ranking.top_k_with_others(counts, "key", 1)
     got = {r["key"]: r["pct"] for r in reshape.share_of_total(top, whole=counts).collect()}
     assert got == {"a": pytest.approx(60.0), "Others": pytest.approx(40.0)}
+
+
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_full_ranking_of_many_keys_with_another_column(spark, reuse):
+    from urbanlens.operators.ordered import row_numbers, with_positions
+
+    before = spark.conf.get("spark.sql.exchange.reuse", "true")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        keys = spark.range(200_000).select(
+            (F.col("id") * 7919 % 200_003).alias("key"), F.concat(F.lit("name "), F.col("id")).alias("name"))
+        ranked = row_numbers(keys, [F.col("key")])
+        wrong = ranked.withColumn("before", F.lag("rank").over(Window.partitionBy(F.lit(1)).orderBy("key"))).where(
+            "rank <> coalesce(before, 0) + 1")
+        assert (ranked.count(), wrong.count()) == (200_000, 0)
+        weighted = spark.range(200_000).select(F.lit("a").alias("g"), (F.col("id") * 7919 % 200_003).alias("v"), F.lit(1).alias("_w"))
+        placed = with_positions(weighted, ["g"], "v").withColumn("before", F.row_number().over(Window.partitionBy("g").orderBy("v")) - 1)
+        assert placed.where("_before <> before or _n <> 200000").count() == 0
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_completeness_of_a_table_without_rows(spark):
+    from urbanlens.operators.stats import completeness
+
+    got = completeness(spark.createDataFrame([], "a string"), ["a"]).first()
+    assert (got["total"], got["missing_pct"]) == (0, None)

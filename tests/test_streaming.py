@@ -32,3 +32,14 @@ def test_streams_match_batch(spark, sf001, tmp_path):
     got_todo = sorted(map(tuple, spark.read.parquet(str(refetch)).collect()), key=str)
     want_todo = sorted(map(tuple, jobs.api_refetch_list(spark, sf001).collect()), key=str)
     assert got_todo == want_todo
+
+
+def test_api_pages_never_requested(spark, tmp_path):
+    from urbanlens.plans.vacancies.jobs import api_pages_never_requested
+
+    # Made-up requests: one query with three pages seen, one without an area.
+    rows = [("https://api.example/v?area=97&professional_role=96&page=0", 0), ("https://api.example/v?professional_role=96&page=2&area=97", 2),
+            ("https://api.example/v?area=97&professional_role=96&page=44", 44), ("https://api.example/v?area=&professional_role=96&page=1", 1)]
+    spark.createDataFrame(rows, "request_url string, page int").write.parquet(str(tmp_path / "api_pages.parquet"))
+    got = {tuple(r) for r in api_pages_never_requested(spark, str(tmp_path), 4).collect()}
+    assert got == {("97", "96", 1), ("97", "96", 3)}

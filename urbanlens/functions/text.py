@@ -25,30 +25,14 @@ UNSIGNED_DECIMAL = "^[0-9]+(\\.[0-9]+)?$"
 # Room count in an ad title, matched on lower-cased text: digits, optional
 # hyphens or spaces, an optional Latin x or Cyrillic х, then a rooms word.
 ROOMS_TITLE = "(?U)(\\d+)[-\\s]*(?:x|х)?(?:онали|комн|ком|xona)"
-# Room count in the full text of an ad page (lower-cased); the lone х is Cyrillic.
-ROOMS_TEXT = "(?U)(\\d+)[-\\s]*(?:комнатн|комн|xona|х)"
-# Area on an index card, and in the full text of an ad page.
-AREA_CARD = "(?U)(\\d+)\\s*(?:m²|м²)"
-AREA_TEXT = "(?U)(\\d+)\\s*(?:m²|м²|кв\\.?\\s*м)"
-# Floor and number of storeys written as a/b.
-FLOOR = "(?U)(\\d+)\\s*/\\s*(\\d+)"
-# A district name in running text.
-DISTRICT = "(?U)([\\w\\-]+ский район)"
-# Posting dates, tried in this order: relative day, day month year, day month.
-DATE_PATTERNS = (
-    "(?U)(Сегодня|Вчера)",
-    "(?U)(\\d{1,2}\\s+\\w+\\s+\\d{4})",
-    "(?U)(\\d{1,2}\\s+\\w+)",
-)
 # Service hours H:M-H:M with optional white space around each number.
 HOURS = (
     f"^[{WHITESPACE_CLASS}]*([0-9]+)[{WHITESPACE_CLASS}]*:[{WHITESPACE_CLASS}]*([0-9]+)"
     f"[{WHITESPACE_CLASS}]*-[{WHITESPACE_CLASS}]*([0-9]+)[{WHITESPACE_CLASS}]*:"
     f"[{WHITESPACE_CLASS}]*([0-9]+)[{WHITESPACE_CLASS}]*$"
 )
-# Characters that count as digits when an amount is read from price text
-# (ASCII digits, other decimal digits and the superscripts ¹ ² ³).
-AMOUNT_DIGITS = "\\p{Nd}\\u00B9\\u00B2\\u00B3"
+# An amount in price text: digits in groups that spaces may part.
+AMOUNT = "([0-9][0-9 \\x{A0}\\x{202F}]*)"
 
 
 def strip_ws(c: Column) -> Column:
@@ -102,17 +86,16 @@ def currency_of(text: Column) -> Column:
 
 
 def amount_of(text: Column) -> Column:
-    """Every digit of price text joined in order (1 200.50 gives 120050); null if none."""
-    return F.nullif(F.regexp_replace(text, f"[^{AMOUNT_DIGITS}]", ""), F.lit(""))
+    """The first amount of price text in whole units, without group spaces; null if none.
+
+    Of a range the lower bound counts: ``400-500 $`` gives 400.
+    """
+    return F.nullif(F.regexp_replace(F.regexp_extract(text, AMOUNT, 1), "[^0-9]", ""), F.lit(""))
 
 
 def has_price_marker(text: Column) -> Column:
     """True for text that names a currency the way ad cards and pages do."""
-    return text.contains("у.е.") | text.contains("сум") | text.contains("сўм") | text.contains("$")
-
-
-def has_amount_digit(text: Column) -> Column:
-    return text.rlike(f"[{AMOUNT_DIGITS}]")
+    return currency_of(text).isNotNull()
 
 
 def round_half_even(c: Column, digits: int = 2) -> Column:

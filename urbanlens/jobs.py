@@ -45,13 +45,14 @@ def clean_vacancies_job(spark: SparkSession, data_dir: str, out_dir: str) -> Non
     )
 
 
-def build_listings_job(spark: SparkSession, data_dir: str, out_dir: str, card_fields: bool = False) -> None:
+def build_listings_job(spark: SparkSession, data_dir: str, out_dir: str, card_fields: bool = True) -> None:
     listings = pages.build_listings(spark, data_dir, card_fields=card_fields)
     target = os.path.join(out_dir, "listings")
-    pages.write_listings(listings, target)
-    # The report reads the written file back, so the page parse runs once.
-    written = spark.read.option("header", "true").csv(target)
-    written = written.withColumnRenamed(written.columns[0], "title")
+    # CSV and report read the typed table back, so the page parse runs once.
+    table = os.path.join(out_dir, "listings.parquet")
+    listings.write.mode("overwrite").parquet(table)
+    written = spark.read.parquet(table)
+    pages.write_listings(written, target)
     write_csv(pages.build_listings_report(written), os.path.join(out_dir, "listings_completeness"))
 
 

@@ -13,7 +13,7 @@ with a distributed prefix sum instead:
    and turn them into offsets with a small window;
 4. add each row's running count inside its range partition to its offset.
 
-Steps 3 and 4 read the same range exchange, which Spark plans once and reuses
+Steps 3 and 4 need the same columns and read the same range exchange, which Spark plans once and reuses
 (exchange reuse is on by default; when it is switched off the numbered table is
 checkpointed to the cluster's checkpoint folder instead). The partition count
 is given explicitly so adaptive execution does not coalesce the range
@@ -27,6 +27,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from urbanlens.checkpoints import materialize
+
 W = "_w"  # rows per distinct value
 BEFORE = "_before"  # rows of the same group that sort before this value
 N = "_n"  # rows of the group
@@ -69,7 +71,7 @@ def with_positions(
     if not _exchange_reuse(weighted):
         # Both reads below must see one numbering of the range partitions.
         # Without exchange reuse, materialise it once in the checkpoint folder.
-        ranged = ranged.checkpoint()
+        ranged = materialize(ranged)
     per_part = ranged.groupBy("_part", *keys).agg(F.sum(W).alias("_part_w"))
     by_key = Window.partitionBy(*keys)
     offsets = per_part.select(
@@ -105,10 +107,9 @@ def row_numbers(df: DataFrame, order: Sequence[Column], name: str = "rank",
     whatever the input size, and no task sees more than its own range.
     """
     n_parts = partitions or _range_partitions(df)
-    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
-    if not _exchange_reuse(df):
-        # Both reads below must see one numbering of the range partitions.
-        ranged = ranged.checkpoint()
+    # Both reads below must see one numbering of the range partitions. They need
+    # different columns, so Spark would sample and deal out each one by itself.
+    ranged = materialize(df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select(
         "_part",

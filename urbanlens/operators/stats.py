@@ -190,7 +190,7 @@ def completeness(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("_total").cast("bigint").alias("total"),
         F.col("present").cast("bigint").alias("present"),
         (F.col("_total") - F.col("present")).cast("bigint").alias("missing"),
-        (F.lit(100.0) * (F.col("_total") - F.col("present")) / F.col("_total")).alias(
+        F.try_divide(F.lit(100.0) * (F.col("_total") - F.col("present")), F.col("_total")).alias(
             "missing_pct"
         ),
         order[F.col("_col")].alias("_ord"),

@@ -128,6 +128,25 @@ def api_refetch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def api_pages_never_requested(spark: SparkSession, data_dir: str, n_pages: int = 30) -> DataFrame:
+    """Pages 0 to ``n_pages`` - 1 that no request asked for, for every (area, role) query seen.
+
+    A failed request counts as one; ``api_refetch_list`` has those.
+    """
+    def parameter(name: str) -> Column:
+        return F.nullif(F.regexp_extract("request_url", f"[?&]{name}=([^&]*)", 1), F.lit(""))
+
+    pages = read_table(spark, data_dir, API_PAGES).select(
+        parameter("area").alias("area"), parameter("professional_role").alias("professional_role"), "page")
+    planned = F.sequence(F.lit(0), F.lit(n_pages - 1))
+    return (
+        pages.where("area is not null and professional_role is not null")
+        .groupBy("area", "professional_role")
+        .agg(F.collect_set(F.when(F.col("page").between(0, n_pages - 1), F.col("page").cast("int"))).alias("seen"))
+        .select("area", "professional_role", F.explode(F.array_except(planned, "seen")).alias("page"))
+    )
+
+
 def api_page_manifest(
     spark: SparkSession,
     base_url: str,
