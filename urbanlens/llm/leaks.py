@@ -23,6 +23,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.llm.common import small_batches
+
 WINDOW = 8
 PLAIN = 5
 UNITS = frozenset(
@@ -97,7 +99,7 @@ def windows(code: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def _window_rows(with_slots: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, texts = batch.column("id"), batch.column("text").to_pylist()
             row, starts, hashes, filled = [], [], [], []
             for i, text in enumerate(texts):
@@ -154,7 +156,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         benchmark.select("item_id", F.col("text").alias("question")), "item_id")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             keep, exact = [], []
             for question, document, starts, shift in zip(*(batch.column(c).to_pylist() for c in ("question", "document", "starts", "shift"))):
                 keep.append(consistent(question, document, starts, shift))

@@ -27,6 +27,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.llm.common import small_batches
+
 TRAINING_PAGES = 2000
 ARTICLE_TAGS = frozenset({"article", "main"})
 INLINE = frozenset(
@@ -105,7 +107,7 @@ def fit_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, float
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: Counter = Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for page in batch.column("html").to_pylist():
                 total.update(element_counts(page))
         keys = list(total)
@@ -159,7 +161,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     weights = fit_weights(pages)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = [main_text(p, weights) for p in batch.column("html").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 

@@ -25,7 +25,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import materialize
+from urbanlens.llm.common import materialize, small_batches
 
 SEQUENCE_TOKENS = 2048
 SHARD_TOKENS = 2_000_000
@@ -53,7 +53,7 @@ def tokenize(docs: DataFrame, path: str) -> DataFrame:
         if encoding.n_vocab > 1 << 16:
             raise ValueError("the vocabulary has more than 65,536 ids")
         end = np.array([END_ID], np.uint16).tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = []
             for text in batch.column("text").to_pylist():
                 special = {END_OF_TEXT} if text and END_OF_TEXT in text else set()
@@ -69,7 +69,7 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, docs, total = np.zeros(1 << 16, np.int64), 0, 0
-        for batch in batches:
+        for batch in small_batches(batches):
             for data in batch.column("ids").to_pylist():
                 ids = np.frombuffer(data, np.uint16)
                 seen = np.zeros(1 << 16, bool)
@@ -147,7 +147,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataF
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, ids, tokens_held, first = [], [], 0, None
-        for batch in batches:
+        for batch in small_batches(batches):
             for part, doc_id, data in zip(*(batch.column(c).to_pylist() for c in ("part", "doc_id", "ids"))):
                 first = part << 40 if first is None else first
                 held.append(np.frombuffer(data, np.uint16)), ids.append(doc_id)

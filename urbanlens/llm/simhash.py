@@ -32,7 +32,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import materialize
+from urbanlens.llm.common import materialize, small_batches
 from urbanlens.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -73,7 +73,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
     """(doc_id, fingerprint) of every document."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             values = [fingerprint(shingle_hashes(t or "", words)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(values, pa.int64())], ["doc_id", "fingerprint"])
 
@@ -110,7 +110,7 @@ def codeword_indices(words: np.ndarray, bits: int) -> np.ndarray:
 
 
 def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in small_batches(batches):
         prints = np.asarray(batch.column("fingerprint"), np.int64)
         rest, segments = prints.view(np.uint64), []
         for bits in SEGMENTS:

@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from urbanlens.llm.common import slices, text_key
+from urbanlens.llm.common import slices, small_batches, text_key
 
 LENGTH = 200
 #: Key bytes of each pass but the last; the last pass compares whole windows.
@@ -156,7 +156,7 @@ def _ask(length: int, depth: int, later: bool):
     """Turn texts into runs; in later passes only of the windows still open."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = np.asarray(batch.column("text_id"), np.int64)
             yield from settled(batch, ids)
             pieces = list(_pieces(batch, length))
@@ -242,7 +242,7 @@ def _cut(length: int):
                         ("ends", pa.list_(pa.int64())), ("kept", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, starts, ends, kept = [], [], [], []
             for text, *found in zip(*(batch.column(c).to_pylist() for c in ("text", "firsts", "lasts", "repeats"))):
                 data = (text or "").encode()

@@ -26,6 +26,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.llm.common import small_batches
+
 TRAINING_ROWS = 8000
 MAX_VOTERS = 600
 #: A voter fires on this many toxic training documents at least, and this share of its documents is toxic.
@@ -163,7 +165,7 @@ def score_documents(docs: DataFrame, model: Model) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _Terms(model.columns)
-        for batch in batches:
+        for batch in small_batches(batches):
             scores = [model.score(_present(t, terms)) for t in batch.column("text").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
@@ -187,7 +189,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = _Terms(model.columns)
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array([model.score(_present(t, terms)) < 0.5 for t in batch.column(place).to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(rows, docs.schema)
