@@ -144,6 +144,28 @@ def posting_date(text: Column) -> Column:
     return F.when(s.rlike(FULL_POSTING_DATE) & (month > 0), F.try_to_date(iso, "yyyy-MM-dd"))
 
 
+def utc_date(time: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
+def dated_posting(text: Column, day: Column) -> Column:
+    """The date of a posting that was read on ``day``; null if there is none.
+
+    ``Сегодня`` is ``day``, ``Вчера`` the day before. A date without year is the
+    latest such date up to ``day``; the 29th of February can lie eight years back.
+    """
+    s = F.lower(strip_ws(text))
+    years = F.transform(F.sequence(F.year(day), F.year(day) - 8, F.lit(-1)),
+                        lambda y: posting_date(F.concat(s, F.lit(" "), y.cast("string"))))
+    return (
+        F.when(s == TODAY, day)
+        .when(s == YESTERDAY, F.date_sub(day, 1))
+        .when(s.rlike(YEARLESS_POSTING_DATE), F.get(F.filter(years, lambda d: d <= day), 0))
+        .otherwise(posting_date(s))
+    )
+
+
 def posting_period(text: Column, first_day: Column) -> Column:
     """``yyyy-MM`` of a dated posting, else the label of its kind of date.
 

@@ -8,7 +8,13 @@ Each job reads the stored tables under ``data_dir`` and writes under ``out_dir``
     vacancies         flattened API records as JSON Lines, cleaned vacancies as CSV
     bus-routes        the per-depot summary as CSV
 
-Run as ``python -m urbanlens <job> <data_dir> <out_dir>``.
+These read a user's own files instead, given by path:
+
+    listings-from-csv    a listings CSV file; writes what clean-listings writes
+    vacancies-from-json  a file with a JSON array of vacancies; writes cleaned vacancies as CSV
+    depot-report         a folder of raw route files; writes the per-depot summary as CSV
+
+Run as ``python -m urbanlens <job> <source> <out_dir>``.
 """
 
 from __future__ import annotations
@@ -16,7 +22,7 @@ from __future__ import annotations
 import argparse
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from urbanlens.plans.listings import pages
 from urbanlens.plans.rentals import cleaning
@@ -27,7 +33,14 @@ from urbanlens.sources.files import write_csv
 
 
 def clean_listings_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    clean = cleaning.clean_listings(spark, data_dir)
+    _write_listings(spark, cleaning.clean_listings(spark, data_dir), out_dir)
+
+
+def listings_from_csv_job(spark: SparkSession, path: str, out_dir: str) -> None:
+    _write_listings(spark, cleaning.listings_from_csv(spark, path), out_dir)
+
+
+def _write_listings(spark: SparkSession, clean: DataFrame, out_dir: str) -> None:
     # The typed table first; the CSV is written from it, so cleaning runs once.
     table = os.path.join(out_dir, "listings_clean.parquet")
     clean.write.mode("overwrite").parquet(table)
@@ -71,6 +84,18 @@ def bus_routes_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     )
 
 
+def vacancies_from_json_job(spark: SparkSession, path: str, out_dir: str) -> None:
+    vacancy_jobs.write_clean_vacancies(
+        vacancy_jobs.vacancies_from_json(spark, path), os.path.join(out_dir, "vacancies_clean")
+    )
+
+
+def depot_report_job(spark: SparkSession, folder: str, out_dir: str) -> None:
+    routes.write_depot_summary(
+        routes.depot_report_from_files(spark, folder), os.path.join(out_dir, "bus_network_summary")
+    )
+
+
 JOBS = {
     "clean-listings": clean_listings_job,
     "clean-vacancies": clean_vacancies_job,
@@ -78,13 +103,19 @@ JOBS = {
     "vacancies": vacancies_job,
     "bus-routes": bus_routes_job,
 }
+# Jobs that read a user's own files.
+FILE_JOBS = {
+    "listings-from-csv": listings_from_csv_job,
+    "vacancies-from-json": vacancies_from_json_job,
+    "depot-report": depot_report_job,
+}
 
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="urbanlens", description=__doc__.splitlines()[0])
-    parser.add_argument("job", choices=sorted(JOBS))
-    parser.add_argument("data_dir", help="folder holding the stored tables as <name>.parquet")
+    parser.add_argument("job", choices=sorted(JOBS | FILE_JOBS))
+    parser.add_argument("source", help="folder holding the stored tables as <name>.parquet, or the user's own file or folder")
     parser.add_argument("out_dir", help="folder the job writes its outputs into")
     args = parser.parse_args(argv)
     spark = build_session()
-    JOBS[args.job](spark, args.data_dir, args.out_dir)
+    (JOBS | FILE_JOBS)[args.job](spark, args.source, args.out_dir)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.operators.cleaning import coerce_numeric, fill_defaults, filter_range, unit_price
-from urbanlens.sources.files import write_csv
+from urbanlens.sources.files import read_text_csv, write_csv
 from urbanlens.sources.tables import LISTING_ROWS, read_table
 
 # Conventional units: the currency the rental dashboards are priced in, and
@@ -54,6 +54,11 @@ def clean_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_listings_frame(read_table(spark, data_dir, LISTING_ROWS))
 
 
+def listings_from_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned listings table built from a listings CSV file, without row ids."""
+    return clean_listings_frame(read_text_csv(spark, path, ["row_id", *LISTING_FIELDS])).drop("row_id")
+
+
 def ue_rows(clean: DataFrame) -> DataFrame:
     """Clean listings priced in conventional units."""
     return clean.where(F.col("is_ue"))

@@ -11,7 +11,7 @@ from urbanlens.operators.ordered import box_stats
 from urbanlens.operators.ranking import rank_by
 from urbanlens.operators.reshape import melt
 from urbanlens.operators.stats import most_common, one_row, summary_table, value_counts
-from urbanlens.sources.delimited import scan_delimited_lines
+from urbanlens.sources.delimited import read_delimited_files, scan_delimited_lines
 from urbanlens.sources.files import write_csv
 from urbanlens.sources.tables import BUS_ROUTES, ROUTE_LINES, read_table
 
@@ -156,6 +156,11 @@ def bus_depot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return depot_summary(_routes(spark, data_dir))
 
 
+def depot_report_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-depot summary of all raw route files below ``folder``."""
+    return depot_summary(type_routes(read_delimited_files(spark, folder, REGISTER_COLUMNS), []))
+
+
 def write_depot_summary(summary: DataFrame, path: str) -> None:
     """Write the depot summary as headed CSV, depot first."""
     write_csv(summary, path)

@@ -18,7 +18,7 @@ from urbanlens.operators.distributions import histogram_with_curve
 from urbanlens.operators.ranking import rank_by
 from urbanlens.operators.reshape import share_of_total
 from urbanlens.operators.stats import disclosure_rate, value_counts
-from urbanlens.sources.files import write_csv, write_json
+from urbanlens.sources.files import read_json_array_files, write_csv, write_json
 from urbanlens.sources.tables import API_PAGES, VACANCY_ROWS, read_table
 
 # Exchange rates to sum; any other currency converts at DEFAULT_RATE.
@@ -78,16 +78,18 @@ CLEAN_EXTRA = ["salary_avg", "salary_uzs", "level", "role_type"]
 # ---------------------------------------------------------------- API pages
 
 
-def flatten_vacancy_pages_frame(pages: DataFrame) -> DataFrame:
+def flatten_vacancy_pages_frame(pages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One record per item of each stored API response, in (page_id, position) order.
 
     Bodies that are not valid JSON or hold no ``items`` array give no rows; an
-    item listed twice gives two rows. Missing objects give null fields.
+    item listed twice gives two rows. Missing objects give null fields. Columns of
+    the page named in ``keep`` are passed on.
     """
-    parsed = pages.select("page_id", F.from_json("body", API_RESPONSE).alias("r"))
-    items = parsed.select("page_id", F.posexplode("r.items").alias("position", "it"))
+    parsed = pages.select("page_id", *keep, F.from_json("body", API_RESPONSE).alias("r"))
+    items = parsed.select("page_id", *keep, F.posexplode("r.items").alias("position", "it"))
     return items.select(
         "page_id",
+        *keep,
         F.col("position").cast("int").alias("position"),
         F.col("it.name").alias("title"),
         F.col("it.employer.name").alias("company"),
@@ -224,6 +226,13 @@ def vacancies_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_vacancy_records(flatten_vacancy_pages(spark, data_dir), ["page_id", "position"])
 
 
+def vacancies_from_json(spark: SparkSession, path: str) -> DataFrame:
+    """Cleaned vacancy records from a file that holds one JSON array; ``position`` is the place in it."""
+    kinds = {"salary_from": T.DoubleType(), "salary_to": T.DoubleType()}
+    schema = T.StructType([T.StructField(c, kinds.get(c, T.StringType())) for c in RECORD_COLUMNS])
+    return clean_vacancy_records(read_json_array_files(spark, path, schema).drop("file"), ["position"])
+
+
 def write_clean_vacancies(clean: DataFrame, path: str) -> None:
     """Write cleaned vacancies as headed CSV."""
     write_csv(clean, path)

@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Candidate delimiters, in order of preference on a tie.
@@ -70,22 +70,34 @@ def scan_delimited_lines(
     decoded = lines.select(
         "file_id", "line_no", F.decode(F.col("raw"), encoding).alias("line")
     )
-    headers = decoded.where(F.col("line_no") == 1).select(
-        "file_id",
-        F.col("line").alias("_header"),
-        detect_delimiter(F.col("line")).alias("_delim"),
-    )
-    headers = headers.withColumn(
-        "_n_fields", F.size(split_fields(F.col("_header"), F.col("_delim")))
-    )
-    body = decoded.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    joined = body.join(headers, "file_id").where(F.col("line") != F.col("_header"))
+    headers = decoded.where(F.col("line_no") == 1).select("file_id", F.col("line").alias("_header"))
+    records = split_by_header(decoded.where(F.col("line_no") > 1), headers, columns)
+    return records.withColumn("line_no", F.col("line_no").cast("int"))
+
+
+def split_by_header(lines: DataFrame, headers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fields of each ``line`` by the header (``_header``) of its ``file_id``, beside the other columns."""
+    ids = [c for c in lines.columns if c != "line"]
+    headers = headers.withColumn("_delim", detect_delimiter(F.col("_header")))
+    headers = headers.withColumn("_n_fields", F.size(split_fields(F.col("_header"), F.col("_delim"))))
+    joined = lines.where(F.col("line") != "").join(headers, "file_id").where(F.col("line") != F.col("_header"))
     fields = joined.select(
-        "file_id", "line_no", "_n_fields",
-        split_fields(F.col("line"), F.col("_delim")).alias("_f"),
+        *ids, "_n_fields", split_fields(F.col("line"), F.col("_delim")).alias("_f")
     ).where(F.size("_f") <= F.col("_n_fields"))
-    return fields.select(
-        "file_id",
-        F.col("line_no").cast("int").alias("line_no"),
-        *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(columns)],
-    )
+    return fields.select(*ids, *[F.get(F.col("_f"), i).alias(name) for i, name in enumerate(columns)])
+
+
+def read_delimited_files(
+    spark: SparkSession, folder: str, columns: Sequence[str], encoding: str = "ISO-8859-1"
+) -> DataFrame:
+    """Records of all delimited files below ``folder``, each by its first non-empty line as header.
+
+    The text source keeps a line's bytes as they are, so decoding them here is
+    exact, and large files split. Returns ``file_id`` (the path) and the columns.
+    """
+    place = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id().alias("at"))
+    lines = spark.read.option("recursiveFileLookup", "true").text(folder).select(
+        F.col("_metadata.file_path").alias("file_id"), place.alias("place"),
+        F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+    headers = lines.where(F.col("line") != "").groupBy("file_id").agg(F.min_by("line", "place").alias("_header"))
+    return split_by_header(lines.drop("place"), headers, columns)

@@ -72,6 +72,19 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns of headed UTF-8 CSV as unchanged text, whatever their order in the file.
+
+    Empty cells and columns that the file lacks are null. Quoted cells may span
+    lines, so a file can't be split: parallelism comes from the number of files.
+    """
+    table = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
+    table = table.toDF(*[name.removeprefix(BOM).strip('"') for name in table.columns])
+    return table.select(*[
+        (F.nullif(F.col(c), F.lit("")) if c in table.columns else F.lit(None).cast("string")).alias(c) for c in columns
+    ])
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as UTF-8 JSON Lines, keeping null fields as explicit nulls."""
     df.write.mode(mode).option("ignoreNullFields", "false").option("encoding", "UTF-8").json(path)

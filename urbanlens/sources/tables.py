@@ -18,6 +18,9 @@ VACANCY_ROWS = "vacancy_rows"
 API_PAGES = "api_pages"
 BUS_ROUTES = "bus_routes"
 ROUTE_LINES = "route_lines"
+# What the rental collector fetched and when.
+CARD_FETCHES = "card_fetches"
+PAGE_FETCHES = "page_fetches"
 
 
 def table_path(data_dir: str, name: str) -> str:

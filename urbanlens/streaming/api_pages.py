@@ -7,9 +7,11 @@ Streaming queries pick up only new files on each trigger:
   and appends them as JSON Lines (the same rules as the batch flattening);
 * :func:`stream_refetch_list` keeps per-request state (attempts, last fetch,
   whether any attempt succeeded) and rewrites the current list of requests to
-  fetch again after each trigger.
+  fetch again after each trigger;
+* :func:`stream_new_vacancies` keeps the first sighting of every vacancy and
+  rewrites the counts of new vacancies per day and role type.
 
-Both keep their progress in a checkpoint folder, so a restarted or failed job
+All keep their progress in a checkpoint folder, so a restarted or failed job
 resumes where it stopped. By default the checkpoint goes under the cluster's
 ``spark.checkpoint.dir``.
 """
@@ -17,13 +19,17 @@ resumes where it stopped. By default the checkpoint goes under the cluster's
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from urbanlens.plans.vacancies.jobs import API_ITEMS_PRESENT, flatten_vacancy_pages_frame
+from urbanlens.checkpoints import shared_folder
+from urbanlens.functions.text import utc_date
+from urbanlens.plans.vacancies.jobs import API_ITEMS_PRESENT, flatten_vacancy_pages_frame, role_type_of
+from urbanlens.sources.tables import API_PAGES, table_path
 
 API_PAGE_SCHEMA = T.StructType(
     [
@@ -109,3 +115,42 @@ def stream_refetch_list(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
+
+
+def stream_new_vacancies(
+    spark: SparkSession,
+    pages_dir: str,
+    out_dir: str,
+    checkpoint_dir: str | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the number of new vacancies per day and role type up to date in ``out_dir`` (Parquet).
+
+    A vacancy (link) counts on the UTC day of the earliest page that lists it, so a
+    page that arrives late can move it. State is that first sighting per link.
+    """
+    items = flatten_vacancy_pages_frame(read_api_page_stream(spark, pages_dir), ("fetched_at",))
+    paid = F.col("salary_from").isNotNull() | F.col("salary_to").isNotNull()
+    sighting = F.struct("fetched_at", "page_id", "position", "title", paid.alias("paid"))
+    firsts = items.where(F.col("link").isNotNull()).groupBy("link").agg(F.min(sighting).alias("first"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(
+            utc_date(F.col("first.fetched_at")).alias("day"), role_type_of(F.col("first.title")).alias("role_type")
+        ).agg(F.count(F.lit(1)).alias("new_vacancies"), F.count_if("first.paid").alias("with_salary"))
+        counts.write.mode("overwrite").parquet(out_dir)
+
+    writer = (
+        firsts.writeStream.outputMode("complete")
+        .option("checkpointLocation", _checkpoint(spark, checkpoint_dir, "new_vacancies"))
+        .foreachBatch(publish)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def vacancies_new_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New vacancies per day and role type, after streaming all stored responses."""
+    folder = f"{shared_folder(spark)}/new-vacancies-{uuid.uuid4().hex}"
+    stream_new_vacancies(spark, table_path(data_dir, API_PAGES), f"{folder}/counts", f"{folder}/progress").awaitTermination()
+    return spark.read.parquet(f"{folder}/counts")
