@@ -44,7 +44,7 @@ def test_json_keeps_explicit_nulls(spark, tmp_path):
 def test_json_array_files_keep_order(spark, tmp_path):
     from pyspark.sql import types as T
 
-    (tmp_path / "a.json").write_text(json.dumps([{"n": "x"}, {"n": "y"}, {"n": None}]))
+    (tmp_path / "a.json").write_text(json.dumps([{"n": "x"}, {"n": "y"}, {"n": None}], indent=2))
     schema = T.StructType([T.StructField("n", T.StringType())])
     got = [(r["position"], r["n"]) for r in read_json_array_files(spark, str(tmp_path / "a.json"), schema).collect()]
     assert sorted(got) == [(0, "x"), (1, "y"), (2, None)]

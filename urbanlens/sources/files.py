@@ -96,7 +96,7 @@ def read_json_array_files(spark: SparkSession, path: str, item_schema: T.StructT
     Returns the records with ``file`` and 0-based ``position``. A single array
     file cannot be split, so parallelism comes from the number of files.
     """
-    raw = spark.read.option("wholetext", "true").text(path).withColumn("file", F.input_file_name())
+    raw = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
     items = F.from_json("value", T.ArrayType(item_schema))
     exploded = raw.select("file", F.posexplode(items).alias("position", "item"))
     return exploded.select("file", "position", "item.*")
