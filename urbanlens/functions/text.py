@@ -156,7 +156,8 @@ def dated_posting(text: Column, day: Column) -> Column:
     latest such date up to ``day``; the 29th of February can lie eight years back.
     """
     s = F.lower(strip_ws(text))
-    years = F.transform(F.sequence(F.year(day), F.year(day) - 8, F.lit(-1)),
+    back = F.when(s.rlike(f"^29 +{MONTH_NAMES[1]}$"), 8).otherwise(1)
+    years = F.transform(F.sequence(F.year(day), F.year(day) - back, F.lit(-1)),
                         lambda y: posting_date(F.concat(s, F.lit(" "), y.cast("string"))))
     return (
         F.when(s == TODAY, day)

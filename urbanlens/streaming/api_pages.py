@@ -152,5 +152,7 @@ def stream_new_vacancies(
 def vacancies_new_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """New vacancies per day and role type, after streaming all stored responses."""
     folder = f"{shared_folder(spark)}/new-vacancies-{uuid.uuid4().hex}"
-    stream_new_vacancies(spark, table_path(data_dir, API_PAGES), f"{folder}/counts", f"{folder}/progress").awaitTermination()
+    # A table may be one file; the streaming source takes that only as a pattern.
+    pages = table_path(data_dir, f"{{{API_PAGES}}}")
+    stream_new_vacancies(spark, pages, f"{folder}/counts", f"{folder}/progress").awaitTermination()
     return spark.read.parquet(f"{folder}/counts")
