@@ -45,10 +45,10 @@ class _Terms(dict):
         self.known = known
 
     def __missing__(self, token: str):
-        terms = set()
+        terms = []
         for word in (token,) if token.isalpha() else _WORD.findall(token):
-            terms.add(word)
-            terms.update(word[:n] + "*" for n in BEGINNINGS if len(word) > n)
+            terms.append(word)
+            terms += [word[:n] + "*" for n in BEGINNINGS if len(word) > n]
         if self.known is not None:
             terms = [self.known[t] for t in terms if t in self.known]
         if len(self) > 100_000:
@@ -79,20 +79,28 @@ class Model:
         return float(1 / (1 + np.exp(-(self.intercept + sum(self.weights[i] for i in present)))))
 
 
-def find_voters(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Terms that mark toxic documents, the best supported first."""
-    terms, counts = _Terms(), (Counter(), Counter())
+def find_voters(texts: list[str], toxic: np.ndarray) -> tuple[list[str], np.ndarray]:
+    """Terms that mark toxic documents, the best supported first, and the votes (texts x voters, 0 or 1)."""
+    terms, counts = _Terms(), Counter()
     for text, label in zip(texts, toxic.tolist()):
         if label:
-            counts[1].update(_present(text, terms))
-    frequent = {t: i for i, t in enumerate(t for t, n in counts[1].items() if n >= MIN_SUPPORT)}
-    clean, names = np.zeros(len(frequent), np.int64), list(frequent)
-    terms = _Terms(frequent)
-    for text, label in zip(texts, toxic.tolist()):
+            counts.update(_present(text, terms))
+    frequent = {t: i for i, t in enumerate(t for t, n in counts.items() if n >= MIN_SUPPORT)}
+    names, terms = list(frequent), _Terms(frequent)
+    present = [np.array([*_present(text, terms)], np.int32) for text in texts]
+    clean = np.zeros(len(frequent), np.int64)
+    for found, label in zip(present, toxic.tolist()):
         if not label:
-            clean[list(_present(text, terms))] += 1
-    good = [(counts[1][t], t) for t, c in zip(names, clean.tolist()) if counts[1][t] >= MIN_PRECISION * (counts[1][t] + c + 1)]
-    return [t for _, t in sorted(good, key=lambda x: (-x[0], x[1]))[:MAX_VOTERS]]
+            clean[found] += 1
+    good = [(counts[t], t) for t, c in zip(names, clean.tolist()) if counts[t] >= MIN_PRECISION * (counts[t] + c + 1)]
+    voters = [t for _, t in sorted(good, key=lambda x: (-x[0], x[1]))[:MAX_VOTERS]]
+    column = np.full(len(frequent), -1)
+    column[[frequent[t] for t in voters]] = np.arange(len(voters))
+    votes = np.zeros((len(texts), len(voters)), np.float32)
+    for row, found in enumerate(present):
+        own = column[found]
+        votes[row, own[own >= 0]] = 1
+    return voters, votes
 
 
 def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 25) -> np.ndarray:
@@ -123,25 +131,22 @@ def label_posteriors(votes: np.ndarray, prior: float, rounds: int = 25) -> np.nd
 def fit_linear(votes: np.ndarray, target: np.ndarray, rounds: int = 400, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
     """Logistic regression on soft targets, by accelerated gradient steps."""
     x = np.hstack([votes, np.ones((len(votes), 1))]).astype(np.float32)
-    step = 4 / max(float(np.linalg.norm(x, 2)) ** 2 / len(x), 1e-6)
+    target = target.astype(np.float32)
+    step = np.float32(4 / max(float(np.linalg.norm(x.T @ x, 2)) / len(x), 1e-6))
     w = ahead = np.zeros(x.shape[1], np.float32)
     for i in range(rounds):
         error = 1 / (1 + np.exp(-np.clip(x @ ahead, -30, 30))) - target
         new = ahead - step * (x.T @ error / len(x) + penalty * ahead)
-        ahead = new + i / (i + 3) * (new - w)
+        ahead = new + np.float32(i / (i + 3)) * (new - w)
         w = new
     return w[:-1], float(w[-1])
 
 
 def fit(texts: list[str], toxic: np.ndarray) -> Model:
-    voters = find_voters(texts, toxic) if len(texts) else []
-    columns = {t: i for i, t in enumerate(voters)}
-    if not columns:
+    voters, votes = find_voters(texts, toxic)
+    if not voters:
         return Model({}, np.zeros(0), 0.0)
-    votes, terms = np.zeros((len(texts), len(voters)), np.float32), _Terms(columns)
-    for row, text in enumerate(texts):
-        votes[row, list(_present(text, terms))] = 1
-    return Model(columns, *fit_linear(votes, label_posteriors(votes, float(toxic.mean()))))
+    return Model({t: i for i, t in enumerate(voters)}, *fit_linear(votes, label_posteriors(votes, float(toxic.mean()))))
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
