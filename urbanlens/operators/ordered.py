@@ -42,15 +42,19 @@ def _range_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def weighted_values(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def weighted_values(
+    df: DataFrame, keys: Sequence[str], value: str, weight: str | None = None
+) -> DataFrame:
     """One row per distinct non-null (keys, value) with its row count ``_w``.
 
-    Rows with a null key are dropped: a null key forms no group.
+    Rows with a null key are dropped: a null key forms no group. ``weight`` names
+    a column of row counts where ``df`` is pre-aggregated.
     """
     cond = F.col(value).isNotNull()
     for k in keys:
         cond = cond & F.col(k).isNotNull()
-    return df.where(cond).groupBy(*keys, value).agg(F.count(F.lit(1)).alias(W))
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    return df.where(cond).groupBy(*keys, value).agg(rows.alias(W))
 
 
 def with_positions(
@@ -168,14 +172,19 @@ def quantiles_from_positions(
 
 
 def exact_quantiles(
-    df: DataFrame, keys: Sequence[str], value: str, probs: dict[str, float]
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    probs: dict[str, float],
+    weight: str | None = None,
 ) -> DataFrame:
     """Exact quantiles of non-null ``value`` per group of ``keys`` (null keys dropped).
 
     Quantiles interpolate linearly between order statistics, as NumPy's default
     method does. Groups with no value are absent. ``keys`` may be empty.
+    ``weight`` names a column of row counts where ``df`` is pre-aggregated.
     """
-    weighted = weighted_values(df, keys, value)
+    weighted = weighted_values(df, keys, value, weight)
     return quantiles_from_positions(with_positions(weighted, keys, value), keys, value, probs)
 
 

@@ -148,17 +148,21 @@ def conditional_stats(df: DataFrame, value: str, conditions: Sequence[tuple[str,
     return wide.select(F.explode(cells).alias("_s")).select("_s.*")
 
 
-def most_common(df: DataFrame, value: str, keys: Sequence[str] = ()) -> DataFrame:
+def most_common(
+    df: DataFrame, value: str, keys: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """The most frequent non-null ``value`` per group (smallest value on a tie).
 
     Counts are pre-aggregated per (keys, value) and the winner picked with a
     partially aggregated min over (-count, value), so no group is gathered.
-    Returns keys, ``mode`` and ``mode_count``.
+    Returns keys, ``mode`` and ``mode_count``. ``weight`` names a column of row
+    counts where ``df`` is pre-aggregated.
     """
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
     counts = (
         df.where(F.col(value).isNotNull())
         .groupBy(*keys, value)
-        .agg(F.count(F.lit(1)).alias("_c"))
+        .agg(rows.alias("_c"))
     )
     best = F.min(F.struct((-F.col("_c")).alias("neg"), F.col(value).alias("v")))
     picked = counts.groupBy(*keys).agg(best.alias("_best"))

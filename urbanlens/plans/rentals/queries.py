@@ -8,10 +8,11 @@ null key; districts are compared as exact text. Ranked results carry a 1-based
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanlens.functions.text import posting_date, posting_period
+from urbanlens.checkpoints import materialize
 from urbanlens.operators.distributions import (
     band_counts,
     band_stats,
@@ -76,9 +77,31 @@ def _with_district(df: DataFrame) -> DataFrame:
     return df.where(F.col("district").isNotNull())
 
 
-def _median(df: DataFrame, value: str, name: str = "median") -> DataFrame:
+def _median(
+    df: DataFrame, value: str, name: str = "median", weight: str | None = None
+) -> DataFrame:
     """One-row frame with the exact median of ``value`` (no row when there is none)."""
-    return exact_quantiles(df, [], value, {name: 0.5}).select(name)
+    return exact_quantiles(df, [], value, {name: 0.5}, weight).select(name)
+
+
+def _counted(df: DataFrame, *columns: str) -> DataFrame:
+    """A stored table with one row per combination of ``columns`` and its row count ``n``.
+
+    Panels with several figures read this table for each, and the listings only once.
+    """
+    return materialize(df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")))
+
+
+def _rows(condition: Column | None = None) -> Column:
+    """Number of listings behind the rows of a counted table."""
+    n = F.col("n") if condition is None else F.when(condition, F.col("n"))
+    return F.coalesce(F.sum(n), F.lit(0))
+
+
+def _mean(value: str) -> Column:
+    """Mean of ``value`` over the listings behind the rows of a counted table."""
+    n = F.when(F.col(value).isNotNull(), F.col("n"))
+    return F.sum(F.col(value) * n) / F.sum(n)
 
 
 def _histogram_panel(df: DataFrame, value: str, bins: int, with_median: bool) -> DataFrame:
@@ -207,17 +230,16 @@ def rent_leading_district_share(spark: SparkSession, data_dir: str, k: int = 6)
 
 def rent_mean_vs_median(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Row count, mean and exact median UE price of the ``k`` busiest districts."""
-    ue = _ue(spark, data_dir)
-    top = top_groups(ue, "district", k)
-    rows = keep_groups(ue, top, "district")
-    means = rows.groupBy("district").agg(F.avg("price").alias("mean_price"))
-    medians = exact_quantiles(rows, ["district"], "price", {"median_price": 0.5}).select(
-        "district", "median_price"
+    prices = _counted(_with_district(_ue(spark, data_dir)), "district", "price")
+    means = prices.groupBy("district").agg(
+        _rows().alias("count"), _mean("price").alias("mean_price")
     )
-    ranked = rank_by(top, "count", "district", k=k)
+    ranked = rank_by(means, "count", "district", k=k)
+    medians = exact_quantiles(
+        keep_groups(prices, ranked, "district"), ["district"], "price", {"median_price": 0.5}, "n"
+    ).select("district", "median_price")
     return (
-        ranked.join(means, "district")
-        .join(medians, "district")
+        ranked.join(medians, "district")
         .select("rank", "district", "count", "mean_price", "median_price")
         .orderBy("rank")
     )
@@ -372,21 +394,18 @@ def rent_unit_price_histogram(spark: SparkSession, data_dir: str, bins: int = 30
 
 def rent_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, rows with rooms and with area, modal rooms, and area and price-per-m² centres."""
-    clean = clean_listings(spark, data_dir)
-    ue, uea = ue_rows(clean), uea_rows(clean)
-    counts = ue.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count("rooms").alias("with_rooms"),
-        F.count("area_m2").alias("with_area"),
-        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("area_m2"))).alias("mean_area"),
-        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("price_per_m2"))).alias(
-            "mean_price_per_m2"
-        ),
-    )
-    mode = most_common(ue, "rooms").select(F.col("mode").alias("modal_rooms"))
+    sizes = _counted(_ue(spark, data_dir), "rooms", "area_m2", "price_per_m2")
+    counts = sizes.agg(
+        _rows().alias("rows"),
+        _rows(F.col("rooms").isNotNull()).alias("with_rooms"),
+        _rows(F.col("area_m2").isNotNull()).alias("with_area"),
+        _mean("area_m2").alias("mean_area"),
+        _mean("price_per_m2").alias("mean_price_per_m2"),
+    )
+    mode = most_common(sizes, "rooms", weight="n").select(F.col("mode").alias("modal_rooms"))
     return one_row(
-        counts, mode, _median(uea, "area_m2", "median_area"),
-        _median(uea, "price_per_m2", "median_price_per_m2"),
+        counts, mode, _median(sizes, "area_m2", "median_area", "n"),
+        _median(sizes, "price_per_m2", "median_price_per_m2", "n"),
     ).select(
         "rows", "with_rooms", "with_area", F.col("modal_rooms").cast("double"), "mean_area",
         "median_area", "mean_price_per_m2", "median_price_per_m2",
@@ -472,17 +491,22 @@ def rent_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures of the UE market in one row (one job)."""
-    clean = clean_listings(spark, data_dir)
-    ue, uea = ue_rows(clean), uea_rows(clean)
+    """Headline figures of the UE market in one row."""
+    ue = materialize(
+        _ue(spark, data_dir).groupBy("district", "rooms", "price").agg(
+            F.count(F.lit(1)).alias("n"),
+            *[f(c).alias(f"{name}_{c}") for c in ("area_m2", "price_per_m2")
+              for name, f in (("sum", F.sum), ("count", F.count))],
+        )
+    )
     overall = ue.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("price").alias("mean_price"),
-        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("area_m2"))).alias("mean_area"),
+        _rows().alias("n"),
+        _mean("price").alias("mean_price"),
+        F.try_divide(F.sum("sum_area_m2"), F.sum("count_area_m2")).alias("mean_area"),
     )
     per_district = _with_district(ue).groupBy("district").agg(
-        F.avg("price").alias("m_price"),
-        F.avg(F.when(F.col("area_m2").isNotNull(), F.col("price_per_m2"))).alias("m_ppm2"),
+        _mean("price").alias("m_price"),
+        F.try_divide(F.sum("sum_price_per_m2"), F.sum("count_price_per_m2")).alias("m_ppm2"),
     )
     price_ends = group_extremes(
         per_district, "district", "m_price",
@@ -492,8 +516,8 @@ def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
         per_district, "district", "m_ppm2",
         ("best_value_district", "best_value_ppm2", "_worst", "_worst_v"),
     )
-    mode = most_common(ue, "rooms").select(F.col("mode").alias("modal_rooms"))
-    row = one_row(overall, _median(ue, "price", "median_price"), price_ends, value_ends, mode)
+    mode = most_common(ue, "rooms", weight="n").select(F.col("mode").alias("modal_rooms"))
+    row = one_row(overall, _median(ue, "price", "median_price", "n"), price_ends, value_ends, mode)
     return row.select(
         F.col("n").cast("bigint"),
         "mean_price",
