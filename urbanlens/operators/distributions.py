@@ -65,20 +65,24 @@ def bin_index(x: Column, lo: float, hi: float, step: float, bins: int) -> Column
     ).otherwise(lowered)
 
 
-def histogram(df: DataFrame, value: str, bins: int, stats: dict | None = None) -> DataFrame:
+def histogram(
+    df: DataFrame, value: str, bins: int, stats: dict | None = None, weight: str | None = None
+) -> DataFrame:
     """Equal-width histogram of non-null ``value`` over its min..max.
 
     Returns ``bin`` (0-based), ``lo``, ``hi`` and ``count`` for every bin,
-    empty bins included.
+    empty bins included. ``weight`` names a column of row counts where ``df`` is
+    pre-aggregated; ``stats`` is then needed.
     """
     stats = stats or value_range(df, value)
+    rows = F.col(weight) if weight else F.lit(1)
     lo, hi, step = histogram_edges(stats["min"], stats["max"], bins)
     x = F.col(value)
     counts = (
         df.where(x.isNotNull() & (x >= lo) & (x <= hi))
-        .select(bin_index(x, lo, hi, step, bins).alias("bin"))
+        .select(bin_index(x, lo, hi, step, bins).alias("bin"), rows.alias("_rows"))
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum("_rows").alias("count"))
     )
     spark = df.sparkSession
     # One partition: the joined grid is then already in one ordered partition.

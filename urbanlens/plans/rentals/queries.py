@@ -17,7 +17,6 @@ from urbanlens.operators.distributions import (
     band_counts,
     band_stats,
     histogram,
-    value_range,
     violin_stats,
 )
 from urbanlens.operators.ordered import box_stats, cumulative_percent, exact_quantiles
@@ -105,8 +104,11 @@ def _mean(value: str) -> Column:
 
 
 def _histogram_panel(df: DataFrame, value: str, bins: int, with_median: bool) -> DataFrame:
-    stats = value_range(df, value)
-    hist = histogram(df, value, bins, stats).select(
+    values = _counted(df.where(F.col(value).isNotNull()), value)
+    stats = values.agg(
+        F.min(value).alias("min"), F.max(value).alias("max"), _mean(value).alias("mean")
+    ).first().asDict()
+    hist = histogram(values, value, bins, stats, "n").select(
         F.col("bin").cast("int").alias("bin"),
         "lo",
         "hi",
@@ -115,7 +117,7 @@ def _histogram_panel(df: DataFrame, value: str, bins: int, with_median: bool) ->
     )
     if not with_median:
         return hist
-    return attach_scalars(hist, _median(df, value)).orderBy("bin")
+    return attach_scalars(hist, _median(values, value, weight="n")).orderBy("bin")
 
 
 # ---------------------------------------------------------------- price overview
