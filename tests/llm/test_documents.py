@@ -147,12 +147,15 @@ def test_imatch_tells_edits_from_other_texts(docs, texts):
 
 
 def test_benchmark_passages_with_other_numbers_and_names(spark):
-    # Made-up questions; the last two documents only look alike.
+    # Made-up questions. In documents 3 and 6 two numbers become equal, or equal ones differ; document 4 only looks alike.
     question = "A farmer called Anna has 12 apples and sells 5 apples to Boris for 3 dollars each day"
     rows = [(1, "Before. " + question + " After."), (2, question.replace("Anna", "Clara").replace("12", "70").replace("5", "9")),
             (3, question.replace("5 apples", "12 apples")), (4, "A farmer has nothing to sell to anyone"), (5, None)]
-    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, question), (8, None)], "item_id long, text string"))
-    assert {(r.doc_id, r.item_id, r.exact) for r in found.collect()} == {(1, 7, True), (2, 7, False)}
+    equal = "What is 7 times 7 minus 2 in total?"
+    rows.append((6, equal.replace("times 7", "times 8")))
+    items = [(7, question), (8, None), (9, equal)]
+    found = leaks.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.exact) for r in found.collect()} == {(1, 7, True), (2, 7, False), (3, 7, False), (6, 9, False)}
 
 
 def test_toxicity_on_held_out_rows(spark):

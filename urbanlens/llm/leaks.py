@@ -3,9 +3,10 @@
 Texts become templates: numbers, units and names (capitalised words inside a
 sentence) turn into typed placeholders, other words lose case and punctuation.
 Windows of ``WINDOW`` template words are hash-joined between documents and
-benchmark items. Windows of the same alignment form one passage; it is a leak if
-its slots are consistent, so that one name or number of the question always
-stands for one of the document, and repeated ones repeat.
+benchmark items. A window counts if its slots are consistent: a name or number
+that the question repeats in it is repeated in the document too. Different ones
+may become the same. Where the windows together hold the whole question, all
+count. Those of the same alignment form one passage.
 
 Windows with fewer than ``PLAIN`` ordinary words say too little and are left out,
 and so are items that are shorter than a window. Null texts count as empty.
@@ -135,12 +136,20 @@ def _slots(text: str | None) -> dict[int, str]:
     return {i: _EDGE.sub("", tokens[at[i]]).lower() for i in np.flatnonzero(slot).tolist()}
 
 
-def consistent(question: str, document: str, starts: list[int], shift: int) -> bool:
-    """Whether each slot value of the question stands for one value of the document throughout, and the reverse."""
+def consistent(ours: dict[int, str], theirs: dict[int, str], start: int, shift: int) -> bool:
+    """Whether each slot value in a window of the question stands for one value of the document."""
+    pairs = {(ours[i], theirs.get(i + shift)) for i in range(start, start + WINDOW) if i in ours}
+    return len(pairs) == len({a for a, _ in pairs})
+
+
+def passage(question: str, document: str, starts: list[int], shift: int) -> tuple[int, int, bool] | None:
+    """First word in the document, words and exactness of what the windows at ``starts`` share; None if none counts."""
     ours, theirs = _slots(question), _slots(document)
-    places = {i for s in starts for i in range(s, s + WINDOW) if i in ours}
-    pairs = {(ours[i], theirs.get(i + shift)) for i in places}
-    return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
+    words = len(template(question.split(), _Codes())[0])
+    if len({i for s in starts for i in range(s, s + WINDOW)}) < words:
+        starts = [s for s in starts if consistent(ours, theirs, s, shift)]
+    places = {i for s in starts for i in range(s, s + WINDOW)}
+    return (min(places) + shift, len(places), all(theirs.get(i + shift) == ours[i] for i in places if i in ours)) if places else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -157,16 +166,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            keep, exact = [], []
-            for question, document, starts, shift in zip(*(batch.column(c).to_pylist() for c in ("question", "document", "starts", "shift"))):
-                keep.append(consistent(question, document, starts, shift))
-                ours, theirs = _slots(question), _slots(document)
-                exact.append(all(theirs.get(i + shift) == w for i, w in ours.items() if any(s <= i < s + WINDOW for s in starts)))
-            starts, shifts = batch.column("starts").to_pylist(), batch.column("shift").to_pylist()
+            found = [passage(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("question", "document", "starts", "shift")))]
+            start, words, exact = zip(*(f or (None, None, None) for f in found)) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id"), batch.column("item_id"), pa.array([min(s) + h for s, h in zip(starts, shifts)], pa.int32()),
-                pa.array([len({i for a in s for i in range(a, a + WINDOW)}) for s in starts], pa.int32()), pa.array(exact, pa.bool_()),
-            ], ["doc_id", "item_id", "start", "words", "exact"]).filter(pa.array(keep, pa.bool_()))
+                batch.column("doc_id"), batch.column("item_id"), pa.array(start, pa.int32()), pa.array(words, pa.int32()), pa.array(exact, pa.bool_()),
+            ], ["doc_id", "item_id", "start", "words", "exact"]).filter(pa.array([f is not None for f in found], pa.bool_()))
 
     kinds = [t.schema[c].dataType.simpleString() for t, c in ((docs, "doc_id"), (benchmark, "item_id"))]
     return texts.mapInArrow(rows, f"doc_id {kinds[0]}, item_id {kinds[1]}, start int, words int, exact boolean").distinct()
