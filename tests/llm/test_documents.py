@@ -158,6 +158,15 @@ def test_benchmark_passages_with_other_numbers_and_names(spark):
     assert {(r.doc_id, r.item_id, r.exact) for r in found.collect()} == {(1, 7, True), (2, 7, False), (3, 7, False), (6, 9, False)}
 
 
+def test_verbatim_copies_of_short_items_and_items_full_of_slots(spark):
+    # Made-up questions, copied word for word, some in another case.
+    items = ["Add 5 km 200 m 30 cm and 7 km 450 m 80 cm", "What Is The Longest River Of All In South America", "WHO WROTE THE OLD BOOK OF RED AND GREEN SONGS", "Why is snow white?"]
+    texts = [f"Some words before. {t} And some after" for t in (items[0], items[1], items[2].lower(), items[3].upper())] + [items[3], items[1].capitalize(), "Why is snow"]
+    found = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.words, r.exact) for r in found.collect()} == {
+        (d, i, len(items[i].split()), True) for d, i in ((0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 1))}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rnd = random.Random(2)
     calm, rude = [f"word{i}" for i in range(300)], ["oafish", "lout", "dolt"]  # mild words, made up as insults

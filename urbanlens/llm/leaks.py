@@ -8,9 +8,11 @@ that the question repeats in it is repeated in the document too. Different ones
 may become the same. Where the windows together hold the whole question, all
 count. Those of the same alignment form one passage.
 
-Windows with fewer than ``PLAIN`` ordinary words say too little and are left out,
-and so are items that are shorter than a window. Null texts count as empty.
-Repeated rows of either table give their result once per pair of ids.
+Windows with fewer than ``PLAIN`` ordinary words say too little as templates.
+They are joined by their words in lower case, as are all windows with slots, and
+items that are shorter than a window as a whole. So verbatim copies are always
+found, and an item of one word is found wherever that word stands. Null texts
+count as empty. Repeated rows of either table give their result once per pair of ids.
 """
 
 from __future__ import annotations
@@ -43,6 +45,10 @@ _CAPITAL, _END, _SLOT, _FLAGS = 1, 2, 4, 7
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def _word(token: str) -> str:
+    return _EDGE.sub("", _JUNK.sub("", token)).lower()
+
+
 def _code(word: str) -> int:
     return xxhash.xxh64_intdigest(word, 7) >> 1 & ~_FLAGS
 
@@ -74,43 +80,61 @@ class _Codes(dict):
         return code
 
 
-def template(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Template code, token index and slot flag of every word."""
+def template(tokens: list[str], codes: _Codes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Template code, code in lower case, token index and slot flag of every word."""
     raw = np.fromiter(map(codes.__getitem__, tokens), np.int64, len(tokens))
     at = np.flatnonzero(raw)
     raw = raw[at]
-    inside = np.concatenate([[False], raw[:-1] & _END == 0])
+    inside = np.concatenate([[False], raw[:-1] & _END == 0])[: len(raw)]
     name = (raw & _CAPITAL > 0) & inside
-    return np.where(name, _NAME, raw & ~_FLAGS), at, name | (raw & _SLOT > 0)
+    plain = raw & ~_FLAGS
+    code = np.where(name, _NAME, plain)
+    for i in np.flatnonzero(raw & _SLOT).tolist():
+        plain[i] = _code(_word(tokens[at[i]]))
+    return code, plain, at, name | (raw & _SLOT > 0)
 
 
-def windows(code: np.ndarray, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start (in words) and hash of each window that has enough ordinary words."""
-    n = len(code) - WINDOW + 1
-    if n < 1:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+def _hashes(code: np.ndarray, size: int) -> np.ndarray:
+    """Hash of each run of ``size`` words."""
+    n = max(len(code) - size + 1, 0)
     values, total = code.view(np.uint64), np.zeros(n, np.uint64)
-    for i in range(WINDOW):
+    for i in range(size):
         total = (total ^ (total >> np.uint64(29))) * _MULTIPLIER + values[i : i + n]
-    slots = np.concatenate([[0], np.cumsum(slot)])
-    start = np.flatnonzero(slots[WINDOW:] - slots[:-WINDOW] <= WINDOW - PLAIN)
-    return start, total[start].view(np.int64)
+    return total.view(np.int64)
+
 
+def windows(code: np.ndarray, plain: np.ndarray, slot: np.ndarray, short: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Start (in words) and hash of each window: as a template if it has enough ordinary words, by its words if it has slots.
+
+    Runs of the lengths in ``short`` are hashed by their words.
+    """
+    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    if len(code) >= WINDOW:
+        slots = np.concatenate([[0], np.cumsum(slot)])
+        slots = slots[WINDOW:] - slots[:-WINDOW]
+        for values, chosen in ((code, slots <= WINDOW - PLAIN), (plain, slots > 0)):
+            if chosen.any():
+                starts.append(np.flatnonzero(chosen)), hashes.append(_hashes(values, WINDOW)[chosen])
+    for size in short:
+        found = _hashes(plain, size)
+        starts.append(np.arange(len(found))), hashes.append(found)
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
+def _template_windows(table: DataFrame, key: str, short: list[int] | None = None) -> DataFrame:
+    """(id, start, hash) of all windows; without ``short``, a text shorter than a window counts as one."""
 
-def _window_rows(with_slots: bool):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         for batch in small_batches(batches):
             ids, texts = batch.column("id"), batch.column("text").to_pylist()
-            row, starts, hashes, filled = [], [], [], []
+            row, starts, hashes = [], [], []
             for i, text in enumerate(texts):
-                tokens = (text or "").split()
-                if len(tokens) < WINDOW:
-                    continue
-                code, at, slot = template(tokens, codes)
-                start, found = windows(code, slot)
+                code, plain, _, slot = template((text or "").split(), codes)
+                own = [len(code)] if 0 < len(code) < WINDOW else []
+                start, found = windows(code, plain, slot, own if short is None else short)
                 row.append(np.full(len(start), i)), starts.append(start), hashes.append(found)
-                if len(row) and sum(map(len, starts[-64:])) > 200_000:
+                if sum(map(len, starts[-64:])) > 200_000:
                     yield output(ids, row, starts, hashes)
                     row, starts, hashes = [], [], []
             if row:
@@ -121,35 +145,44 @@ def _window_rows(with_slots: bool):
             [ids.take(pa.array(np.concatenate(row))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(hashes))],
             ["id", "start", "hash"])
 
-    return rows
+    kind = table.schema[key].dataType.simpleString()
+    return table.select(F.col(key).alias("id"), "text").mapInArrow(rows, f"id {kind}, start int, hash long")
 
 
-def _template_windows(table: DataFrame, key: str) -> DataFrame:
-    kind = table.schema[key].dataType.simpleString()
-    return table.select(F.col(key).alias("id"), "text").mapInArrow(_window_rows(False), f"id {kind}, start int, hash long")
+def _short_lengths(benchmark: DataFrame) -> list[int]:
+    """The lengths in words, below a window, that items have."""
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _Codes()
+        for batch in small_batches(batches):
+            sizes = {sum(codes[t] != 0 for t in (text or "").split()) for text in batch.column("text").to_pylist()}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(sizes & set(range(1, WINDOW))), pa.int32())], ["words"])
 
-def _slots(text: str | None) -> dict[int, str]:
-    """The word that fills each slot, by its position in the template."""
-    tokens = (text or "").split()
-    _, at, slot = template(tokens, _Codes())
-    return {i: _EDGE.sub("", tokens[at[i]]).lower() for i in np.flatnonzero(slot).tolist()}
+    return sorted(r.words for r in benchmark.select("text").mapInArrow(rows, "words int").distinct().collect())
 
 
-def consistent(ours: dict[int, str], theirs: dict[int, str], start: int, shift: int) -> bool:
-    """Whether each slot value in a window of the question stands for one value of the document."""
-    pairs = {(ours[i], theirs.get(i + shift)) for i in range(start, start + WINDOW) if i in ours}
-    return len(pairs) == len({a for a, _ in pairs})
+def _words(text: str) -> tuple[list[str], list[int]]:
+    """The words of a text as they are joined, and which of them are slots."""
+    tokens = text.split()
+    _, _, at, slot = template(tokens, _Codes())
+    return [tokens[i] for i in at.tolist()], np.flatnonzero(slot).tolist()
 
 
 def passage(question: str, document: str, starts: list[int], shift: int) -> tuple[int, int, bool] | None:
     """First word in the document, words and exactness of what the windows at ``starts`` share; None if none counts."""
-    ours, theirs = _slots(question), _slots(document)
-    words = len(template(question.split(), _Codes())[0])
-    if len({i for s in starts for i in range(s, s + WINDOW)}) < words:
-        starts = [s for s in starts if consistent(ours, theirs, s, shift)]
-    places = {i for s in starts for i in range(s, s + WINDOW)}
-    return (min(places) + shift, len(places), all(theirs.get(i + shift) == ours[i] for i in places if i in ours)) if places else None
+    (ours, slots), (theirs, _) = _words(question), _words(document)
+    pairs = {i: (_word(ours[i]), _word(theirs[i + shift])) for i in slots if 0 <= i + shift < len(theirs)}
+    covered = lambda starts: {i for s in starts for i in range(s, min(s + WINDOW, len(ours)))}
+
+    def consistent(start: int) -> bool:
+        """Whether each slot value in the window stands for one value of the document."""
+        found = {pairs[i] for i in covered([start]) if i in pairs}
+        return len(found) == len({a for a, _ in found})
+
+    if len(covered(starts)) < len(ours):
+        starts = [s for s in starts if consistent(s)]
+    places = covered(starts)
+    return (min(places) + shift, len(places), all(a == b for i, (a, b) in pairs.items() if i in places)) if places else None
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -159,7 +192,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     template words it covers, ``exact`` whether its slots hold the same values.
     """
     items = _template_windows(benchmark, "item_id").select("hash", F.col("id").alias("item_id"), F.col("start").alias("item_start"))
-    hits = _template_windows(docs, "doc_id").join(items, "hash").withColumn("shift", F.col("start") - F.col("item_start"))
+    hits = _template_windows(docs, "doc_id", _short_lengths(benchmark)).join(items, "hash").withColumn("shift", F.col("start") - F.col("item_start"))
     passages = hits.groupBy(F.col("id").alias("doc_id"), "item_id", "shift").agg(F.collect_set("item_start").alias("starts"))
     texts = docs.select("doc_id", F.col("text").alias("document")).join(passages, "doc_id").join(
         benchmark.select("item_id", F.col("text").alias("question")), "item_id")
