@@ -20,6 +20,18 @@ def test_main_text(spark):
     assert main_text.extract_main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_lists_and_adverts_inside_an_article_cost_no_text(spark):
+    # Made-up pages; lists and plain blocks stand only outside the articles of most.
+    words = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    usual = f"<nav><ul><li>Home<li>News</li></ul></nav><div class='ad'>Buy it now</div><article><p>{words('a', 40)}</p></article>"
+    opening, items, ending = words("b", 15), [words(f"c{i}x", 6) for i in range(5)], words("d", 60)
+    listed = f"<p>{opening}</p><ul>{''.join(f'<li>{x}</li>' for x in items)}</ul><div class='ad'>{words('e', 30)}</div><p>{ending}</p>"
+    rows = [(i, "u", usual) for i in range(50)] + [(50, "u", f"<article>{listed}</article>"), (51, "u", f"<nav>Home</nav>{listed}")]
+    got = {r.page_id: r.text for r in main_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == words("a", 40)
+    assert got[50] == got[51] == "\n".join([opening, *items, ending])
+
+
 def test_audit_finds_damaged_records(spark):
     pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 300).alias("html"))
     records = fixity.warc_records(pages)

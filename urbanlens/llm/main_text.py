@@ -4,6 +4,9 @@ A page is a sequence of words and tags. A word scores by the element it stands
 in, a tag by its name and first class; elements that hold main text score
 positive, others negative. One linear scan finds the contiguous run with the
 highest sum, and what stands in negative elements inside it (adverts, forms) goes.
+Since it goes anyway, it costs nothing inside an article. On pages that name no
+article, a stretch of it costs at most ``CUT_COST`` words, and a tag always costs
+less than a word, so only shorter texts beside it can be lost.
 
 The weights come from labelled pages: pages whose markup names their article.
 They are log odds of an element inside against outside of it, fitted on at most
@@ -30,6 +33,8 @@ from pyspark.sql import functions as F
 from urbanlens.llm.common import small_batches
 
 TRAINING_PAGES = 2000
+TAG_COST = 0.25
+CUT_COST = 5.0
 ARTICLE_TAGS = frozenset({"article", "main"})
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
@@ -49,7 +54,8 @@ _CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?\s*([\w-]+)", re.I)
 
 
 def events(page: str) -> Iterator[tuple[str, str, str, bool]]:
-    """(kind, element, text, inside an article): kind ``text`` or ``tag``; element is the nearest block, named with its class."""
+    """(kind, element, text, inside an article): kind ``text``, ``inline`` or ``tag``; element is the nearest block, named
+    with its class, and after a slash where it ends."""
     stack: list[tuple[str, str]] = []
     article = 0
     for token in _TOKEN.finditer(page):
@@ -65,10 +71,12 @@ def events(page: str) -> Iterator[tuple[str, str, str, bool]]:
             continue
         if closes:
             at = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
+            element = tag
             if at is not None:
+                element = stack[at][1]
                 article -= sum(t in ARTICLE_TAGS for t, _ in stack[at:])
                 del stack[at:]
-            yield "tag", "/" + tag, "", article > 0
+            yield "tag", "/" + element, "", article > 0
             continue
         if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
             stack.pop()
@@ -122,7 +130,7 @@ def fit_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, float
     weights = {}
     for r in counts:
         odds = math.log((r.a + 0.5) / (r.b + 0.5))
-        weights[r.element] = min(odds, 0.0) if r.element[0] == "<" else max(-1.0, min(odds, 1.0))
+        weights[r.element] = max(-TAG_COST, min(odds, 0.0)) if r.element[0] == "<" else max(-1.0, min(odds, 1.0))
     return weights
 
 
@@ -134,13 +142,22 @@ def _score(weights: dict[str, float], element: str) -> float:
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best run of a page."""
     found = list(events(page or ""))
-    best = total = 0.0
+    labelled = any(inside for *_, inside in found)
+    best = total = spent = 0.0
     begin, span = 0, (0, 0)
-    for i, (kind, element, text, _) in enumerate(found):
-        if kind == "text":
-            total += _score(weights, element) * len(text.split())
-        elif kind == "tag":
-            total += weights.get("<" + element, -1.0 if _outside(element) else -0.1)
+    for i, (kind, element, text, inside) in enumerate(found):
+        if kind == "inline":
+            continue
+        word = _score(weights, element.removeprefix("/"))
+        score = word * len(text.split()) if kind == "text" else weights.get("<" + element, -TAG_COST if word < 0 else -0.1)
+        if word < 0 and inside:
+            score = 0.0
+        elif word < 0 and not labelled:
+            score = max(score, spent - CUT_COST)
+            spent -= score
+        elif score > 0:
+            spent = 0.0
+        total += score
         if total > best:
             best, span = total, (begin, i + 1)
         elif total < 0:
