@@ -32,6 +32,16 @@ def test_lists_and_adverts_inside_an_article_cost_no_text(spark):
     assert got[50] == got[51] == "\n".join([opening, *items, ending])
 
 
+def test_parts_of_an_article_named_like_menus_stay(spark):
+    # Made-up pages; the labelled ones have main text in a class that elsewhere stands for links.
+    parts = ["Related work", "How the country is governed", "The price of a share rose", "A drawing of the house", "More on this subject in detail"]
+    page = ("<article><p>Opening words</p><h2 id='related-work'>{}</h2><section id='form-of-government'><p>{}</p></section><div class='share-price'>{}</div>"
+            "<figure><img src='x'><figcaption>{}</figcaption></figure><div class='related'><p>{}</p></div><div class='ad'>Buy it now</div></article>"
+            "<div class='comments'><p>So true</p></div>").format(*parts)
+    rows = spark.createDataFrame([(i, "u", page) for i in range(20)], "page_id long, url string, html string")
+    assert {r.text for r in main_text.extract_main_text(rows).collect()} == {"\n".join(["Opening words", *parts])}
+
+
 def test_audit_finds_damaged_records(spark):
     pages = spark.range(5000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 300).alias("html"))
     records = fixity.warc_records(pages)

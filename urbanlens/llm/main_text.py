@@ -10,8 +10,9 @@ less than a word, so only shorter texts beside it can be lost.
 
 The weights come from labelled pages: pages whose markup names their article.
 They are log odds of an element inside against outside of it, fitted on at most
-``TRAINING_PAGES`` pages. For elements these pages don't show, names and classes
-that stand for menus, notices, comments and the like count as outside.
+``TRAINING_PAGES`` pages. Elements whose tag or whole class name stands for menus,
+notices, comments and the like count as outside, unless these pages show them
+inside. Adverts, asides, menus and controls are never main text, even inside.
 
 Scripts, styles, comments and the head never count. Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by a
@@ -39,10 +40,16 @@ ARTICLE_TAGS = frozenset({"article", "main"})
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
-OUTSIDE_TAGS = frozenset("nav aside footer header form button select menu dialog fieldset figure iframe".split())
+#: Never main text, wherever they stand.
+CUT_TAGS = frozenset("nav aside form button select menu dialog iframe".split())
+CUT_CLASSES = frozenset("ad ads advert adverts advertisement sponsor sponsored".split())
+#: Main text only where the labelled pages show it.
+OUTSIDE_TAGS = frozenset("header footer fieldset".split())
 OUTSIDE_CLASSES = frozenset(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies footer form header login menu "
-    "modal nav navbar navigation newsletter notice popup promo related share sharing sidebar social sponsor sponsored subscribe widget".split())
+    "banner breadcrumb breadcrumbs comment comments cookie cookies footer form header login menu modal nav navbar navigation newsletter "
+    "notice popup promo related share sharing sidebar social subscribe widget".split())
+#: Elsewhere an id is mostly the anchor of a heading or section.
+NAMED_BY_ID = frozenset("div ul ol table".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose start closes an open element of the same kind.
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
@@ -50,10 +57,10 @@ SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|head|template|noscript|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
-_CLASS = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?\s*([\w-]+)", re.I)
+_CLASS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*[\"']?\s*([\w-]+)", re.I)
 
 
-def events(page: str) -> Iterator[tuple[str, str, str, bool]]:
+def events(page: str, weights: dict[str, float]) -> Iterator[tuple[str, str, str, bool]]:
     """(kind, element, text, inside an article): kind ``text``, ``inline`` or ``tag``; element is the nearest block, named
     with its class, and after a slash where it ends."""
     stack: list[tuple[str, str]] = []
@@ -80,10 +87,10 @@ def events(page: str) -> Iterator[tuple[str, str, str, bool]]:
             continue
         if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
             stack.pop()
-        named = _CLASS.search(attributes or "")
-        element = f"{tag}.{named.group(1).lower()}" if named else tag
+        named = next((m for m in _CLASS.finditer(attributes or "") if m.group(1).lower() != "id" or tag in NAMED_BY_ID), None)
+        element = f"{tag}.{named.group(2).lower()}" if named else tag
         # A plain block inside a menu or an advert is part of it.
-        if stack and tag not in ARTICLE_TAGS and _outside(stack[-1][1]):
+        if stack and tag not in ARTICLE_TAGS and _outside(stack[-1][1], weights):
             element = stack[-1][1]
         if tag not in VOID:
             stack.append((tag, element))
@@ -91,16 +98,18 @@ def events(page: str) -> Iterator[tuple[str, str, str, bool]]:
         yield "tag", element, "", article > 0
 
 
-def _outside(element: str) -> bool:
+def _outside(element: str, weights: dict[str, float]) -> bool:
     tag, _, name = element.partition(".")
-    return tag in OUTSIDE_TAGS or not OUTSIDE_CLASSES.isdisjoint(re.split(r"[-_]", name))
+    if tag in CUT_TAGS or name in CUT_CLASSES:
+        return True
+    return (tag in OUTSIDE_TAGS or name in OUTSIDE_CLASSES) and weights.get(element, -1.0) <= 0
 
 
 def element_counts(page: str) -> Counter:
     """Words per element inside (True) and outside (False) of the labelled article; empty for pages without a label."""
     counts: Counter = Counter()
     labelled = False
-    for kind, element, text, inside in events(page):
+    for kind, element, text, inside in events(page, {}):
         labelled |= inside
         if kind == "text":
             counts[element, inside] += len(text.split())
@@ -135,13 +144,13 @@ def fit_weights(pages: DataFrame, most: int = TRAINING_PAGES) -> dict[str, float
 
 
 def _score(weights: dict[str, float], element: str) -> float:
-    """Of one word in ``element``; what stands for menus and the like is outside whatever the pages show."""
-    return -1.0 if _outside(element) else weights.get(element, 1.0)
+    """Of one word in ``element``; what stands for menus and the like is outside unless the pages show otherwise."""
+    return -1.0 if _outside(element, weights) else weights.get(element, 1.0)
 
 
 def main_text(page: str | None, weights: dict[str, float]) -> str:
     """Text of the best run of a page."""
-    found = list(events(page or ""))
+    found = list(events(page or "", weights))
     labelled = any(inside for *_, inside in found)
     best = total = spent = 0.0
     begin, span = 0, (0, 0)
