@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -139,6 +140,25 @@ def test_packed_pieces_hold_every_token_once(docs, texts):
         assert at <= 256
 
 
+def test_related_documents_share_sequences_wherever_they_stand(spark, monkeypatch):
+    folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
+    monkeypatch.setattr(packing, "SHARD_TOKENS", 3000)
+    topics = ["harbour ships sail", "violin concert music", "glacier frozen winter", "kitchen recipe butter", "planet orbit telescope", "football stadium goal"]
+    # Every partition holds one document of each topic.
+    rows = [(i, topics[i % 6] + " and the other one") for i in range(6 * 40)]
+    docs = spark.createDataFrame(spark.sparkContext.parallelize(rows, 40), "doc_id long, text string")
+    found = collections.defaultdict(set)
+    for r in packing.pack(docs, os.path.join(folder, packing.VOCABULARY), 64).collect():
+        found[r.sequence_id].add(r.doc_id % 6)
+    assert sum(len(t) > 1 for t in found.values()) <= 6
+
+
+def test_a_sequence_of_short_documents_holds_neighbours_to_its_end():
+    docs = [np.array([10 + i % 2, 20 + i % 2, 1], np.uint16) for i in range(200)]
+    pieces = list(packing.pack_shard(docs, np.ones(1 << 16, np.float32) * (np.arange(1 << 16) > 1), 3.0, 300))
+    assert {d % 2 for d, _, _, sequence, _ in pieces if sequence == 0} == {0}
+
+
 def test_imatch_tells_edits_from_other_texts(docs, texts):
     terms = imatch.lexicon(docs)
     prints = {r.doc_id: r.fingerprint for r in imatch.fingerprints(docs, ["doc_id"], terms).collect()}

@@ -1,11 +1,13 @@
 """Packing documents into training sequences next to their lexical neighbours.
 
-Documents become token ids, each closed by an end id. A task packs its documents
-in shards of at most ``SHARD_TOKENS`` tokens. Each shard has an inverted index
-with BM25 weights, whose document frequencies come from the whole table. The
-document that opens a sequence is the query; its best neighbours not used yet fill
-the sequence, and the one that doesn't fit is cut and opens the next sequence. So
-only the last sequence of a shard can be short.
+Documents become token ids, each closed by an end id. They are ordered by the
+rarest tokens that they share with others, so related ones meet wherever they
+stood in the table, and cut into shards of about ``SHARD_TOKENS`` tokens. Each
+shard has an inverted index with BM25 weights, whose document frequencies come
+from the whole table. The document that opens a sequence is the query; its best
+neighbours not used yet fill the sequence, and the one that doesn't fit is cut and
+opens the next sequence. When nothing left is like the query, the next document in
+order is the new one. So only the last sequence of a shard can be short.
 
 Every token id lies in exactly one piece. Null texts count as empty: their only
 token is the end id. Repeated rows are packed like any others. An empty table
@@ -29,6 +31,7 @@ from urbanlens.llm.common import materialize, small_batches
 
 SEQUENCE_TOKENS = 2048
 SHARD_TOKENS = 2_000_000
+TASK_SHARDS = 4
 QUERY_TERMS = 24
 K1, B = 1.2, 0.75
 END_ID = 1
@@ -86,6 +89,28 @@ def document_frequencies(tokens: DataFrame) -> tuple[np.ndarray, int, int]:
     return counts, docs, total
 
 
+def by_content(tokens: DataFrame, frequency: np.ndarray, total: int) -> DataFrame:
+    """The documents ordered by their two rarest token ids that other documents hold too, in partitions of a few shards."""
+    rank = np.where(frequency > 1, frequency, np.iinfo(np.int64).max)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            first, second = [], []
+            for data in batch.column("ids").to_pylist():
+                ids = np.frombuffer(data, np.uint16)
+                # Equally rare ids count in the order of their numbers.
+                ranks = rank[ids].astype(np.float64) * (1 << 16) + ids
+                rarest = ids[np.argmin(ranks)]
+                first.append(rarest), second.append(ids[np.argmin(np.where(ids == rarest, np.inf, ranks))])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(first, pa.int32()), pa.array(second, pa.int32())],
+                                             ["doc_id", "ids", "rarest", "second"])
+
+    kind = tokens.schema["doc_id"].dataType.simpleString()
+    keyed = tokens.select("doc_id", "ids").mapInArrow(rows, f"doc_id {kind}, ids binary, rarest int, second int")
+    order = ["rarest", "second", "doc_id"]
+    return keyed.repartitionByRange(total // (TASK_SHARDS * SHARD_TOKENS) + 1, *order).sortWithinPartitions(*order)
+
+
 class ShardIndex:
     """BM25 weights of one shard's documents, by token id."""
 
@@ -117,14 +142,17 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_tokens: float, size
     """Pieces (document, start, length, sequence, offset) of one shard."""
     index, unused, following = ShardIndex(docs, idf, mean_tokens), np.ones(len(docs), bool), 0
     sequence = offset = 0
-    doc, start, near = -1, 0, None
+    query, near, most = -1, iter(()), 16
     for _ in range(len(docs)):
-        if near is None and doc >= 0:
-            near = iter(index.neighbours(doc, unused, 16))
-        doc = next((d for d in near or () if unused[d]), -1)
-        while doc < 0:
-            doc = following if unused[following] else -1
-            following += 1
+        doc = next((d for d in near if unused[d]), -1)
+        if doc < 0 and query >= 0:
+            near, most = iter(index.neighbours(query, unused, most)), 2 * most
+            doc = next(near, -1)
+        if doc < 0:
+            while not unused[following]:
+                following += 1
+            doc = query = following
+            most = 16
         unused[doc], start = False, 0
         while start < len(docs[doc]):
             length = min(len(docs[doc]) - start, size - offset)
@@ -132,7 +160,7 @@ def pack_shard(docs: list[np.ndarray], idf: np.ndarray, mean_tokens: float, size
             start, offset = start + length, offset + length
             if offset == size:
                 # What follows opens the next sequence, and is its query.
-                sequence, offset, near = sequence + 1, 0, None
+                sequence, offset, query, near, most = sequence + 1, 0, doc, iter(()), 16
 
 
 def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -168,7 +196,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = SEQUENCE_TOKENS) -> DataF
         return first + pieces[-1][3] + 1
 
     ddl = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-    return tokens.select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "ids").mapInArrow(rows, ddl)
+    return by_content(tokens, frequency, total).select(F.spark_partition_id().cast("long").alias("part"), "doc_id", "ids").mapInArrow(rows, ddl)
 
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
