@@ -54,6 +54,16 @@ def test_audit_finds_damaged_records(spark):
     assert fixity.audit(empty, empty).count() == 0
 
 
+def test_audit_of_a_replica_whose_later_records_moved(spark):
+    pages = spark.range(3000).select(F.col("id").alias("page_id"), F.lit("u").alias("url"), F.repeat(F.col("id").cast("string"), 300).alias("html"))
+    # Made-up damage: one page is missing, one is longer.
+    other = pages.where("page_id <> 17").withColumn("html", F.when(F.col("page_id") == 1500, F.concat("html", F.lit("x"))).otherwise(F.col("html")))
+    found = fixity.audit(fixity.warc_records(pages), fixity.warc_records(other)).collect()
+    assert sorted((r.record_id, r.state) for r in found) == [(17, "missing"), (1500, "changed")]
+    twice = fixity.audit(fixity.warc_records(pages.union(pages.where("page_id = 5"))), fixity.warc_records(pages)).collect()
+    assert [(r.record_id, r.state) for r in twice] == [(5, "missing")]
+
+
 def test_conversations_read_back(spark):
     folder = os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
     # Made-up turns; some imitate control strings.

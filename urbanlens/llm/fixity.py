@@ -3,7 +3,9 @@
 Each record has a digest. Records whose offsets fall into the same range of
 ``RANGE_BYTES`` form a node, ``FANOUT`` neighbouring nodes form the next one, up to
 one root per archive file. Two replicas compare roots first, and go down only
-below nodes that differ, until the damaged records are found.
+below nodes that differ, down to ranges. Their records are matched by id and digest:
+where a record is missing or has another length, all later ones of its file have
+moved, but are whole.
 
 A node's children are bounded by the range and the fan-out, never by the size of
 a file. Null payloads have the digest of an empty one. Repeated rows count as
@@ -55,7 +57,8 @@ def hash_tree(records: DataFrame, levels: int) -> list[DataFrame]:
 def audit(one: DataFrame, other: DataFrame) -> DataFrame:
     """(file, offset, record_id, state, digest, other_digest) of the records that differ.
 
-    ``state`` is ``changed``, ``missing`` (only in ``one``) or ``added`` (only in ``other``).
+    ``state`` is ``changed``, ``missing`` (only in ``one``) or ``added`` (only in ``other``);
+    ``offset`` is that in ``one``, for added records that in ``other``.
     """
     one, other = materialize(one), materialize(other)
     ranges = max((r[0] or 0) // RANGE_BYTES for r in (x.agg(F.max("offset")).first() for x in (one, other)))
@@ -70,11 +73,20 @@ def audit(one: DataFrame, other: DataFrame) -> DataFrame:
             ours, theirs = (x.withColumn("parent", F.floor(F.col("node") / FANOUT)).join(parents, ["file", "parent"], "left_semi") for x in (ours, theirs))
         pair = ours.select("file", "node", "digest").join(theirs.select("file", "node", F.col("digest").alias("other_digest")), ["file", "node"], "full")
         suspect = materialize(pair.where("not digest <=> other_digest").select("file", "node"))
-    inside = lambda x: x.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspect, ["file", "node"], "left_semi").groupBy(
-        "file", "offset", "record_id", "digest").agg(F.count(F.lit(1)).alias("copies"))
-    ours = inside(one).withColumn("key", F.coalesce("record_id", F.lit(-1)))
-    theirs = inside(other).select("file", "offset", F.coalesce("record_id", F.lit(-1)).alias("key"), F.col("record_id").alias("other_id"),
-                                  F.col("digest").alias("other_digest"), F.col("copies").alias("other_copies"))
+    def inside(records: DataFrame) -> DataFrame:
+        """Records in ranges that differ; copies of one are numbered."""
+        near = records.withColumn("node", F.floor(F.col("offset") / RANGE_BYTES)).join(suspect, ["file", "node"], "left_semi")
+        near = near.select("file", F.coalesce("record_id", F.lit(-1)).alias("key"), "record_id", "digest", "offset")
+        return near.withColumn("copy", F.row_number().over(Window.partitionBy("file", "key", "digest").orderBy("offset")))
+
+    def unmatched(ours: DataFrame, theirs: DataFrame) -> DataFrame:
+        left = ours.join(theirs, ["file", "key", "digest", "copy"], "left_anti")
+        return left.withColumn("nth", F.row_number().over(Window.partitionBy("file", "key").orderBy("offset"))).drop("copy")
+
+    ours, theirs = inside(one), inside(other)
+    lost, new = unmatched(ours, theirs), unmatched(theirs, ours)
+    new = new.select("file", "key", "nth", *(F.col(c).alias(f"other_{c}") for c in ("record_id", "digest", "offset")))
     state = F.when(F.col("other_digest").isNull(), "missing").when(F.col("digest").isNull(), "added").otherwise("changed")
-    return ours.join(theirs, ["file", "offset", "key"], "full").where("not (digest <=> other_digest and copies <=> other_copies)").select(
-        "file", "offset", F.coalesce("record_id", "other_id").alias("record_id"), state.alias("state"), "digest", "other_digest")
+    return lost.join(new, ["file", "key", "nth"], "full").select(
+        "file", F.coalesce("offset", "other_offset").alias("offset"), F.coalesce("record_id", "other_record_id").alias("record_id"),
+        state.alias("state"), "digest", "other_digest")
