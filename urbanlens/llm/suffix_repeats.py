@@ -1,7 +1,7 @@
 """Repeated passages: every byte covered by a long string that occurs more than once.
 
-The suffixes of all texts are ordered only as far as the threshold length, by
-passes from the most significant depth on (a depth-limited radix sort):
+Windows of the threshold length are compared by hashes of keys inside them
+(minimisers), in passes whose keys grow longer. No suffixes are sorted:
 
 1. Every window of ``length`` bytes is represented by one shorter key inside it,
    the key with the smallest hash. Neighbouring windows share a key, so a run of
