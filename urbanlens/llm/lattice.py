@@ -40,6 +40,8 @@ CELL = 6.0
 MARGIN = 0.06
 #: Most vectors of a cell in one block.
 BLOCK = 1000
+#: Most crowded cells that are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 1_000_000
 _TILE = 256
 _SALTS = 16
 
@@ -163,7 +165,9 @@ def link_near_vectors(vectors: DataFrame, vector: str = "embedding", cosine: flo
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in distinct.schema)
     entered = materialize(distinct.mapInArrow(partial(_enter, width, cosine), f"{kinds}, keys array<long>").withColumn("keys", F.array_distinct("keys")))
 
-    crowded = entered.select(F.explode("keys").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK)
+    crowded = materialize(entered.select(F.explode("keys").alias("bucket")).groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > BLOCK))
+    if crowded.count() <= BROADCAST_ROWS:
+        crowded = F.broadcast(crowded)
     blocks = F.coalesce(F.ceil(F.col("n") / BLOCK), F.lit(1)).cast("int")
     placed = (
         entered.withColumn("bucket", F.explode("keys")).join(crowded, "bucket", "left")
