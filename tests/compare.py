@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import importlib
 import math
+import pkgutil
 from pathlib import Path
 
 import duckdb
 
-TABLES = ["listing_rows", "ad_pages", "vacancy_rows", "api_pages", "bus_routes", "route_lines"]
+from urbanlens import plans, streaming
+
+TABLES = [
+    "listing_rows", "ad_pages", "vacancy_rows", "api_pages", "bus_routes", "route_lines", "card_fetches", "page_fetches", "events",
+]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -49,3 +55,13 @@ def assert_same_rows(spark_cols, spark_rows, ref_cols, ref_rows, rel=1e-9):
     for ra, rb in zip(a, b):
         ok = all(close(x, y, rel=rel) for x, y in zip(ra, rb))
         assert ok, f"rows differ:\n  spark: {ra}\n  duckdb: {rb}"
+
+
+def find_query(name: str):
+    """The library's query of that name, whichever module holds it."""
+    for package in (plans, streaming):
+        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+            query = getattr(importlib.import_module(module.name), name, None)
+            if callable(query):
+                return query
+    raise LookupError(name)

@@ -2,21 +2,17 @@
 
 import pytest
 
-from compare import assert_same_rows, duckdb_rows
+from compare import assert_same_rows, duckdb_rows, find_query
 from urbanlens.plans import transit, vacancies
-from urbanlens.plans.transit import routes
-from urbanlens.plans.vacancies import jobs
 
-CASES = [("vacancies", n, getattr(jobs, n)) for n in vacancies.reference_names()] + [
-    ("transit", n, getattr(routes, n)) for n in transit.reference_names()
-]
+CASES = [("vacancies", n) for n in vacancies.reference_names()] + [("transit", n) for n in transit.reference_names()]
 DOMAINS = {"vacancies": vacancies, "transit": transit}
 
 
-@pytest.mark.parametrize("domain,name,query", CASES, ids=[c[1] for c in CASES])
+@pytest.mark.parametrize("domain,name", CASES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_query_matches_reference(spark, request, domain, name, query, which):
     data_dir = request.getfixturevalue(which)
-    df = query(spark, data_dir)
+    df = find_query(name)(spark, data_dir)
     ref_cols, ref_rows = duckdb_rows(data_dir, DOMAINS[domain].reference(name))
     assert_same_rows(df.columns, df.collect(), ref_cols, ref_rows)

@@ -7,11 +7,14 @@ Each job reads the stored tables under ``data_dir`` and writes under ``out_dir``
     build-listings    listings built from stored pages (CSV with BOM) and their completeness report
     vacancies         flattened API records as JSON Lines, cleaned vacancies as CSV
     bus-routes        the per-depot summary as CSV
+    rental-report     the tables behind all rental dashboards and an index of them, as Parquet
+    crawl-plan        the requests of the next crawl as CSV
 
 These read a user's own files instead, given by path:
 
     listings-from-csv    a listings CSV file; writes what clean-listings writes
     vacancies-from-json  a file with a JSON array of vacancies; writes cleaned vacancies as CSV
+    merge-crawls         a folder of listings CSV files, one per crawl; writes one record per ad
     depot-report         a folder of raw route files; writes the per-depot summary as CSV
 
 Run as ``python -m urbanlens <job> <source> <out_dir>``.
@@ -24,8 +27,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from urbanlens.plans import crawl
 from urbanlens.plans.listings import pages
-from urbanlens.plans.rentals import cleaning
+from urbanlens.plans.rentals import cleaning, report, sightings
 from urbanlens.plans.transit import routes
 from urbanlens.plans.vacancies import jobs as vacancy_jobs
 from urbanlens.session import build_session
@@ -96,17 +100,32 @@ def depot_report_job(spark: SparkSession, folder: str, out_dir: str) -> None:
     )
 
 
+def merge_crawls_job(spark: SparkSession, folder: str, out_dir: str) -> None:
+    sightings.listings_from_crawl_files(spark, folder).write.mode("overwrite").parquet(os.path.join(out_dir, "ads.parquet"))
+
+
+def rental_report_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    report.write_report(spark, data_dir, out_dir)
+
+
+def crawl_plan_job(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    write_csv(crawl.crawl_plan(spark, data_dir), os.path.join(out_dir, "crawl_plan"))
+
+
 JOBS = {
     "clean-listings": clean_listings_job,
     "clean-vacancies": clean_vacancies_job,
     "build-listings": build_listings_job,
     "vacancies": vacancies_job,
     "bus-routes": bus_routes_job,
+    "rental-report": rental_report_job,
+    "crawl-plan": crawl_plan_job,
 }
 # Jobs that read a user's own files.
 FILE_JOBS = {
     "listings-from-csv": listings_from_csv_job,
     "vacancies-from-json": vacancies_from_json_job,
+    "merge-crawls": merge_crawls_job,
     "depot-report": depot_report_job,
 }
 

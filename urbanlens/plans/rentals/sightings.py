@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from urbanlens.functions.text import dated_posting, nonempty, plain_decimal, utc_date
 from urbanlens.plans.rentals.cleaning import (
     CONVENTIONAL_UNITS,
+    LISTING_FIELDS,
     NUMERIC_COLUMNS,
     PRICE_CAP,
     clean_listings_frame,
     ue_rows,
 )
+from urbanlens.sources.files import read_text_csv
 from urbanlens.sources.tables import CARD_FETCHES, LISTING_ROWS, read_table
 
 # Attributes that an ad keeps from its latest sighting that states them.
@@ -28,34 +30,51 @@ def with_fetch_time(listings: DataFrame, fetches: DataFrame) -> DataFrame:
     return listings.join(fetches.select("row_id", "fetched_at"), "row_id", "left")
 
 
-def register_ads(listings: DataFrame, fetches: DataFrame) -> DataFrame:
-    """One row per ad url with its latest known values and when it was first and last seen.
+def fold_sightings(seen: DataFrame, time: str, place: str) -> DataFrame:
+    """One row per ad url with its latest known values and the first and last ``time`` it was seen.
 
-    Sightings are ordered by fetch time, then row_id; those without a time come
+    Sightings are ordered by ``time``, then ``place``; those without a time come
     first. Price and currency come together from the latest sighting with a usable
     price; every other attribute from the latest one that states it. Each value is
     a grouped maximum, so an ad seen very often is combined before the shuffle.
     """
-    seen = with_fetch_time(listings.where(nonempty(F.col("url")).isNotNull()), fetches)
     price = plain_decimal(F.col("price"))
     currency = F.coalesce("currency", F.lit(CONVENTIONAL_UNITS))
 
     def latest(present: Column, *values: Column) -> Column:
-        return F.max(F.when(present, F.struct("fetched_at", "row_id", *values)))
+        return F.max(F.when(present, F.struct(time, place, *values)))
 
     def attribute(name: str) -> Column:
         value = plain_decimal(F.col(name)) if name in NUMERIC_COLUMNS else nonempty(F.col(name))
         return latest(value.isNotNull(), value.alias("value")).alias(f"_{name}")
 
-    folded = seen.groupBy("url").agg(
+    folded = seen.where(nonempty(F.col("url")).isNotNull()).groupBy("url").agg(
         F.count(F.lit(1)).alias("sightings"),
-        F.min("fetched_at").alias("first_seen"),
-        F.max("fetched_at").alias("last_seen"),
+        F.min(time).alias("_first"),
+        F.max(time).alias("_last"),
         latest((price > 0) & (price < PRICE_CAP), price.alias("price"), currency.alias("currency")).alias("_offer"),
         *[attribute(name) for name in REGISTER_ATTRIBUTES],
     )
     title, *others = [F.col(f"_{name}.value").alias(name) for name in REGISTER_ATTRIBUTES]
-    return folded.select("url", "sightings", "first_seen", "last_seen", title, "_offer.price", "_offer.currency", *others)
+    return folded.select("url", "sightings", "_first", "_last", title, "_offer.price", "_offer.currency", *others)
+
+
+def register_ads(listings: DataFrame, fetches: DataFrame) -> DataFrame:
+    """One current record per ad, its sightings ordered by fetch time and row_id."""
+    seen = with_fetch_time(listings.where(nonempty(F.col("url")).isNotNull()), fetches)
+    return fold_sightings(seen, "fetched_at", "row_id").withColumnsRenamed({"_first": "first_seen", "_last": "last_seen"})
+
+
+def listings_from_crawl_files(spark: SparkSession, folder: str) -> DataFrame:
+    """One current record per ad from a folder of listings files, one per crawl, whose columns may differ.
+
+    The day of a crawl is read from the name ``listings-YYYY-MM-DD.csv``; a file
+    without one comes before all others.
+    """
+    rows = read_text_csv(spark, folder, LISTING_FIELDS, keep=("file", "split", "record"))
+    day = F.try_to_date(F.nullif(F.regexp_extract("file", r"listings-(\d{4}-\d\d-\d\d)\.csv", 1), F.lit("")), "yyyy-MM-dd")
+    seen = rows.select(*LISTING_FIELDS, day.alias("day"), F.struct("file", "split", "record").alias("place"))
+    return fold_sightings(seen, "day", "place").withColumnsRenamed({"_first": "first_day", "_last": "last_day"})
 
 
 def ad_register(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ UTF-8 byte-order mark. JSON is written as JSON Lines with explicit nulls.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from urbanlens.checkpoints import materialize
+from urbanlens.sources.records import csv_records, json_array_pieces
+
 BOM = "\ufeff"
 
 # Options shared by the CSV reader and writer.
@@ -47,42 +50,44 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, mode: str = "overwrit
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed UTF-8 CSV, with or without a byte-order mark.
+    """Read headed UTF-8 CSV, with or without a byte-order mark, into the named and typed columns.
 
-    Empty cells and the usual missing-value tokens become null. Cells may span
-    lines when quoted.
+    Empty cells and the usual missing-value tokens become null, as do columns that
+    a file lacks and values that don't fit the type.
     """
-    raw_schema = T.StructType([T.StructField(f.name, T.StringType(), True) for f in schema.fields])
-    df = (
-        spark.read.options(**_CSV_OPTIONS)
-        .option("multiLine", "true")
-        .option("mode", "PERMISSIVE")
-        .schema(raw_schema)
-        .csv(path)
-    )
-    cols = []
-    for i, field in enumerate(schema.fields):
-        c = F.col(field.name)
-        if i == 0:
-            c = F.regexp_replace(c, "^" + BOM, "")
-        c = F.when(~c.isin(*NA_TOKENS), c)
-        if not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
-
-
-def read_text_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """The named columns of headed UTF-8 CSV as unchanged text, whatever their order in the file.
-
-    Empty cells and columns that the file lacks are null. Quoted cells may span
-    lines, so a file can't be split: parallelism comes from the number of files.
+    known = lambda field: F.when(~F.col(field.name).isin(*NA_TOKENS), F.col(field.name))
+    return read_text_csv(spark, path, [f.name for f in schema.fields]).select(
+        *[(known(f) if isinstance(f.dataType, T.StringType) else known(f).try_cast(f.dataType)).alias(f.name) for f in schema.fields])
+
+
+def read_text_csv(spark: SparkSession, path: str, columns: list[str], keep: tuple[str, ...] = ()) -> DataFrame:
+    """The named columns of headed UTF-8 CSV as unchanged text, whatever their order in each file.
+
+    Names are compared without regard to case. Empty cells and columns that a file
+    lacks are null. Quoted cells may span lines; large files are read by many tasks
+    all the same. ``keep`` passes on ``file``, ``split`` and ``record``, which give a
+    record's place: its file, and the order (split, record) in it.
     """
-    table = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").csv(path)
-    table = table.toDF(*[name.removeprefix(BOM).strip('"') for name in table.columns])
-    return table.select(*[
-        (F.nullif(F.col(c), F.lit("")) if c in table.columns else F.lit(None).cast("string")).alias(c) for c in columns
-    ])
+    records = csv_records(spark, path)
+    first = records.where("split = 0").groupBy("file").agg(F.min(F.struct("record", "text")).alias("first"))
+    first = materialize(first.select("file", "first.record", F.ltrim(F.col("first.text"), F.lit(BOM)).alias("text")))
+    # No header has more fields than commas and one.
+    commas = first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0
+    headers = _with_cells(first, commas + 1).select(
+        "file", F.col("record").alias("_header"), F.transform("_cells", F.lower).alias("_names"))
+    cells = _with_cells(
+        records.join(headers, "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
+    place = lambda name: F.array_position("_names", F.lit(name.lower()))
+    return cells.select(*keep, *[
+        F.when(place(c) > 0, F.nullif(F.get("_cells", (place(c) - 1).cast("int")), F.lit(""))).alias(c) for c in columns])
+
+
+def _with_cells(records: DataFrame, n: int) -> DataFrame:
+    """Add ``_cells``: the first ``n`` cells of each record's ``text``."""
+    names = [f"c{i}" for i in range(n)]
+    row = F.from_csv(F.regexp_replace("text", r"\r\z", ""), ", ".join(f"{c} string" for c in names),
+                     {**_CSV_OPTIONS, "header": "false", "multiLine": "true"})
+    return records.withColumn("_row", row).withColumn("_cells", F.array(*[F.col(f"_row.{c}") for c in names])).drop("_row", "text")
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -91,12 +96,20 @@ def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_json_array_files(spark: SparkSession, path: str, item_schema: T.StructType) -> DataFrame:
-    """Read files that each hold one JSON array of records, keeping record order.
+    """Records of files that each hold one JSON array of objects, with ``file`` and 0-based ``position``.
 
-    Returns the records with ``file`` and 0-based ``position``. A single array
-    file cannot be split, so parallelism comes from the number of files.
+    A file whose records stand on lines of their own is read by many tasks. The
+    records are written once to the checkpoint folder, where they are counted per
+    split; those counts give the positions.
     """
-    raw = spark.read.text(path, wholetext=True).withColumn("file", F.input_file_name())
-    items = F.from_json("value", T.ArrayType(item_schema))
-    exploded = raw.select("file", F.posexplode(items).alias("position", "item"))
-    return exploded.select("file", "position", "item.*")
+    pieces = json_array_pieces(spark, path)
+    body = F.btrim(F.col("text"), F.lit(" \t\r\n,[]" + BOM))
+    items = F.when(body != "", F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(item_schema)))
+    parsed = pieces.select("file", "split", "record", items.alias("items")).withColumn("n", F.greatest(F.size("items"), F.lit(0)))
+    inside = Window.partitionBy("file", "split").orderBy("record").rowsBetween(Window.unboundedPreceding, -1)
+    counted = materialize(parsed.withColumn("_before", F.coalesce(F.sum("n").over(inside), F.lit(0))).where("n > 0"))
+    earlier = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counted.groupBy("file", "split").agg(F.sum("n").alias("_n")).select(
+        "file", "split", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    exploded = counted.join(offsets, ["file", "split"]).select("file", "_before", "_offset", F.posexplode("items").alias("at", "item"))
+    return exploded.select("file", (F.col("_offset") + F.col("_before") + F.col("at")).cast("int").alias("position"), "item.*")
