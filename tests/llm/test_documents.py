@@ -187,6 +187,14 @@ def test_verbatim_copies_of_short_items_and_items_full_of_slots(spark):
         (d, i, len(items[i].split()), True) for d, i in ((0, 0), (1, 1), (2, 2), (3, 3), (4, 3), (5, 1))}
 
 
+def test_short_and_dense_items_with_other_numbers(spark):
+    # Made-up questions and documents; the last document only has the numbers in common.
+    items = ["Add 5 km 200 m 30 cm and 7 km 450 m 80 cm", "What is 12 times 7?", "Sum 4 kg 2 g 3 mg 5 kg 9 g 7 mg 8 kg 1 g and tell what remains of 6 kg after that"]
+    texts = ["Try this: add 6 km 300 m 40 cm and 8 km 550 m 90 cm now.", "They ask what is 13 times 8? Then", items[2].replace("4 kg", "44 kg").replace("1 g", "17 g"), "12 apples and 7 km 5 m away"]
+    found = leaks.find_leaks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.exact) for r in found.collect()} == {(0, 0, False), (1, 1, False), (2, 2, False)}
+
+
 def test_toxicity_on_held_out_rows(spark):
     rnd = random.Random(2)
     calm, rude = [f"word{i}" for i in range(300)], ["oafish", "lout", "dolt"]  # mild words, made up as insults

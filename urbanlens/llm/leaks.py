@@ -9,10 +9,11 @@ may become the same. Where the windows together hold the whole question, all
 count. Those of the same alignment form one passage.
 
 Windows with fewer than ``PLAIN`` ordinary words say too little as templates.
-They are joined by their words in lower case, as are all windows with slots, and
-items that are shorter than a window as a whole. So verbatim copies are always
-found, and an item of one word is found wherever that word stands. Null texts
-count as empty. Repeated rows of either table give their result once per pair of ids.
+Where an item has such, windows of up to ``LONG_WINDOW`` words are joined as well. An
+item shorter than a window is joined as a whole, as a template if it has ``FEW``
+ordinary words. Windows with slots and short items are also joined by their words in
+lower case. So verbatim copies are always found, and an item of one word is found
+wherever that word stands. Null texts count as empty. Repeated rows of either table give their result once per pair of ids.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanlens.llm.common import small_batches
+from urbanlens.llm.common import materialize, small_batches
 
 WINDOW = 8
 PLAIN = 5
+FEW = 3
+LONG_WINDOW = 16
+#: Size of the table by which tasks drop windows that no item has, before these are joined.
+TABLE_BITS = 23
 UNITS = frozenset(
     "mm cm m km mg g kg t ml l s sec min h hr hrs ms inch inches ft feet yd mile miles oz lb lbs gallon gallons "
     "meter meters metre metres gram grams kilogram kilograms liter liters litre litres second seconds minute minutes "
@@ -61,18 +66,21 @@ class _Codes(dict):
 
     def __missing__(self, token: str) -> int:
         # Most tokens are plain words, at most with a mark behind.
-        word = token.rstrip(".,;:!?")
-        if not word.isalpha():
-            word = _EDGE.sub("", _JUNK.sub("", token))
-        if not word:
-            code = 0
-        elif _NUMBER.fullmatch(word):
-            code = _NUM | _SLOT
-        elif word.lower() in UNITS:
-            code = _UNIT | _SLOT
+        word = token if token.isalpha() else token.rstrip(".,;:!?")
+        if word.isalpha():
+            small = word.lower()
+            code = _UNIT | _SLOT if small in UNITS else _code(small) | (_CAPITAL if word[0].isupper() else 0)
         else:
-            code = _code(word.lower()) | (_CAPITAL if word[0].isupper() else 0)
-        if code and token.rstrip("\"')]}»”*#&$%")[-1:] in (".", "!", "?", ":", "…"):
+            word = _EDGE.sub("", _JUNK.sub("", token))
+            if not word:
+                code = 0
+            elif _NUMBER.fullmatch(word):
+                code = _NUM | _SLOT
+            elif word.lower() in UNITS:
+                code = _UNIT | _SLOT
+            else:
+                code = _code(word.lower()) | (_CAPITAL if word[0].isupper() else 0)
+        if code and word is not token and token.rstrip("\"')]}»”*#&$%")[-1:] in (".", "!", "?", ":", "…"):
             code |= _END
         if len(self) > 100_000:
             self.clear()
@@ -103,62 +111,72 @@ def _hashes(code: np.ndarray, size: int) -> np.ndarray:
     return total.view(np.int64)
 
 
-def windows(code: np.ndarray, plain: np.ndarray, slot: np.ndarray, short: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """Start (in words) and hash of each window: as a template if it has enough ordinary words, by its words if it has slots.
+def windows(code: np.ndarray, plain: np.ndarray, slot: np.ndarray, sizes: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and size (in words) and hash of each window: as a template if it says enough, by its words if it has slots.
 
-    Runs of the lengths in ``short`` are hashed by their words.
+    Besides the usual windows there are those of the given ``sizes``.
     """
-    starts, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    if len(code) >= WINDOW:
-        slots = np.concatenate([[0], np.cumsum(slot)])
-        slots = slots[WINDOW:] - slots[:-WINDOW]
-        for values, chosen in ((code, slots <= WINDOW - PLAIN), (plain, slots > 0)):
-            if chosen.any():
-                starts.append(np.flatnonzero(chosen)), hashes.append(_hashes(values, WINDOW)[chosen])
-    for size in short:
-        found = _hashes(plain, size)
-        starts.append(np.arange(len(found))), hashes.append(found)
-    return np.concatenate(starts), np.concatenate(hashes)
-
-
-def _template_windows(table: DataFrame, key: str, short: list[int] | None = None) -> DataFrame:
-    """(id, start, hash) of all windows; without ``short``, a text shorter than a window counts as one."""
+    found = [np.zeros((3, 0), np.int64)]
+    slots = np.concatenate([[0], np.cumsum(slot)])
+    for size in {WINDOW, *sizes}:
+        if len(code) >= size:
+            inside = slots[size:] - slots[:-size]
+            enough = inside <= WINDOW - PLAIN if size == WINDOW else (inside > 0) & ((size - inside >= FEW) | (size > WINDOW))
+            for values, chosen in ((code, enough), (plain, (inside > 0) | (size < WINDOW))):
+                if size <= WINDOW or values is code:
+                    start = np.flatnonzero(chosen)
+                    found.append(np.stack([start, np.full(len(start), size), _hashes(values, size)[start]]))
+    return tuple(np.concatenate(found, 1))
+
+
+def extra_sizes(slot: np.ndarray) -> list[int]:
+    """Sizes of further windows that an item needs: its own if it is short, and a longer one where slots are dense."""
+    if 0 < len(slot) < WINDOW:
+        return [len(slot)]
+    slots = np.concatenate([[0], np.cumsum(slot)])
+    dense = len(slot) >= WINDOW and (slots[WINDOW:] - slots[:-WINDOW] > WINDOW - PLAIN).any()
+    return [min(len(slot), LONG_WINDOW)] if dense and len(slot) > WINDOW else []
+
+
+def _template_windows(table: DataFrame, key: str, sizes: list[int] | None = None, wanted: np.ndarray | None = None) -> DataFrame:
+    """(id, start, size, hash) of all windows, or of those whose hash may be ``wanted``; without ``sizes`` a text chooses its own."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         for batch in small_batches(batches):
-            ids, texts = batch.column("id"), batch.column("text").to_pylist()
-            row, starts, hashes = [], [], []
-            for i, text in enumerate(texts):
-                code, plain, _, slot = template((text or "").split(), codes)
-                own = [len(code)] if 0 < len(code) < WINDOW else []
-                start, found = windows(code, plain, slot, own if short is None else short)
-                row.append(np.full(len(start), i)), starts.append(start), hashes.append(found)
-                if sum(map(len, starts[-64:])) > 200_000:
-                    yield output(ids, row, starts, hashes)
-                    row, starts, hashes = [], [], []
-            if row:
-                yield output(ids, row, starts, hashes)
-
-    def output(ids, row, starts, hashes):
+            ids, held, total = batch.column("id"), [], 0
+            for i, text in enumerate(batch.column("text")):
+                code, plain, _, slot = template((text.as_py() or "").split(), codes)
+                found = np.stack(windows(code, plain, slot, extra_sizes(slot) if sizes is None else sizes))
+                if wanted is not None:
+                    place = found[2].view(np.uint64) >> np.uint64(64 - TABLE_BITS)
+                    found = found[:, (wanted[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) > 0]
+                held.append((np.full(found.shape[1], i), found))
+                total += found.shape[1]
+                if total > 200_000:
+                    yield output(ids, held)
+                    held, total = [], 0
+            if held:
+                yield output(ids, held)
+
+    def output(ids, held):
+        start, size, code = np.concatenate([f for _, f in held], 1)
         return pa.RecordBatch.from_arrays(
-            [ids.take(pa.array(np.concatenate(row))), pa.array(np.concatenate(starts).astype(np.int32)), pa.array(np.concatenate(hashes))],
-            ["id", "start", "hash"])
+            [ids.take(pa.array(np.concatenate([i for i, _ in held]))), pa.array(start.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(code)],
+            ["id", "start", "size", "hash"])
 
     kind = table.schema[key].dataType.simpleString()
-    return table.select(F.col(key).alias("id"), "text").mapInArrow(rows, f"id {kind}, start int, hash long")
-
-
-def _short_lengths(benchmark: DataFrame) -> list[int]:
-    """The lengths in words, below a window, that items have."""
+    return table.select(F.col(key).alias("id"), "text").mapInArrow(rows, f"id {kind}, start int, size int, hash long")
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _Codes()
-        for batch in small_batches(batches):
-            sizes = {sum(codes[t] != 0 for t in (text or "").split()) for text in batch.column("text").to_pylist()}
-            yield pa.RecordBatch.from_arrays([pa.array(sorted(sizes & set(range(1, WINDOW))), pa.int32())], ["words"])
 
-    return sorted(r.words for r in benchmark.select("text").mapInArrow(rows, "words int").distinct().collect())
+def _bit_table(items: DataFrame) -> np.ndarray:
+    """A table of 2^``TABLE_BITS`` bits, set where an item has a hash; its size doesn't depend on the items."""
+    place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    words = items.groupBy(F.shiftright(place, 6).cast("int").alias("word")).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(hash, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
+    table = np.zeros(1 << (TABLE_BITS - 6), np.int64)
+    for r in words.toLocalIterator():
+        table[r.word] = r.bits
+    return table.view(np.uint64)
 
 
 def _words(text: str) -> tuple[list[str], list[int]]:
@@ -168,20 +186,20 @@ def _words(text: str) -> tuple[list[str], list[int]]:
     return [tokens[i] for i in at.tolist()], np.flatnonzero(slot).tolist()
 
 
-def passage(question: str, document: str, starts: list[int], shift: int) -> tuple[int, int, bool] | None:
-    """First word in the document, words and exactness of what the windows at ``starts`` share; None if none counts."""
+def passage(question: str, document: str, spans: list[dict], shift: int) -> tuple[int, int, bool] | None:
+    """First word in the document, words and exactness of what the windows ``spans`` share; None if none counts."""
     (ours, slots), (theirs, _) = _words(question), _words(document)
     pairs = {i: (_word(ours[i]), _word(theirs[i + shift])) for i in slots if 0 <= i + shift < len(theirs)}
-    covered = lambda starts: {i for s in starts for i in range(s, min(s + WINDOW, len(ours)))}
+    covered = lambda spans: {i for s in spans for i in range(s["start"], min(s["start"] + s["size"], len(ours)))}
 
-    def consistent(start: int) -> bool:
+    def consistent(span: dict) -> bool:
         """Whether each slot value in the window stands for one value of the document."""
-        found = {pairs[i] for i in covered([start]) if i in pairs}
+        found = {pairs[i] for i in covered([span]) if i in pairs}
         return len(found) == len({a for a, _ in found})
 
-    if len(covered(starts)) < len(ours):
-        starts = [s for s in starts if consistent(s)]
-    places = covered(starts)
+    if len(covered(spans)) < len(ours):
+        spans = [s for s in spans if consistent(s)]
+    places = covered(spans)
     return (min(places) + shift, len(places), all(a == b for i, (a, b) in pairs.items() if i in places)) if places else None
 
 
@@ -191,15 +209,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``start`` is the word of the document where the passage begins, ``words`` the
     template words it covers, ``exact`` whether its slots hold the same values.
     """
-    items = _template_windows(benchmark, "item_id").select("hash", F.col("id").alias("item_id"), F.col("start").alias("item_start"))
-    hits = _template_windows(docs, "doc_id", _short_lengths(benchmark)).join(items, "hash").withColumn("shift", F.col("start") - F.col("item_start"))
-    passages = hits.groupBy(F.col("id").alias("doc_id"), "item_id", "shift").agg(F.collect_set("item_start").alias("starts"))
+    items = materialize(_template_windows(benchmark, "item_id"))
+    sizes = sorted(r.size for r in items.select(F.col("size")).distinct().collect() if r.size != WINDOW)
+    span = F.struct("start", "size").alias("span")
+    hits = _template_windows(docs, "doc_id", sizes, _bit_table(items)).join(
+        items.select("hash", "size", F.col("id").alias("item_id"), span), ["hash", "size"]).withColumn("shift", F.col("start") - F.col("span.start"))
+    passages = hits.groupBy(F.col("id").alias("doc_id"), "item_id", "shift").agg(F.collect_set("span").alias("spans"))
     texts = docs.select("doc_id", F.col("text").alias("document")).join(passages, "doc_id").join(
         benchmark.select("item_id", F.col("text").alias("question")), "item_id")
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            found = [passage(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("question", "document", "starts", "shift")))]
+            found = [passage(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("question", "document", "spans", "shift")))]
             start, words, exact = zip(*(f or (None, None, None) for f in found)) if found else ((), (), ())
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), batch.column("item_id"), pa.array(start, pa.int32()), pa.array(words, pa.int32()), pa.array(exact, pa.bool_()),
