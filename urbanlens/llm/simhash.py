@@ -125,7 +125,7 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def near_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints within two bits of each other."""
-    keys = prints.mapInArrow(_keys, "key long, fingerprint long")
+    keys = materialize(prints.mapInArrow(_keys, "key long, fingerprint long"))
     crowded = keys.groupBy("key").count().where(F.col("count") > CROWD).select("key")
     few = keys.join(crowded, "key", "left_anti")
     left, right = few.withColumnRenamed("fingerprint", "a"), few.withColumnRenamed("fingerprint", "b")

@@ -28,18 +28,16 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from urbanlens.llm.common import slices, small_batches, text_key
 
 LENGTH = 200
 #: Key bytes of each pass but the last; the last pass compares whole windows.
 DEPTHS = (100, 185)
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _POSITION = np.uint64((1 << 26) - 1)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
@@ -72,7 +70,7 @@ class _Hashes:
     """Hashes of any substrings of a buffer, from one table of prefix sums."""
 
     def __init__(self, data: np.ndarray):
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(19, int(len(data)).bit_length())
         self.up, self.down = _powers(size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(_BYTE_CODES[data] * self.up[: len(data)], out=self.sums[1:])
@@ -236,8 +234,8 @@ def _answered(runs: DataFrame) -> DataFrame:
     )
 
 
-def _cut(length: int):
-    """Repeated byte spans of each text, and its other bytes."""
+def _cut(length: int, whole_characters: bool):
+    """Repeated byte spans of each text, and its other bytes; a character that a span cuts in two can go with the span."""
     schema = pa.schema([("text_id", pa.int64()), ("n_bytes", pa.int64()), ("starts", pa.list_(pa.int64())),
                         ("ends", pa.list_(pa.int64())), ("kept", pa.binary())])
 
@@ -250,7 +248,8 @@ def _cut(length: int):
                 start, end = _merged(*(np.array(x, np.int64) for x in (zip(*spans) if spans else ((), ()))))
                 start, end = start.tolist(), end.tolist()
                 sizes.append(len(data)), starts.append(start), ends.append(end)
-                kept.append(b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)])))
+                rest = b"".join(data[a:b] for a, b in zip([0, *end], [*start, len(data)]))
+                kept.append(rest.decode("utf-8", "ignore").encode() if whole_characters and start else rest)
             columns = (batch.column("text_id"), sizes, starts, ends, kept)
             yield pa.RecordBatch.from_arrays(
                 [c if isinstance(c, pa.Array) else pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
@@ -259,7 +258,7 @@ def _cut(length: int):
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, depths: tuple[int, ...] | None = None,
-                   text: str = "text") -> DataFrame:
+                   text: str = "text", whole_characters: bool = False) -> DataFrame:
     """One row per distinct text: ``text_id`` (its content key), ``n_bytes``, the
     maximal repeated byte spans as ``starts`` and ``ends``, and the ``kept`` bytes."""
     depths = (*(depths or (d * length // LENGTH for d in DEPTHS)), length)
@@ -272,7 +271,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, depths: tuple[int, ...
     for depth in depths[1:]:
         marked = texts.join(found.hint("shuffle_hash"), "text_id")
         found = _answered(marked.mapInArrow(_ask(length, depth, True), _RUNS_DDL))
-    return texts.join(found.hint("shuffle_hash"), "text_id", "left").mapInArrow(_cut(length), _SPANS_DDL)
+    return texts.join(found.hint("shuffle_hash"), "text_id", "left").mapInArrow(_cut(length, whole_characters), _SPANS_DDL)
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -282,8 +281,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     repeated passage stay as they are, also when their text is null or empty;
     documents of which nothing is left go. ``n_chars``, where there is one, follows the text.
     """
-    spans = repeated_spans(docs, length).where(F.size("starts") > 0)
-    kept = spans.select(F.col("text_id").alias("_text_id"), _whole_characters("kept").alias("_kept"))
+    spans = repeated_spans(docs, length, whole_characters=True).where(F.size("starts") > 0)
+    kept = spans.select(F.col("text_id").alias("_text_id"), F.col("kept").cast("string").alias("_kept"))
     joined = docs.join(kept.hint("shuffle_hash"), text_key() == F.col("_text_id"), "left").where("_kept is null or _kept <> ''")
     text = F.coalesce("_kept", "text")
     new = {"text": text}
@@ -292,11 +291,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     return joined.select(*(new.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns))
 
 
-@F.pandas_udf(StringType())
-def _whole_characters(data: pd.Series) -> pd.Series:
-    return data.map(lambda x: bytes(x).decode("utf-8", "ignore"))
-
-
 def repeated_span_digests(spark, data_dir: str) -> DataFrame:
     """Per document: bytes, repeated bytes of strings of 200 bytes, spans, and a digest of the rest."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
