@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -75,3 +76,22 @@ def test_conversations_read_back(spark):
     assert (got[1].n_turns, got[1].loss_chars, got[1].loss_sha256) == (3, len(learned), sha(learned))
     assert got[1].turns_sha256 == sha("".join(f"{r}\n{t}\n" for _, _, r, t in turns[:3]))
     assert (got[2].loss_chars, got[3].loss_chars, got[3].turns_sha256) == (0, 0, sha("\n<|im_start|>assistant ok\n"))
+
+
+def test_comments_footers_and_boxes_inside_an_article_go(spark):
+    # Made-up pages whose articles hold what readers and the site added; some names come second or are part of a longer one.
+    extras = [
+        "<div class='comments'><p>{}</p></div>", "<div class='post-comments wide'><p>{}</p></div>", "<footer><p>{}</p></footer>", "<div class='box newsletter'>{}</div>",
+        "<section role=complementary>{}</section>", "<div class=\"col-4 sidebar\"><ul><li>{}</li></ul></div>", "<form>{}</form>", "<div class='site-footer'>{}</div>",
+    ]
+    said = " ".join(["So very true and well said by all of you"] * 3)
+    page = "<article><p>Opening words</p>" + "".join(e.format(said) for e in extras) + "<p>Closing words</p></article>" + "".join(e.format(said) for e in extras)
+    rows = spark.createDataFrame([(i, "u", page) for i in range(40)], "page_id long, url string, html string").withColumn("text", F.lit("clash"))
+    assert {r.text for r in main_text.extract_main_text(rows).collect()} == {"Opening words\nClosing words"}
+
+
+@pytest.mark.parametrize("piece", ["<a", "<script", "<!", "<a '", "<p class="])
+def test_broken_tags_take_linear_time(piece):
+    start = time.process_time()
+    main_text.main_text("<article>" + piece * (1_000_000 // len(piece)), {})
+    assert time.process_time() - start < 8

@@ -10,9 +10,10 @@ less than a word, so only shorter texts beside it can be lost.
 
 The weights come from labelled pages: pages whose markup names their article.
 They are log odds of an element inside against outside of it, fitted on at most
-``TRAINING_PAGES`` pages. Elements whose tag or whole class name stands for menus,
-notices, comments and the like count as outside, unless these pages show them
-inside. Adverts, asides, menus and controls are never main text, even inside.
+``TRAINING_PAGES`` pages. Headers, promotions and links to share count as outside,
+unless these pages show them inside. Elements whose tag or any class name stands for
+menus, sidebars, footers, notices, adverts, forms or comments are never main text,
+not even inside an article.
 
 Scripts, styles, comments and the head never count. Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by a
@@ -41,13 +42,15 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr".split())
 #: Never main text, wherever they stand.
-CUT_TAGS = frozenset("nav aside form button select menu dialog iframe".split())
-CUT_CLASSES = frozenset("ad ads advert adverts advertisement sponsor sponsored".split())
+CUT_TAGS = frozenset("nav aside footer form button select menu dialog iframe".split())
+CUT_CLASSES = frozenset(
+    "ad ads advert adverts advertisement sponsor sponsored banner breadcrumb breadcrumbs comment comments complementary contentinfo cookie cookies "
+    "footer form login menu modal nav navbar navigation newsletter notice popup search sidebar subscribe".split())
+#: These also count as one part of a longer class name, like ``site-footer``.
+CUT_PARTS = frozenset("advert advertisement sponsored breadcrumb breadcrumbs comment comments cookie cookies footer navbar newsletter sidebar".split())
 #: Main text only where the labelled pages show it.
-OUTSIDE_TAGS = frozenset("header footer fieldset".split())
-OUTSIDE_CLASSES = frozenset(
-    "banner breadcrumb breadcrumbs comment comments cookie cookies footer form header login menu modal nav navbar navigation newsletter "
-    "notice popup promo related share sharing sidebar social subscribe widget".split())
+OUTSIDE_TAGS = frozenset("header fieldset".split())
+OUTSIDE_CLASSES = frozenset("header promo related share sharing social widget".split())
 #: Elsewhere an id is mostly the anchor of a heading or section.
 NAMED_BY_ID = frozenset("div ul ol table".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -55,9 +58,19 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 SELF_CLOSING = frozenset("p li dt dd tr td th option".split())
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|head|template|noscript|textarea|svg|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.S | re.I)
-_CLASS = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*[\"']?\s*([\w-]+)", re.I)
+    r"<!--.*?(?:-->|\Z)|<(script|style|head|template|noscript|textarea|svg|title)\b[^<>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][\w:-]*)((?:\"[^\"]*\"|'[^']*'|[^<>\"'])*)>|<[!?][^<>]*>|[^<]+|<", re.S | re.I)
+_NAMES = re.compile(r"(?<![\w-])(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
+
+
+def _named(tag: str, attributes: str) -> str:
+    """The element with the name that tells most: one that stands for menus, comments and the like, or else its first."""
+    names = [n for kind, *values in _NAMES.findall(attributes) if kind.lower() != "id" or tag in NAMED_BY_ID for n in "".join(values).lower().split()]
+    for name in names:
+        telling = name if name in CUT_CLASSES else next((part for part in re.split("[-_]+", name) if part in CUT_PARTS), None)
+        if telling:
+            return f"{tag}.{telling}"
+    return f"{tag}.{names[0]}" if names else tag
 
 
 def events(page: str, weights: dict[str, float]) -> Iterator[tuple[str, str, str, bool]]:
@@ -87,8 +100,7 @@ def events(page: str, weights: dict[str, float]) -> Iterator[tuple[str, str, str
             continue
         if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
             stack.pop()
-        named = next((m for m in _CLASS.finditer(attributes or "") if m.group(1).lower() != "id" or tag in NAMED_BY_ID), None)
-        element = f"{tag}.{named.group(2).lower()}" if named else tag
+        element = _named(tag, attributes) if attributes else tag
         # A plain block inside a menu or an advert is part of it.
         if stack and tag not in ARTICLE_TAGS and _outside(stack[-1][1], weights):
             element = stack[-1][1]
