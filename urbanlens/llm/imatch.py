@@ -8,9 +8,12 @@ are sorted, and hashed once for each of many random parts of the lexicon. Parts
 come in sizes from a half to a few thousandths of the lexicon: the large ones tell
 close copies of short documents, the small ones survive edits of long documents.
 
+The band is too narrow for short texts: documents of up to ``SHORT`` distinct terms are
+signed by all their terms that aren't common, rare ones included.
+
 The fingerprint has three hex digits for each part, ``...`` where a document has
-no term in it. A document without any term inside the band is signed by all of
-its terms. Null texts count as empty. Equal texts have equal fingerprints.
+no term in it. A document without any term to sign by is signed by all of its
+terms together. Null texts count as empty. Equal texts have equal fingerprints.
 """
 
 from __future__ import annotations
@@ -21,13 +24,14 @@ from pyspark.sql import functions as F
 from urbanlens.llm.common import materialize
 
 RARE, COMMON = 200, 10
+SHORT = 60
 LEVELS = 10
-#: Each part of a level has the terms whose hash has even parity under its mask.
-MASKS = tuple((0x9E3779B97F4A7C15 * (2 * i + 1) % (1 << 63)) & ~0xFFFF for i in range(16))
+#: Each series of parts starts with half of the lexicon and is halved ``LEVELS`` times, by other bits of the terms' hashes.
+SERIES, STRIDE = 16, 3
 DIGITS = 3
 EMPTY = "." * DIGITS
 WHOLE = -1
-PARTS = LEVELS * len(MASKS)
+PARTS = LEVELS * SERIES
 
 
 def _terms(text: str) -> F.Column:
@@ -37,36 +41,37 @@ def _terms(text: str) -> F.Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text") -> DataFrame:
-    """(term): hashes of the terms inside the band, counted over all documents."""
+    """(term, common): hashes of the terms inside the band and of the more common ones, counted over all documents."""
     total = docs.count()
     counts = docs.select(F.explode(_terms(text)).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-    return materialize(counts.where((F.col("n") * RARE >= total) & (F.col("n") * COMMON <= total)).select("term"))
+    return materialize(counts.where(F.col("n") * RARE >= total).select("term", (F.col("n") * COMMON > total).alias("common")))
 
 
 def fingerprints(texts: DataFrame, keys: list[str], terms: DataFrame, text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint`` of each text; ``keys`` tell the rows apart."""
-    # Every text also has the mark WHOLE, which carries the hash of all its terms, so none is lost in the join.
-    marked = F.broadcast(terms.union(terms.sparkSession.range(1).select(F.lit(WHOLE))))
+    # Every text also has the mark WHOLE, which carries the hash of all its terms, so none is lost.
     own = F.transform(F.col("terms"), lambda t: F.struct(t.alias("term"), t.alias("value")))
     whole = F.struct(F.lit(WHOLE).alias("term"), F.xxhash64(F.sort_array("terms")).alias("value"))
+    marked = texts.select(*keys, _terms(text).alias("terms")).select(*keys, (F.size("terms") <= SHORT).alias("short"), F.inline(F.concat(own, F.array(whole))))
+    signs = (F.col("term") == WHOLE) | ~F.coalesce("common", ~F.col("short"))
     found = (
-        texts.select(*keys, _terms(text).alias("terms"))
-        .select(*keys, F.inline(F.concat(own, F.array(whole))))
-        .join(marked, "term")
+        marked.join(F.broadcast(terms), "term", "left").where(signs)
         .groupBy(*keys)
         .agg(F.sort_array(F.collect_list(F.when(F.col("term") != WHOLE, F.col("value")))).alias("inside"),
              F.max(F.when(F.col("term") == WHOLE, F.col("value"))).alias("all"))
         .withColumn("inside", F.when(F.size("inside") > 0, F.col("inside")).otherwise(F.array("all")))
     )
-    masks = F.array(*(F.lit(m) for m in MASKS))
-    halves = F.array(*(F.lit((1 << i) - 1) for i in range(LEVELS)))
-    in_part = lambda part: F.when(F.size(part) == 0, EMPTY).otherwise(
-        F.right(F.lower(F.lpad(F.hex(F.xxhash64(part)), 16, "0")), F.lit(DIGITS)))
-    # Each transform binds an array that is read many times, so it is made once.
-    level_parts = lambda level: F.transform(masks, lambda m: F.filter(level, lambda t: F.bit_count(t.bitwiseAND(m)) % 2 == 0))
-    levels = lambda inside: F.transform(halves, lambda low: F.filter(inside, lambda t: t.bitwiseAND(low) == 0))
-    parts = F.transform(F.flatten(F.transform(F.flatten(F.transform(F.array("inside"), levels)), level_parts)), in_part)
-    return found.select(*keys, F.concat_ws("", parts).alias("fingerprint"))
+    signature = lambda part: F.when(F.size(part) == 0, EMPTY).otherwise(F.right(F.lower(F.lpad(F.hex(F.xxhash64(part)), 16, "0")), F.lit(DIGITS)))
+
+    def halved(state, bit):
+        """Keep the terms without this bit in their hash, and sign what is left."""
+        rest = F.filter(state.rest, lambda t: F.getbit(t, bit) == 0)
+        return F.struct(rest.alias("rest"), F.concat(state.signs, F.array(signature(rest))).alias("signs"))
+
+    start = F.struct(F.col("inside").alias("rest"), F.array().cast("array<string>").alias("signs"))
+    bits = lambda first: F.sequence(first, first + LEVELS - 1)
+    parts = F.transform(F.sequence(F.lit(0), F.lit(STRIDE * (SERIES - 1)), F.lit(STRIDE)), lambda first: F.aggregate(bits(first), start, halved, lambda s: s.signs))
+    return found.select(*keys, F.concat_ws("", F.flatten(parts)).alias("fingerprint"))
 
 
 def likeness(a: str, b: str) -> F.Column:
