@@ -82,7 +82,7 @@ class _Codes(dict):
                 code = _code(word.lower()) | (_CAPITAL if word[0].isupper() else 0)
         if code and word is not token and token.rstrip("\"')]}»”*#&$%")[-1:] in (".", "!", "?", ":", "…"):
             code |= _END
-        if len(self) > 100_000:
+        if len(self) > 250_000:
             self.clear()
         self[token] = code
         return code
