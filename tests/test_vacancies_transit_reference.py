@@ -11,7 +11,7 @@ DOMAINS = {"vacancies": vacancies, "transit": transit}
 
 @pytest.mark.parametrize("domain,name", CASES)
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_query_matches_reference(spark, request, domain, name, query, which):
+def test_query_matches_reference(spark, request, domain, name, which):
     data_dir = request.getfixturevalue(which)
     df = find_query(name)(spark, data_dir)
     ref_cols, ref_rows = duckdb_rows(data_dir, DOMAINS[domain].reference(name))
