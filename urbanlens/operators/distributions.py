@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from urbanlens.checkpoints import materialize
 from urbanlens.operators.ordered import W, weighted_values
 
 
@@ -33,6 +34,26 @@ def value_range(df: DataFrame, value: str) -> dict:
     return row.asDict()
 
 
+def weighted_range(values: DataFrame, value: str, weight: str) -> dict:
+    """:func:`value_range` of a pre-aggregated table, ``weight`` being its row counts.
+
+    The deviation comes from the distances to the mean, in a second job over
+    the same small table, so large values lose no digits.
+    """
+    x, w = F.col(value), F.col(weight)
+    found = values.where(x.isNotNull())
+    stats = found.agg(
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"), F.min(x).alias("min"), F.max(x).alias("max"),
+        (F.sum(x * w) / F.sum(w)).alias("mean"),
+    ).first().asDict()
+    stats["std"] = None
+    if stats["n"] > 1:
+        far = x - F.lit(stats["mean"])
+        squares = found.agg(F.sum(far * far * w)).first()[0]
+        stats["std"] = 0.0 if stats["min"] == stats["max"] else math.sqrt(squares / (stats["n"] - 1))
+    return stats
+
+
 def histogram_edges(lo: float | None, hi: float | None, bins: int) -> tuple[float, float, float]:
     """First edge, last edge and step of ``bins`` equal-width bins over lo..hi.
 
@@ -151,31 +172,38 @@ def band_stats(
     )
 
 
-def violin_stats(df: DataFrame, key: str, value: str, keys: DataFrame, points: int = 100) -> DataFrame:
+def violin_stats(
+    df: DataFrame, key: str, value: str, keys: DataFrame, points: int = 100, weight: str | None = None
+) -> DataFrame:
     """Per selected group: a density curve over the group's min..max, with mean, median, min, max.
 
     ``keys`` holds the chosen groups (a bounded selection, broadcast). Density
     is a Gaussian kernel with Scott bandwidth h = s * n^(-1/5) at ``points``
     points; a group without spread gives one row with null point, x and
-    density. Values are pre-aggregated per (group, value) before the grid.
+    density. Values are pre-aggregated per (group, value) before the grid;
+    ``weight`` names a column of row counts where ``df`` already is.
     """
     from urbanlens.operators.ordered import exact_quantiles
 
     rows = df.join(F.broadcast(keys.select(key)), key, "left_semi")
-    moments = rows.groupBy(key).agg(
-        F.count(value).alias("n"),
-        F.avg(value).alias("mean"),
-        F.stddev_samp(value).alias("std"),
-        F.min(value).alias("min"),
-        F.max(value).alias("max"),
+    counted = weighted_values(rows, [key], value, weight)
+    v, w = F.col(value), F.col(W)
+    means = counted.groupBy(key).agg(
+        F.sum(w).alias("n"), (F.sum(v * w) / F.sum(w)).alias("mean"), F.min(v).alias("min"), F.max(v).alias("max")
+    )
+    far = v - F.col("mean")
+    # ``means`` has one row per selected group.
+    spread = F.sqrt(F.sum(far * far * w) / (F.col("n") - 1))
+    moments = counted.join(F.broadcast(means), key).groupBy(key, "n", "mean", "min", "max").agg(
+        F.when((F.col("n") > 1) & (F.col("min") < F.col("max")), spread).alias("std")
     )
-    medians = exact_quantiles(rows, [key], value, {"median": 0.5}).select(key, "median")
+    medians = exact_quantiles(rows, [key], value, {"median": 0.5}, weight).select(key, "median")
     bw = F.col("std") * F.pow(F.col("n").cast("double"), F.lit(-0.2))
     stats = moments.join(medians, key).withColumn(
         "_h", F.when((F.col("n") > 1) & (F.col("std") > 0), bw)
     )
     # ``stats`` has one row per selected group, bounded by the selection.
-    weighted = weighted_values(rows, [key], value).join(
+    weighted = counted.join(
         F.broadcast(stats.where(F.col("_h").isNotNull())), key
     )
     i = F.col("point")
@@ -263,14 +291,16 @@ def kde_bandwidth(n: float, std: float) -> float:
 
 
 def density_curve(
-    df: DataFrame, value: str, points: int, stats: dict | None = None, scale: float = 1.0
+    df: DataFrame, value: str, points: int, stats: dict | None = None, scale: float = 1.0,
+    weight: str | None = None,
 ) -> DataFrame:
     """Gaussian kernel density of non-null ``value`` at ``points`` points over min..max.
 
     Returns ``idx``, ``x`` and ``density`` (times ``scale``). Empty when the
     sample deviation is null or 0. The sum runs over distinct values weighted
     by their counts, each expanded to the bounded grid and summed per point
-    with map-side partial aggregation.
+    with map-side partial aggregation. ``weight`` names a column of row counts
+    where ``df`` is pre-aggregated; ``stats`` is then needed.
     """
     stats = stats or value_range(df, value)
     n, std = stats["n"], stats["std"]
@@ -279,7 +309,7 @@ def density_curve(
         return spark.createDataFrame([], "idx int, x double, density double")
     h = kde_bandwidth(float(n), float(std))
     lo, hi = float(stats["min"]), float(stats["max"])
-    weighted = weighted_values(df, [], value)
+    weighted = weighted_values(df, [], value, weight)
     i = F.col("idx")
     x = grid_x(i, lo, hi, points)
     z = (x - F.col(value)) / F.lit(h)
@@ -303,10 +333,12 @@ def histogram_with_curve(
     """Histogram rows (kind ``bin``) and a density curve scaled to overlay them (kind ``curve``).
 
     The curve is multiplied by n times the bin width. Columns: kind, idx, x,
-    x_hi, value.
+    x_hi, value. ``df`` is read once, into a stored table of values and their
+    row counts that range, bins and curve share.
     """
-    stats = value_range(df, value)
-    hist = histogram(df, value, bins, stats).select(
+    values = materialize(weighted_values(df, [], value))
+    stats = weighted_range(values, value, W)
+    hist = histogram(values, value, bins, stats, W).select(
         F.lit("bin").alias("kind"),
         F.col("bin").alias("idx"),
         F.col("lo").alias("x"),
@@ -314,7 +346,7 @@ def histogram_with_curve(
         F.col("count").cast("double").alias("value"),
     )
     lo, hi, step = histogram_edges(stats["min"], stats["max"], bins)
-    curve = density_curve(df, value, points, stats, scale=float(stats["n"] or 0) * step).select(
+    curve = density_curve(values, value, points, stats, float(stats["n"]) * step, W).select(
         F.lit("curve").alias("kind"),
         F.col("idx"),
         F.col("x"),

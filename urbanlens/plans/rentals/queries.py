@@ -380,8 +380,8 @@ def rent_price_violin(
     points from the group's min to max. A group without spread gives one row
     with null point, x and density.
     """
-    ue = _ue(spark, data_dir)
-    return violin_stats(ue, "rooms", "price", first_keys(ue, "rooms", k), points)
+    prices = _counted(_ue(spark, data_dir), "rooms", "price")
+    return violin_stats(prices, "rooms", "price", first_keys(prices, "rooms", k), points, "n")
 
 
 def rent_area_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
@@ -542,8 +542,9 @@ def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int
     (rooms, district) pair of the axes is present, with null statistics and
     count 0 where no listing falls in it.
     """
-    rows = _uea(spark, data_dir).where(
-        F.col("rooms").isNotNull() & F.col("district").isNotNull()
+    rows = _counted(
+        _with_district(_uea(spark, data_dir)).where(F.col("rooms").isNotNull()),
+        "rooms", "district", "price_per_m2",
     )
     districts = [r["district"] for r in first_keys(rows, "district", k).collect()]
     rooms = [r["rooms"] for r in first_keys(rows, "rooms", k).collect()]
@@ -555,11 +556,10 @@ def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int
         )
     cells = rows.where(F.col("rooms").isin(*rooms) & F.col("district").isin(*districts))
     stats = cells.groupBy("rooms", "district").agg(
-        F.avg("price_per_m2").alias("mean_price_per_m2"), F.count(F.lit(1)).alias("count")
+        _mean("price_per_m2").alias("mean_price_per_m2"), _rows().alias("count")
     )
     medians = exact_quantiles(
-        cells.where(F.col("price_per_m2").isNotNull()), ["rooms", "district"], "price_per_m2",
-        {"median_price_per_m2": 0.5},
+        cells, ["rooms", "district"], "price_per_m2", {"median_price_per_m2": 0.5}, "n"
     ).drop("n")
     # Every (rooms, district) pair of the axes, built in one partition; the
     # statistics hold at most k * k rows each.
