@@ -119,6 +119,16 @@ def test_a_group_larger_than_a_shard_fills_several(spark):
     assert sorted(collections.Counter(r.shard for r in got).values()) == [25] * 4
 
 
+def test_shards_hold_every_row_once_when_copies_dominate(spark):
+    # A third of the rows are copies of one text; ids repeat and are missing in places.
+    rows = [(None if i % 97 == 0 else i // 2, "copy" if i % 3 == 0 else f"pair {i // 6}" if i % 3 == 1 else str(i)) for i in range(900)]
+    got = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=7).collect()
+    assert collections.Counter(r.doc_id for r in got) == collections.Counter(i for i, _ in rows)
+    sizes = collections.Counter(r.shard for r in got)
+    assert sorted(sizes) == list(range(7)) and max(sizes.values()) - min(sizes.values()) <= 1
+    assert {(r.shard, r.slot) for r in got} == {(s, at) for s, n in sizes.items() for at in range(n)}
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts):
     from tokenizers import Tokenizer
 

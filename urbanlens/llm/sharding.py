@@ -7,35 +7,47 @@ first. Equal documents are interchangeable, so a group is a count per shard, and
 a group larger than a shard fills one after the other. Documents without links
 then fill what is left, which makes row counts exact: they differ by one at most.
 
-No group is gathered in one task: members are numbered in ``BUCKETS`` parts. Null
-texts count as empty texts, and link like these. Repeated rows are placed like
-any other equal texts. An empty table gives no rows.
+No group is gathered in one task: rows are dealt to parts by their id, about as many
+as the square root of the row count. Members are numbered inside their part, and a
+table of one row per group and part says where each part begins, so neither a part nor
+the parts of one group outgrow a task. Null texts count as empty texts, and link like
+these. Repeated rows are placed like any other equal texts. An empty table gives no rows.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from urbanlens.llm.common import materialize, text_key
 
 SHARDS = 16
-BUCKETS = 256
 ROUNDS = 8
 
 
-def numbered(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
-    """Add ``name``: a number from 0 without gaps inside each value of ``keys``."""
-    rows = rows.withColumn("_bucket", F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(BUCKETS)))
-    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(*keys, "_bucket").agg(F.count(F.lit(1)).alias("_n")).withColumn(
-        "_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    inside = Window.partitionBy(*keys, "_bucket").orderBy("doc_id")
+def with_part(rows: DataFrame, parts: int, name: str) -> DataFrame:
+    """Deal the rows to ``parts`` parts by their id; ``name`` makes one dealing differ from the next."""
+    return rows.withColumn("_part", F.pmod(F.xxhash64("doc_id", F.lit(name)), F.lit(parts)))
+
+
+def part_offsets(rows: DataFrame, key: str) -> DataFrame:
+    """(key, _part, _before, _all): rows of the key in earlier parts, and in all parts."""
+    group = Window.partitionBy(key)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    return rows.groupBy(key, "_part").agg(F.count(F.lit(1)).alias("_n")).select(
+        key, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"), F.sum("_n").over(group).alias("_all"))
+
+
+def numbered(rows: DataFrame, offsets: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: a number from 0 without gaps inside each value of ``key``, and the other columns of ``offsets``."""
+    inside = Window.partitionBy(key, "_part").orderBy("doc_id")
     return (
         rows.withColumn("_inside", F.row_number().over(inside))
-        .join(offsets, [*keys, "_bucket"])
+        .join(offsets, [key, "_part"])
         .withColumn(name, F.col("_before") + F.col("_inside") - 1)
-        .drop("_before", "_inside", "_bucket")
+        .drop("_before", "_inside", "_part", "_all")
     )
 
 
@@ -77,10 +89,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
     nodes = materialize(docs.select(
         "doc_id", text_key().alias("group"), (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(F.encode(text, "UTF-8")).alias("text_crc32")))
     total = nodes.count()
+    parts = math.isqrt(total) + 1
     capacity = [total // shards + (i < total % shards) for i in range(shards)]
-    linked = nodes.groupBy("group").count().where("count > 1").select("group")
-    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
-    pieces = materialize(nodes.join(linked, "group").groupBy("group", start.alias("shard")).agg(F.count(F.lit(1)).alias("n")))
+    nodes = with_part(nodes, parts, "member")
+    offsets = materialize(part_offsets(nodes, "group"))
+    # Each document starts in the shard of its part; only groups of two or more can move.
+    start = F.pmod("_part", F.lit(shards)).cast("int")
+    pieces = materialize(nodes.groupBy("group", start.alias("shard")).agg(F.count(F.lit(1)).alias("n"))
+                         .join(offsets.where("_all > 1").select("group").distinct(), "group"))
     for _ in range(rounds):
         moved = _move(pieces, capacity)
         if moved is None:
@@ -88,22 +104,24 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, rounds: int = ROUNDS) -
         pieces = moved
     # Each group's members take its places in order; at most one place per shard.
     places = pieces.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shard", "n"))).alias("places"))
-    members = numbered(nodes.join(linked, "group"), ["group"], "member").join(places, "group").withColumn("shard", F.expr(
+    members = materialize(numbered(nodes, offsets.join(places, "group", "left"), "group", "member").withColumn("shard", F.expr(
         "aggregate(places, struct(member as rest, -1 as shard), (a, p) -> struct(a.rest - p.n as rest,"
-        " if(a.rest >= 0 and a.rest < p.n, p.shard, a.shard) as shard), a -> a.shard)"))
+        " if(a.rest >= 0 and a.rest < p.n, p.shard, a.shard) as shard), a -> a.shard)")).drop("places", "group", "member"))
     columns = ["doc_id", "size", "text_crc32", "shard", "slot"]
-    placed = materialize(numbered(members, ["shard"], "slot").select(*columns))
+    linked = with_part(members.where("shard is not null"), parts, "slot")
+    placed = materialize(numbered(linked, part_offsets(linked, "shard"), "shard", "slot").select(*columns))
     fits = (F.col("shard") >= 0) & (F.col("slot") < F.when(F.col("shard") >= 0, _at(capacity, "shard")))
     settled = placed.where(fits)
     used = {r.shard: r["count"] for r in settled.groupBy("shard").count().collect()}
-    others = nodes.join(linked, "group", "left_anti").select("doc_id", "size", "text_crc32").union(
+    others = members.where("shard is null").select("doc_id", "size", "text_crc32").union(
         placed.where(~fits).select("doc_id", "size", "text_crc32"))
     shard, slot, before = F.lit(None).cast("int"), F.lit(None).cast("long"), 0
     for i, c in enumerate(capacity):
         inside = (F.col("place") >= before) & (F.col("place") < before + c - used.get(i, 0))
         shard, slot = F.when(inside, F.lit(i)).otherwise(shard), F.when(inside, F.col("place") - before + used.get(i, 0)).otherwise(slot)
         before += c - used.get(i, 0)
-    rest = numbered(others.withColumn("all", F.lit(0)), ["all"], "place")
+    others = with_part(others.withColumn("all", F.lit(0)), parts, "place")
+    rest = numbered(others, part_offsets(others, "all"), "all", "place")
     return settled.union(rest.select("doc_id", "size", "text_crc32", shard.alias("shard"), slot.alias("slot")))
 
 
