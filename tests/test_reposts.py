@@ -2,7 +2,7 @@
 
 import random
 
-from urbanlens.plans.listings.reposts import ATTRIBUTES, link_reposts
+from urbanlens.plans.listings.reposts import ATTRIBUTES, _patterns, link_reposts
 
 
 def test_reposts_are_linked_and_bare_ads_are_not(spark):
@@ -15,3 +15,10 @@ def test_reposts_are_linked_and_bare_ads_are_not(spark):
     flats = {r.url: r.flat for r in link_reposts(table).collect()}
     assert flats == {a["url"]: a["url"].removesuffix("x") for a in ads + again + bare}
     assert link_reposts(table.limit(0)).collect() == []
+
+
+def test_compared_ads_are_never_broadcast(spark):
+    ads = spark.range(9).selectExpr("concat('u', id) as id", "array_repeat(id % 3, 9) as values", "300D as price")
+    pairs = _patterns(ads)
+    assert "Broadcast" not in pairs._jdf.queryExecution().executedPlan().toString()
+    assert pairs.count() == 9

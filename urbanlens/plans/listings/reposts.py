@@ -52,7 +52,8 @@ def _patterns(contents: DataFrame) -> DataFrame:
     left = keyed.select("key", F.explode(F.when(F.col("band") >= 0, F.array("band", F.col("band") - 1)).otherwise(F.array("band"))).alias("near"),
                         F.col("band").alias("own"), F.struct("id", "values", "price").alias("a"))
     right = keyed.select("key", F.col("band").alias("near"), F.struct("id", "values", "price").alias("b"))
-    pairs = left.join(right, ["key", "near"]).where((F.col("own") != F.col("near")) | (F.col("a.id") < F.col("b.id")))
+    # Sizes are estimated without the rows that explode adds, so either side could seem small enough to broadcast.
+    pairs = left.join(right.hint("merge"), ["key", "near"]).where((F.col("own") != F.col("near")) | (F.col("a.id") < F.col("b.id")))
     code = lambda x, y: F.when(x.isNull() | y.isNull(), _MISSING).when(x == y, _AGREES).otherwise(_DIFFERS)
     low, high = F.least("a.price", "b.price"), F.greatest("a.price", "b.price")
     change = F.when(F.col("a.price").isNotNull() & F.col("b.price").isNotNull(), F.round(100 * (1 - low / high)).cast("int")).otherwise(-1)
