@@ -68,3 +68,12 @@ def test_json_arrays(small_splits, tmp_path, style):
     assert [r.position for r in got] == list(range(len(rows)))
     assert [(r.title, r.n) for r in got] == [(r.get("title"), r.get("n")) for r in rows]
     assert all(r.inner.a[0] == row["inner"]["a"][0] for r, row in zip(got, rows[:200]))
+
+
+def test_csv_records_are_parsed_once_and_stay_in_their_splits(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("title,price\none,1\ntwo,2\n")
+    rows = read_text_csv(spark, str(tmp_path), ["price", "title"]).where("price > 0 and price < 9 and title <> ''")
+    plan = rows._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("from_csv") == 2  # header and records
+    assert "strategy=broadcast" in plan.optimizedPlan().toString()
+    assert sorted(map(tuple, rows.collect())) == [("1", "one"), ("2", "two")]

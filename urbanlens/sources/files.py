@@ -71,23 +71,27 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str], keep: tupl
     records = csv_records(spark, path)
     first = records.where("split = 0").groupBy("file").agg(F.min(F.struct("record", "text")).alias("first"))
     first = materialize(first.select("file", "first.record", F.ltrim(F.col("first.text"), F.lit(BOM)).alias("text")))
+    # There is one header per file, so it is broadcast: a join by file would put a whole file in one task.
     # No header has more fields than commas and one.
     commas = first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0
     headers = _with_cells(first, commas + 1).select(
         "file", F.col("record").alias("_header"), F.transform("_cells", F.lower).alias("_names"))
     cells = _with_cells(
-        records.join(headers, "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
+        records.join(F.broadcast(headers), "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
     place = lambda name: F.array_position("_names", F.lit(name.lower()))
     return cells.select(*keep, *[
         F.when(place(c) > 0, F.nullif(F.get("_cells", (place(c) - 1).cast("int")), F.lit(""))).alias(c) for c in columns])
 
 
 def _with_cells(records: DataFrame, n: int) -> DataFrame:
-    """Add ``_cells``: the first ``n`` cells of each record's ``text``."""
+    """Add ``_cells``: the first ``n`` cells of each record's ``text``.
+
+    ``inline`` keeps the optimizer from copying the parse into every expression and filter that uses a cell.
+    """
     names = [f"c{i}" for i in range(n)]
     row = F.from_csv(F.regexp_replace("text", r"\r\z", ""), ", ".join(f"{c} string" for c in names),
                      {**_CSV_OPTIONS, "header": "false", "multiLine": "true"})
-    return records.withColumn("_row", row).withColumn("_cells", F.array(*[F.col(f"_row.{c}") for c in names])).drop("_row", "text")
+    return records.select("*", F.inline(F.array(row))).withColumn("_cells", F.array(*names)).drop(*names, "text")
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
