@@ -99,7 +99,7 @@ def listing_fields(facts: DataFrame, keep: tuple[str, ...] = (), rules: Mapping[
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, AD_PAGES).where("kind = 'detail' and html <> ''")
-    return parse_detail_pages(pages, ("url",))
+    return parse_detail_pages(pages, ("url",), facts=("pairs",))
 
 
 def ad_attributes_by_rules(spark: SparkSession, data_dir: str, rules: Mapping[str, str] = LABEL_RULES) -> DataFrame:
