@@ -8,6 +8,7 @@ import random
 import pytest
 from pyspark.sql import types as T
 
+from urbanlens.plans.rentals.sightings import listings_from_crawl_files
 from urbanlens.sources.files import read_json_array_files, read_text_csv
 from urbanlens.sources.records import read_lines
 
@@ -77,3 +78,11 @@ def test_csv_records_are_parsed_once_and_stay_in_their_splits(spark, tmp_path):
     assert plan.optimizedPlan().toString().count("from_csv") == 2  # header and records
     assert "strategy=broadcast" in plan.optimizedPlan().toString()
     assert sorted(map(tuple, rows.collect())) == [("1", "one"), ("2", "two")]
+
+
+def test_crawl_files_are_parsed_once(spark, tmp_path):
+    (tmp_path / "listings-2024-05-01.csv").write_text("url,PRICE\nu1,5\n")
+    (tmp_path / "listings-2024-05-02.csv").write_text("price,url\n6,u1\n")
+    ads = listings_from_crawl_files(spark, str(tmp_path))
+    assert ads._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 2
+    assert [(r.url, r.sightings, r.price) for r in ads.collect()] == [("u1", 2, 6.0)]
