@@ -71,6 +71,22 @@ def test_json_arrays(small_splits, tmp_path, style):
     assert all(r.inner.a[0] == row["inner"]["a"][0] for r, row in zip(got, rows[:200]))
 
 
+def test_csv_header_with_line_breaks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\n\n"ti""\n\ntle",url\n"o\nne",1\n')
+    (tmp_path / "b.csv").write_text("\nurl\n2\nurl\n")
+    got = read_text_csv(spark, str(tmp_path), ["url", 'ti"\n\ntle']).collect()
+    assert sorted(map(tuple, got), key=str) == [("1", "o\nne"), ("2", None), ("url", None)]
+
+
+def test_cells_are_read_from_one_array(spark, tmp_path):
+    columns = [f"c{i}" for i in range(5)]
+    (tmp_path / "a.csv").write_text(",".join(columns) + "\n" + ",".join(map(str, range(5))) + "\n")
+    rows = read_text_csv(spark, str(tmp_path), columns)
+    # A copy of the array for each column makes code that Java doesn't compile.
+    assert rows._jdf.queryExecution().optimizedPlan().toString().count("array(c0#") == 2  # header and records
+    assert tuple(rows.first()) == tuple(map(str, range(5)))
+
+
 def test_csv_records_are_parsed_once_and_stay_in_their_splits(spark, tmp_path):
     (tmp_path / "a.csv").write_text("title,price\none,1\ntwo,2\n")
     rows = read_text_csv(spark, str(tmp_path), ["price", "title"]).where("price > 0 and price < 9 and title <> ''")

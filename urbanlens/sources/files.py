@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urbanlens.checkpoints import materialize
-from urbanlens.sources.records import csv_records, json_array_pieces
+from urbanlens.sources.records import csv_records, first_csv_records, json_array_pieces
 
 BOM = "\ufeff"
 
@@ -68,30 +68,31 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str], keep: tupl
     all the same. ``keep`` passes on ``file``, ``split`` and ``record``, which give a
     record's place: its file, and the order (split, record) in it.
     """
-    records = csv_records(spark, path)
-    first = records.where("split = 0").groupBy("file").agg(F.min(F.struct("record", "text")).alias("first"))
-    first = materialize(first.select("file", "first.record", F.ltrim(F.col("first.text"), F.lit(BOM)).alias("text")))
+    first = materialize(first_csv_records(spark, path).withColumn("text", F.ltrim("text", F.lit(BOM))))
     # There is one header per file, so it is broadcast: a join by file would put a whole file in one task.
     # No header has more fields than commas and one.
     commas = first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0
+    names = F.transform("_cells", F.lower)
+    place = lambda name: F.nullif(F.array_position(names, F.lit(name.lower())), F.lit(0)) - 1
     headers = _with_cells(first, commas + 1).select(
-        "file", F.col("record").alias("_header"), F.transform("_cells", F.lower).alias("_names"))
+        "file", F.col("record").alias("_header"), F.array(*[place(c).cast("int") for c in columns]).alias("_places"))
     cells = _with_cells(
-        records.join(F.broadcast(headers), "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
-    place = lambda name: F.array_position("_names", F.lit(name.lower()))
+        csv_records(spark, path).join(F.broadcast(headers), "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
     return cells.select(*keep, *[
-        F.when(place(c) > 0, F.nullif(F.get("_cells", (place(c) - 1).cast("int")), F.lit(""))).alias(c) for c in columns])
+        F.nullif(F.get("_cells", F.get("_places", F.lit(i))), F.lit("")).alias(c) for i, c in enumerate(columns)])
 
 
 def _with_cells(records: DataFrame, n: int) -> DataFrame:
     """Add ``_cells``: the first ``n`` cells of each record's ``text``.
 
-    ``inline`` keeps the optimizer from copying the parse into every expression and filter that uses a cell.
+    ``inline`` and ``explode`` keep the optimizer from copying the parse, or the array of all cells, into
+    every expression and filter that uses a cell. Such code is too long for Java to compile.
     """
     names = [f"c{i}" for i in range(n)]
     row = F.from_csv(F.regexp_replace("text", r"\r\z", ""), ", ".join(f"{c} string" for c in names),
                      {**_CSV_OPTIONS, "header": "false", "multiLine": "true"})
-    return records.select("*", F.inline(F.array(row))).withColumn("_cells", F.array(*names)).drop(*names, "text")
+    return records.select("*", F.inline(F.array(row))).select(
+        *[c for c in records.columns if c != "text"], F.explode(F.array(F.array(*names))).alias("_cells"))
 
 
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urbanlens.checkpoints import materialize
+
 SPLIT = ["file", "split"]
 
 
@@ -43,17 +45,24 @@ def join_lines(lines: DataFrame, step: Column, begins: Callable[[Column], Column
     starts = lines.groupBy(*SPLIT).agg(F.sum("_step").alias("_sum")).select(
         *SPLIT, F.coalesce(F.sum("_sum").over(splits), F.lit(0)).alias("_start"))
     running = F.col("_start") + F.coalesce(F.sum("_step").over(in_order.rowsBetween(*earlier)), F.lit(0))
-    pieces = (
-        lines.join(starts, SPLIT)
-        .withColumn("_begins", begins(running).cast("int"))
-        .withColumn("record", F.sum("_begins").over(in_order))
-        .groupBy(*SPLIT, "record")
-        .agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "line"))).line, "\n").alias("text"))
-    )
+
+    def joined(starts: DataFrame) -> DataFrame:
+        return (
+            lines.join(starts, SPLIT)
+            .withColumn("_begins", begins(running).cast("int"))
+            .withColumn("record", F.sum("_begins").over(in_order))
+            .groupBy(*SPLIT, "record")
+            .agg(F.array_join(F.array_sort(F.collect_list(F.struct("at", "line"))).line, "\n").alias("text"))
+        )
+
+    pieces = joined(starts)
     # Heads without a beginning belong to the last record that begins in an earlier split.
-    owner = F.last(F.when(F.col("last") > 0, F.col("split")), ignorenulls=True).over(splits)
+    # Only splits that start inside a record have one, so the others aren't joined for it.
+    inside = joined(starts.where(~begins(F.col("_start")))).groupBy(*SPLIT).agg(
+        F.max("record").alias("last"), F.max(F.when(F.col("record") == 0, F.col("text"))).alias("head"))
+    owner = F.last(F.when(begins(F.col("_start")) | (F.col("last") > 0), F.col("split")), ignorenulls=True).over(splits)
     tails = (
-        pieces.groupBy(*SPLIT).agg(F.max("record").alias("last"), F.max(F.when(F.col("record") == 0, F.col("text"))).alias("head"))
+        starts.join(inside, SPLIT, "left")
         .withColumn("owner", owner).where("head is not null and owner is not null")
         .groupBy("file", F.col("owner").alias("split"))
         .agg(F.array_join(F.array_sort(F.collect_list(F.struct("split", "head"))).head, "\n").alias("tail"))
@@ -63,11 +72,32 @@ def join_lines(lines: DataFrame, step: Column, begins: Callable[[Column], Column
         *SPLIT, "record", F.when(last & F.col("tail").isNotNull(), F.concat_ws("\n", "text", "tail")).otherwise(F.col("text")).alias("text"))
 
 
+def _quotes() -> Column:
+    return F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
+
+
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """Records of CSV files, header included: a line begins one where the quotes before it are even in number."""
-    lines = read_lines(spark, path)
-    quotes = F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
-    return join_lines(lines, quotes, lambda n: n % 2 == 0).where("text <> '' and text <> '\\r'")
+    return join_lines(read_lines(spark, path), _quotes(), lambda n: n % 2 == 0).where("text <> '' and text <> '\\r'")
+
+
+def first_csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """(file, record, text): the record of ``csv_records`` that comes first in each file.
+
+    It is mostly the first line that isn't blank, for which no lines need joining. Where
+    that line leaves a quote open, the file's records are joined to find it.
+    """
+    filled = F.when(~F.col("line").isin("", "\r"), F.struct("at", "line"))
+    lines = materialize(
+        read_lines(spark, path).where("split = 0").groupBy("file").agg(F.min("at").alias("top"), F.min(filled).alias("first"))
+        .where("first is not null").select("file", (F.col("first.at") - F.col("top") + 1).alias("record"), "first.line"))
+    is_open = _quotes() % 2 == 1
+    found = lines.where(~is_open).select("file", "record", F.col("line").alias("text"))
+    unfinished = lines.where(is_open).select("file")
+    if unfinished.isEmpty():
+        return found
+    joined = csv_records(spark, path).where("split = 0").join(F.broadcast(unfinished), "file")
+    return found.union(joined.groupBy("file").agg(F.min(F.struct("record", "text")).alias("first")).select("file", "first.*"))
 
 
 def json_array_pieces(spark: SparkSession, path: str) -> DataFrame:
