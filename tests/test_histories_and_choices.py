@@ -7,12 +7,15 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from urbanlens.operators.scans import in_ranges, last_before, running_count
 from urbanlens.operators.skyline import skyline
 from urbanlens.plans.listings.fetches import fallback_copies, online_times
 from urbanlens.plans.listings.prices import price_periods
+from urbanlens.plans.rentals import queries, report
 from urbanlens.plans.rentals.choice import comparable_ads
+from urbanlens.plans.rentals.cleaning import LISTING_FIELDS, clean_listings
 from urbanlens.plans.rentals.report import DASHBOARDS, write_report
 from urbanlens.plans.rentals.sightings import listings_from_crawl_files
 from urbanlens.plans.rentals.weekly import ads_by_span, weekly_sketches
@@ -181,3 +184,20 @@ def test_report_writes_every_panel(spark, sf0001, tmp_path):
     assert sorted((r.dashboard, r.panel, r["query"]) for r in index) == [(d, p, n) for d, names in enumerate(DASHBOARDS, 1) for p, n in enumerate(names, 1)]
     for r in index:
         assert spark.read.parquet(str(tmp_path / "report" / f"{r['query']}.parquet")).count() == r["rows"]
+
+
+def test_report_cleans_the_listings_once(spark, tmp_path, monkeypatch):
+    # Made-up rows: a repeated ad, one without a district, one without a currency, and prices that don't count.
+    rows = [(1, "400", "у.е.", "2", "50", "X"), (2, "400", "у.е.", "2", "50", "X"), (3, "900", None, "1", None, None), (4, "n/a", "у.е.", None, "30", "Y"),
+            (5, "5000", "сум", None, "", "Y"), (6, None, None, None, None, None)]
+    given = ["row_id", "price", "currency", "rooms", "area_m2", "district"]
+    table = spark.createDataFrame(rows, "row_id long, price string, currency string, rooms string, area_m2 string, district string")
+    table.select(*given, *[F.lit(None).cast("string").alias(c) for c in LISTING_FIELDS if c not in given]).write.parquet(str(tmp_path / "listing_rows.parquet"))
+    cleaned = []
+    for module in (report, queries):
+        monkeypatch.setattr(module, "clean_listings", lambda *a: cleaned.append(a) or clean_listings(*a))
+    write_report(spark, str(tmp_path), str(tmp_path / "report"))
+    assert len(cleaned) == 1
+    for name in (n for names in DASHBOARDS for n in names):
+        got, want = spark.read.parquet(str(tmp_path / "report" / f"{name}.parquet")), getattr(queries, name)(spark, str(tmp_path))
+        assert got.columns == want.columns and sorted(map(repr, got.collect())) == sorted(map(repr, want.collect())), name

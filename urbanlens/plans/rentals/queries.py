rental_report: clean the listings once for all panels

Symptom: rental_report took 12531 task seconds per GB of input on 400,000 listings, and 31 s in all.
Evidence: 217 of its 236 CPU seconds went into 48 scans that each read the stored text and parsed its numbers again.
Fix: The report cleans the listings once and writes the columns that panels use as typed Parquet; every panel reads that table.
Effect: at 1 GB of input CPU 1163 -> 596 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.54 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6604 -> 747 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.96 GB, longest task 35 -> 11 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2170 -> 549 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.54 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -1,9 +1,12 @@
 """The rental dashboards as queries over the cleaned listings.
 
 Each query takes a session and the folder holding the stored tables and returns
-the table behind one dashboard panel. Grouped figures leave out rows with a
-null key; districts are compared as exact text. Ranked results carry a 1-based
-``rank``; ties break by the key ascending and null measures sort last.
+the table behind one dashboard panel. In place of the folder it takes listings that
+are cleaned already, so that a run of many panels cleans them once.
+
+Grouped figures leave out rows with a null key; districts are compared as exact
+text. Ranked results carry a 1-based ``rank``; ties break by the key ascending and
+null measures sort last.
 """
 
 from __future__ import annotations
@@ -63,13 +66,20 @@ SEGMENT_DISTRICTS = ["Мирабадский район", "Шайхантаху
 # Currencies of the price box panel.
 BOX_CURRENCIES = ["у.е.", "$", "сум"]
 
+# The folder holding the stored tables, or the cleaned listings.
+Source = str | DataFrame
+
+
+def _clean(spark: SparkSession, data_dir: Source) -> DataFrame:
+    return data_dir if isinstance(data_dir, DataFrame) else clean_listings(spark, data_dir)
+
 
-def _ue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ue_rows(clean_listings(spark, data_dir))
+def _ue(spark: SparkSession, data_dir: Source) -> DataFrame:
+    return ue_rows(_clean(spark, data_dir))
 
 
-def _uea(spark: SparkSession, data_dir: str) -> DataFrame:
-    return uea_rows(clean_listings(spark, data_dir))
+def _uea(spark: SparkSession, data_dir: Source) -> DataFrame:
+    return uea_rows(_clean(spark, data_dir))
 
 
 def _with_district(df: DataFrame) -> DataFrame:
@@ -123,36 +133,36 @@ def _histogram_panel(df: DataFrame, value: str, bins: int, with_median: bool) ->
 # ---------------------------------------------------------------- price overview
 
 
-def rent_price_histogram(spark: SparkSession, data_dir: str, bins: int = 40) -> DataFrame:
+def rent_price_histogram(spark: SparkSession, data_dir: Source, bins: int = 40) -> DataFrame:
     """UE prices in ``bins`` equal-width bins, with the overall mean and median."""
     return _histogram_panel(_ue(spark, data_dir), "price", bins, with_median=True)
 
 
-def rent_price_box_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_box_by_currency(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Box statistics of price for each of the three currencies that has rows."""
-    clean = clean_listings(spark, data_dir).where(F.col("currency").isin(*BOX_CURRENCIES))
+    clean = _clean(spark, data_dir).where(F.col("currency").isin(*BOX_CURRENCIES))
     return box_stats(clean, ["currency"], "price")
 
 
-def rent_currency_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_currency_share(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count and percentage of cleaned listings per currency, largest first."""
-    counts = value_counts(clean_listings(spark, data_dir), "currency")
+    counts = value_counts(_clean(spark, data_dir), "currency")
     # Shares from the plain counts, so the total does not re-run the ranking.
     ranked = rank_by(share_of_total(counts), "count", "currency")
     return ranked.select("currency", "count", "pct", F.col("rank").cast("int").alias("rank"))
 
 
-def rent_price_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_cumulative(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every UE price with its cumulative percentage position i / n * 100."""
     return cumulative_percent(_ue(spark, data_dir), "price")
 
 
-def rent_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_bands(spark: SparkSession, data_dir: Source) -> DataFrame:
     """UE prices counted in labelled right-closed price bands."""
     return band_counts(_ue(spark, data_dir), "price", PRICE_BAND_EDGES, PRICE_BAND_LABELS)
 
 
-def rent_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count, mean, median, deviation, min, max and quartiles of UE prices."""
     return describe(_ue(spark, data_dir), "price")
 
@@ -160,17 +170,17 @@ def rent_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- districts
 
 
-def rent_top_districts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def rent_top_districts(spark: SparkSession, data_dir: Source, k: int = 10) -> DataFrame:
     """The ``k`` districts with the most cleaned listings."""
     counts = (
-        _with_district(clean_listings(spark, data_dir))
+        _with_district(_clean(spark, data_dir))
         .groupBy("district")
         .agg(F.count(F.lit(1)).alias("count"))
     )
     return rank_by(counts, "count", "district", k=k).select("rank", "district", "count")
 
 
-def rent_district_mean_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def rent_district_mean_price(spark: SparkSession, data_dir: Source, k: int = 10) -> DataFrame:
     """The ``k`` districts with the highest mean UE price, with their row counts."""
     means = (
         _with_district(_ue(spark, data_dir))
@@ -182,7 +192,7 @@ def rent_district_mean_price(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
-def rent_district_median_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def rent_district_median_price(spark: SparkSession, data_dir: Source, k: int = 10) -> DataFrame:
     """The ``k`` districts with the highest exact median UE price."""
     medians = exact_quantiles(_ue(spark, data_dir), ["district"], "price", {"median_price": 0.5})
     return rank_by(medians.withColumnRenamed("n", "count"), "median_price", "district", k=k).select(
@@ -190,7 +200,7 @@ def rent_district_median_price(spark: SparkSession, data_dir: str, k: int = 10)
     )
 
 
-def rent_district_unit_price(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def rent_district_unit_price(spark: SparkSession, data_dir: Source, k: int = 10) -> DataFrame:
     """The ``k`` districts with the highest mean of per-listing price per m²."""
     means = (
         _with_district(_uea(spark, data_dir))
@@ -202,7 +212,7 @@ def rent_district_unit_price(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
-def rent_district_volatility(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def rent_district_volatility(spark: SparkSession, data_dir: Source, k: int = 10) -> DataFrame:
     """The ``k`` districts with the largest sample deviation of UE price."""
     spread = (
         _with_district(_ue(spark, data_dir))
@@ -215,7 +225,7 @@ def rent_district_volatility(spark: SparkSession, data_dir: str, k: int = 10) ->
     )
 
 
-def rent_district_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_district_share(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """The ``k`` busiest districts and an ``Others`` row, as shares of UE rows with a district."""
     counts = value_counts(_ue(spark, data_dir), "district")
     # The top k and Others add up to all counts, so the total comes from the counts.
@@ -224,13 +234,13 @@ def rent_district_share(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     ).orderBy("rank")
 
 
-def rent_leading_district_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+def rent_leading_district_share(spark: SparkSession, data_dir: Source, k: int = 6) -> DataFrame:
     """Shares of UE rows among the ``k`` busiest districts only."""
     top = rank_by(top_groups(_ue(spark, data_dir), "district", k), "count", "district", k=k)
     return share_of_total(top).select(F.col("rank").cast("int"), "district", "count", "pct")
 
 
-def rent_mean_vs_median(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
+def rent_mean_vs_median(spark: SparkSession, data_dir: Source, k: int = 8) -> DataFrame:
     """Row count, mean and exact median UE price of the ``k`` busiest districts."""
     prices = _counted(_with_district(_ue(spark, data_dir)), "district", "price")
     means = prices.groupBy("district").agg(
@@ -247,7 +257,7 @@ def rent_mean_vs_median(spark: SparkSession, data_dir: str, k: int = 8) -> DataF
     )
 
 
-def rent_cheap_vs_expensive(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_cheap_vs_expensive(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """The ``k`` cheapest and ``k`` dearest districts by mean UE price, with the overall mean."""
     ue = _ue(spark, data_dir)
     means = group_stats(ue, "district", [("mean_price", "mean", "price")])
@@ -257,7 +267,7 @@ def rent_cheap_vs_expensive(spark: SparkSession, data_dir: str, k: int = 5) -> D
     return attach_scalars(ends, ue.agg(F.avg("price").alias("overall_mean")))
 
 
-def rent_district_price_mix(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_district_price_mix(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """Counts below 500, in [500, 1000) and from 1000 in the ``k`` busiest districts, stacked."""
     ue = _ue(spark, data_dir)
     rows = keep_groups(ue, top_groups(ue, "district", k), "district")
@@ -273,7 +283,7 @@ def rent_district_price_mix(spark: SparkSession, data_dir: str, k: int = 5) -> D
 
 
 def rent_district_room_mix(
-    spark: SparkSession, data_dir: str, k: int = 5, rooms: tuple[int, ...] = (1, 2, 3, 4)
+    spark: SparkSession, data_dir: Source, k: int = 5, rooms: tuple[int, ...] = (1, 2, 3, 4)
 ) -> DataFrame:
     """Counts of 1- to 4-room UE listings in each of the ``k`` busiest districts (0 when none)."""
     ue = _ue(spark, data_dir)
@@ -284,7 +294,7 @@ def rent_district_room_mix(
     ).orderBy("district", "rooms")
 
 
-def rent_best_value_districts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+def rent_best_value_districts(spark: SparkSession, data_dir: Source, k: int = 10) -> DataFrame:
     """The ``k`` districts with the lowest mean price per m²."""
     means = (
         _with_district(_uea(spark, data_dir))
@@ -297,7 +307,7 @@ def rent_best_value_districts(spark: SparkSession, data_dir: str, k: int = 10) -
 
 
 def rent_district_price_quantiles_approx(
-    spark: SparkSession, data_dir: str, accuracy: int = 10_000
+    spark: SparkSession, data_dir: Source, accuracy: int = 10_000
 ) -> DataFrame:
     """Approximate UE price quartiles per district with bounded memory per group.
 
@@ -333,23 +343,23 @@ def _first_room_counts(df: DataFrame, k: int) -> DataFrame:
     return counts.orderBy("rooms").limit(k)
 
 
-def rent_room_counts(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+def rent_room_counts(spark: SparkSession, data_dir: Source, k: int = 6) -> DataFrame:
     """Cleaned listings for each of the ``k`` smallest room counts."""
-    return _first_room_counts(clean_listings(spark, data_dir), k).select("rooms", "count")
+    return _first_room_counts(_clean(spark, data_dir), k).select("rooms", "count")
 
 
-def rent_room_supply(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_room_supply(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """UE listings for each of the ``k`` smallest room counts."""
     return _first_room_counts(_ue(spark, data_dir), k).select("rooms", "count")
 
 
-def rent_room_share(spark: SparkSession, data_dir: str, k: int = 6) -> DataFrame:
+def rent_room_share(spark: SparkSession, data_dir: Source, k: int = 6) -> DataFrame:
     """Shares among the ``k`` smallest room counts of the cleaned listings."""
-    shown = _first_room_counts(clean_listings(spark, data_dir), k)
+    shown = _first_room_counts(_clean(spark, data_dir), k)
     return share_of_total(shown).select("rooms", "count", "pct").orderBy("rooms")
 
 
-def rent_price_by_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_price_by_rooms(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """Mean UE price and row count for each of the ``k`` smallest room counts."""
     stats = (
         _ue(spark, data_dir)
@@ -360,7 +370,7 @@ def rent_price_by_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     return stats.orderBy("rooms").limit(k)
 
 
-def rent_area_by_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_area_by_rooms(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """Mean area of UEA listings for each of the ``k`` smallest room counts."""
     stats = (
         _uea(spark, data_dir)
@@ -372,7 +382,7 @@ def rent_area_by_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 
 
 def rent_price_violin(
-    spark: SparkSession, data_dir: str, k: int = 5, points: int = 100
+    spark: SparkSession, data_dir: Source, k: int = 5, points: int = 100
 ) -> DataFrame:
     """Price density curves with mean, median, min and max for the ``k`` smallest room counts.
 
@@ -384,17 +394,17 @@ def rent_price_violin(
     return violin_stats(prices, "rooms", "price", first_keys(prices, "rooms", k), points, "n")
 
 
-def rent_area_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def rent_area_histogram(spark: SparkSession, data_dir: Source, bins: int = 30) -> DataFrame:
     """UE areas in ``bins`` equal-width bins, with the mean and median area."""
     return _histogram_panel(_ue(spark, data_dir), "area_m2", bins, with_median=True)
 
 
-def rent_unit_price_histogram(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
+def rent_unit_price_histogram(spark: SparkSession, data_dir: Source, bins: int = 30) -> DataFrame:
     """Price per m² of UEA listings in ``bins`` equal-width bins, with its mean."""
     return _histogram_panel(_uea(spark, data_dir), "price_per_m2", bins, with_median=False)
 
 
-def rent_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_size_summary(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rows, rows with rooms and with area, modal rooms, and area and price-per-m² centres."""
     sizes = _counted(_ue(spark, data_dir), "rooms", "area_m2", "price_per_m2")
     counts = sizes.agg(
@@ -417,7 +427,7 @@ def rent_size_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- relationships
 
 
-def rent_price_vs_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_vs_area(spark: SparkSession, data_dir: Source) -> DataFrame:
     """UEA points (area, price, rooms) with the Pearson correlation of area and price.
 
     The correlation is a scalar subquery: computed once, then attached to every
@@ -430,7 +440,7 @@ def rent_price_vs_area(spark: SparkSession, data_dir: str) -> DataFrame:
     return uea.select("row_id", "area_m2", "price", "rooms", r.cast("double").alias("r"))
 
 
-def rent_price_vs_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_vs_rooms(spark: SparkSession, data_dir: Source) -> DataFrame:
     """UE points (rooms, price, area) for listings with a room count."""
     return (
         _ue(spark, data_dir)
@@ -439,17 +449,17 @@ def rent_price_vs_rooms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rent_unit_price_vs_area(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_unit_price_vs_area(spark: SparkSession, data_dir: Source) -> DataFrame:
     """UEA points (area, price per m², price)."""
     return _uea(spark, data_dir).select("row_id", "area_m2", "price_per_m2", "price")
 
 
-def rent_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_correlations(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Pearson correlation matrix of price, area and rooms over UEA rows, long form."""
     return correlation_matrix(_uea(spark, data_dir), ["price", "area_m2", "rooms"])
 
 
-def rent_price_heatmap(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_price_heatmap(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """Mean UE price for the first ``k`` room values against the first ``k`` districts.
 
     Both axes are taken in sort order (districts by code point), not by
@@ -466,17 +476,17 @@ def rent_price_heatmap(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     )
 
 
-def rent_price_by_area_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_price_by_area_band(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Mean, exact median and count of UEA price in labelled right-closed area bands."""
     return band_stats(_uea(spark, data_dir), "area_m2", AREA_BAND_EDGES, AREA_BAND_LABELS, "price")
 
 
-def rent_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_market_segments(spark: SparkSession, data_dir: Source) -> DataFrame:
     """UE prices counted in seven labelled right-closed market segments."""
     return band_counts(_ue(spark, data_dir), "price", MARKET_SEGMENT_EDGES, MARKET_SEGMENT_LABELS)
 
 
-def rent_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_segment_comparison(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Truncated mean UE price and row count in nine fixed, possibly overlapping segments."""
     rooms, area, district = F.col("rooms"), F.col("area_m2"), F.col("district")
     segments = [
@@ -492,7 +502,7 @@ def rent_segment_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.select("segment", F.col("mean").cast("bigint").alias("mean_price"), "count")
 
 
-def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_key_insights(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Headline figures of the UE market in one row."""
     ue = materialize(
         _ue(spark, data_dir).groupBy("district", "rooms", "price").agg(
@@ -535,7 +545,7 @@ def rent_key_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: Source, k: int = 5) -> DataFrame:
     """Mean and exact median price per m² for the first ``k`` districts by ``k`` smallest rooms.
 
     Over UEA rows with a district and rooms; both axes in sort order. Every
@@ -582,7 +592,7 @@ def rent_unit_price_by_district_rooms(spark: SparkSession, data_dir: str, k: int
 # ---------------------------------------------------------------- posting dates
 
 
-def rent_listings_by_posting_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def rent_listings_by_posting_month(spark: SparkSession, data_dir: Source) -> DataFrame:
     """UE listings per posting month, with the mean and exact median price.
 
     Postings dated with day, month name and year fall in their calendar month

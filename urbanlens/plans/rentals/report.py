@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from urbanlens.checkpoints import shared_folder
 from urbanlens.plans.rentals import queries
+from urbanlens.plans.rentals.cleaning import clean_listings
 
 # The panels of each dashboard, in order.
 DASHBOARDS = [
@@ -21,17 +22,24 @@ DASHBOARDS = [
     ["rent_best_value_districts", "rent_market_segments", "rent_leading_district_share", "rent_mean_vs_median", "rent_district_room_mix",
      "rent_key_insights"],
 ]
+#: What the panels read of the cleaned listings.
+PANEL_COLUMNS = ["row_id", "price", "currency", "rooms", "area_m2", "district", "is_ue", "price_per_m2"]
 #: Panels that are worked out at the same time; small jobs leave most of a cluster idle.
 AT_ONCE = 4
 
 
 def write_report(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write every panel's table as ``out_dir``/<query>.parquet, and an index of them with their row counts."""
+    """Write every panel's table as ``out_dir``/<query>.parquet, and an index of them with their row counts.
+
+    The listings are cleaned once, into ``out_dir``/listings.parquet, from which every panel is taken.
+    """
+    clean_listings(spark, data_dir).select(*PANEL_COLUMNS).write.mode("overwrite").parquet(f"{out_dir}/listings.parquet")
+    listings = spark.read.parquet(f"{out_dir}/listings.parquet")
     panels = [(d, p, name) for d, names in enumerate(DASHBOARDS, 1) for p, name in enumerate(names, 1)]
 
     def write(panel: tuple[int, int, str]) -> tuple[int, int, str, int]:
         path = f"{out_dir}/{panel[2]}.parquet"
-        getattr(queries, panel[2])(spark, data_dir).write.mode("overwrite").parquet(path)
+        getattr(queries, panel[2])(spark, listings).write.mode("overwrite").parquet(path)
         return *panel, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(AT_ONCE) as pool:
