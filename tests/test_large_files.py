@@ -96,6 +96,17 @@ def test_csv_records_are_parsed_once_and_stay_in_their_splits(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [("1", "one"), ("2", "two")]
 
 
+def test_csv_lines_are_read_once_for_headers_and_once_for_records(small_splits, tmp_path):
+    (tmp_path / "a.csv").write_text("title,price\n" + "one,1\n" * 300)
+    (tmp_path / "b.csv").write_text("PRICE,title\n2,two\n")
+    rows = read_text_csv(small_splits, str(tmp_path), ["price", "title"])
+    assert sorted(map(tuple, rows.collect())) == [("1", "one")] * 300 + [("2", "two")]
+    # What the headers' pass found out of each split is stored, so the records need one more pass.
+    # Splits that begin inside a record would be read again for it; here none does.
+    final = rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert final.count("FileScan text") == 1
+
+
 def test_crawl_files_are_parsed_once(spark, tmp_path):
     (tmp_path / "listings-2024-05-01.csv").write_text("url,PRICE\nu1,5\n")
     (tmp_path / "listings-2024-05-02.csv").write_text("price,url\n6,u1\n")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from urbanlens.checkpoints import materialize
-from urbanlens.sources.records import csv_records, first_csv_records, json_array_pieces
+from urbanlens.sources.records import csv_records, csv_splits, first_csv_records, json_array_pieces, read_lines
 
 BOM = "\ufeff"
 
@@ -68,7 +68,9 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str], keep: tupl
     all the same. ``keep`` passes on ``file``, ``split`` and ``record``, which give a
     record's place: its file, and the order (split, record) in it.
     """
-    first = materialize(first_csv_records(spark, path).withColumn("text", F.ltrim("text", F.lit(BOM))))
+    lines = read_lines(spark, path)
+    splits = csv_splits(lines)
+    first = materialize(first_csv_records(lines, splits).withColumn("text", F.ltrim("text", F.lit(BOM))))
     # There is one header per file, so it is broadcast: a join by file would put a whole file in one task.
     # No header has more fields than commas and one.
     commas = first.agg(F.max(F.length("text") - F.length(F.replace("text", F.lit(","), F.lit(""))))).first()[0] or 0
@@ -77,7 +79,7 @@ def read_text_csv(spark: SparkSession, path: str, columns: list[str], keep: tupl
     headers = _with_cells(first, commas + 1).select(
         "file", F.col("record").alias("_header"), F.array(*[place(c).cast("int") for c in columns]).alias("_places"))
     cells = _with_cells(
-        csv_records(spark, path).join(F.broadcast(headers), "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
+        csv_records(lines, splits).join(F.broadcast(headers), "file").where((F.col("split") > 0) | (F.col("record") > F.col("_header"))), commas + 1)
     return cells.select(*keep, *[
         F.nullif(F.get("_cells", F.get("_places", F.lit(i))), F.lit("")).alias(c) for i, c in enumerate(columns)])
 

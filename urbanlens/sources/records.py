@@ -31,18 +31,21 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
 
 
-def join_lines(lines: DataFrame, step: Column, begins: Callable[[Column], Column]) -> DataFrame:
+def join_lines(lines: DataFrame, step: Column, begins: Callable[[Column], Column], sums: DataFrame | None = None) -> DataFrame:
     """(file, split, record, text): lines joined to records, numbered from 1 in the split where they begin.
 
     ``step`` is what a line adds to the running number of its file, ``begins`` tells
     from that number whether the next line begins a record. The lines are shuffled
-    once, by split; what crosses splits is at most one record each.
+    once, by split; what crosses splits is at most one record each. ``sums`` gives each
+    split's sum of ``step`` as ``_sum`` where it is known, and saves a pass over the lines.
     """
     earlier = (Window.unboundedPreceding, -1)
     splits = Window.partitionBy("file").orderBy("split").rowsBetween(*earlier)
     in_order = Window.partitionBy(*SPLIT).orderBy("at")
     lines = lines.withColumn("_step", step.cast("long"))
-    starts = lines.groupBy(*SPLIT).agg(F.sum("_step").alias("_sum")).select(
+    if sums is None:
+        sums = lines.groupBy(*SPLIT).agg(F.sum("_step").alias("_sum"))
+    starts = sums.select(
         *SPLIT, F.coalesce(F.sum("_sum").over(splits), F.lit(0)).alias("_start"))
     running = F.col("_start") + F.coalesce(F.sum("_step").over(in_order.rowsBetween(*earlier)), F.lit(0))
 
@@ -76,27 +79,40 @@ def _quotes() -> Column:
     return F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit("")))
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """Records of CSV files, header included: a line begins one where the quotes before it are even in number."""
-    return join_lines(read_lines(spark, path), _quotes(), lambda n: n % 2 == 0).where("text <> '' and text <> '\\r'")
+def csv_splits(lines: DataFrame) -> DataFrame:
+    """What headers and records need to know of each split of CSV files, found in one pass and stored.
+
+    ``_sum`` counts its quotes and ``top`` is its first line's ``at``. In the split that
+    begins a file, ``first`` is the first line that isn't blank.
+    """
+    filled = F.when((F.col("split") == 0) & ~F.col("line").isin("", "\r"), F.struct("at", "line"))
+    # Selected first, so that only lines that may be headers are sorted with their text.
+    return materialize(
+        lines.select(*SPLIT, "at", _quotes().alias("quotes"), filled.alias("filled"))
+        .groupBy(*SPLIT).agg(F.sum("quotes").cast("long").alias("_sum"), F.min("at").alias("top"), F.min("filled").alias("first")))
+
+
+def csv_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Records of CSV files, header included: a line begins one where the quotes before it are even in number.
+
+    ``splits`` comes from :func:`csv_splits`.
+    """
+    return join_lines(lines, _quotes(), lambda n: n % 2 == 0, splits.select(*SPLIT, "_sum")).where("text <> '' and text <> '\\r'")
 
 
-def first_csv_records(spark: SparkSession, path: str) -> DataFrame:
+def first_csv_records(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """(file, record, text): the record of ``csv_records`` that comes first in each file.
 
     It is mostly the first line that isn't blank, for which no lines need joining. Where
     that line leaves a quote open, the file's records are joined to find it.
     """
-    filled = F.when(~F.col("line").isin("", "\r"), F.struct("at", "line"))
-    lines = materialize(
-        read_lines(spark, path).where("split = 0").groupBy("file").agg(F.min("at").alias("top"), F.min(filled).alias("first"))
-        .where("first is not null").select("file", (F.col("first.at") - F.col("top") + 1).alias("record"), "first.line"))
+    tops = splits.where("first is not null").select("file", (F.col("first.at") - F.col("top") + 1).alias("record"), "first.line")
     is_open = _quotes() % 2 == 1
-    found = lines.where(~is_open).select("file", "record", F.col("line").alias("text"))
-    unfinished = lines.where(is_open).select("file")
+    found = tops.where(~is_open).select("file", "record", F.col("line").alias("text"))
+    unfinished = tops.where(is_open).select("file")
     if unfinished.isEmpty():
         return found
-    joined = csv_records(spark, path).where("split = 0").join(F.broadcast(unfinished), "file")
+    joined = csv_records(lines, splits).where("split = 0").join(F.broadcast(unfinished), "file")
     return found.union(joined.groupBy("file").agg(F.min(F.struct("record", "text")).alias("first")).select("file", "first.*"))
 
 
